@@ -16,7 +16,10 @@ from tarmac.operators.models import (coefficient_table, fit_on_encoded, glm_repo
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
 from tarmac.plans.delay_job import (LENIENT_SPLIT_SEED, holdout_table, run_delay_job,
                                     selection_table, split_rows, tuning_table)
+from tarmac.plans.saved_model import load_scorer, score_flights, train_and_save
+from tarmac.session import fresh_dir
 from tarmac.sources import tables
+from tarmac.sources.sinks import write_table
 
 DEFAULT_SEED = 2027
 
@@ -168,3 +171,13 @@ def holdout_report(spark: SparkSession, folder: str, profile: str = "lenient",
 def holdout_report_strict(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Test-row error of the strict profile's winning family."""
     return holdout_report(spark, folder, "strict", seed)
+
+
+def score_flights_with_saved_model(spark: SparkSession, folder: str,
+                                   on_unseen: str = "error") -> DataFrame:
+    """Train the elastic-net scorer on all lenient flights, save and reload it, score every
+    clean flight, and write the predictions to a table."""
+    raw = tables.flights(spark, folder)
+    path = train_and_save(FL.clean_flights_lenient(raw), fresh_dir(spark, "delay_scorer"))
+    scored = score_flights(raw, load_scorer(spark, path), on_unseen)
+    return write_table(scored.predictions, fresh_dir(spark, "delay_predictions"))

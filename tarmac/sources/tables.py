@@ -51,6 +51,18 @@ BOOKING_COLUMNS = [name for name, _ in BOOKING_TYPES]
 COORDINATE_COLUMNS = ["id", "lat", "lon"]
 
 
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(),
+          "double": T.DoubleType(), "date": T.DateType(), "boolean": T.BooleanType()}
+
+
+def schema_of(columns: list[tuple[str, str]]) -> T.StructType:
+    """A StructType from (name, type name) pairs; no session needed."""
+    return T.StructType([T.StructField(n, _TYPES[t]) for n, t in columns])
+
+
+BOOKING_SCHEMA = schema_of(BOOKING_TYPES)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -1,0 +1 @@
+"""Structured Streaming versions of the cleaning and summary jobs."""
