@@ -31,9 +31,8 @@ def lenient_int(c: Column | str) -> Column:
     Anything else ('NA', '.5', '1e3'), null, or a value outside the 32-bit range
     gives null.
     """
-    c = _col(c)
-    whole = F.regexp_extract(c, LENIENT_INT_PATTERN, 1)
-    return F.when(c.rlike(LENIENT_INT_PATTERN), whole.try_cast("int"))
+    # A text that does not match extracts as '', which the cast turns into null.
+    return F.regexp_extract(_col(c), LENIENT_INT_PATTERN, 1).try_cast("int")
 
 
 def plain_int(c: Column | str) -> Column:
