@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space here is any character up to ASCII 32, as Spark's text-to-number casts trim.
 # Optional surrounding white space, a sign and digits, optionally '.' and digits.
-LENIENT_INT_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
+LENIENT_INT_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)(\.[0-9]+)?[\x00-\x20]*$"
+# A decimal number with '.' as the mark and an optional exponent, white space around.
+DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
+
 # A sign and digits only: no spaces, no decimals.
 PLAIN_INT_PATTERN = r"^[+-]?[0-9]+$"
-# A decimal number with '.' as the mark and an optional exponent, white space around.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Texts that the lenient profile reads as a false cancelled flag (after trim, any case).
 FALSE_TEXTS = ["0", "f", "false", "n", "no"]
@@ -29,10 +31,14 @@ def lenient_int(c: Column | str) -> Column:
     """Forgiving integer: '12.7' -> 12, ' 12 ' -> 12, '-3.9' -> -3.
 
     Anything else ('NA', '.5', '1e3'), null, or a value outside the 32-bit range
-    gives null.
+    gives null. Plain integers, by far the most common values, are read by the cast
+    alone; only the rest go through the pattern. The expression is kept small on
+    purpose: it is inlined wherever a filter uses it.
     """
-    # A text that does not match extracts as '', which the cast turns into null.
-    return F.regexp_extract(_col(c), LENIENT_INT_PATTERN, 1).try_cast("int")
+    c = _col(c)
+    fallback = F.when(c.rlike(LENIENT_INT_PATTERN),
+                      F.regexp_extract(c, LENIENT_INT_PATTERN, 1).try_cast("int"))
+    return F.coalesce(c.try_cast("int"), fallback)
 
 
 def plain_int(c: Column | str) -> Column:

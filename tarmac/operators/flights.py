@@ -107,12 +107,15 @@ def strict_not_cancelled() -> Column:
 
 
 def strict_well_formed() -> Column:
-    """All numeric fields plain integers; clock times in [0, 2400); distance not negative."""
+    """All numeric fields plain integers; clock times in [0, 2400); distance not negative.
+
+    Written as plain null and range tests, each naming a parsed value once, so the
+    filter stays cheap when Spark inlines it below the projection.
+    """
     v = strict_values()
     checks = [x.isNotNull() for x in v.values()]
-    checks.append(day_part_strict(v["CRSDepTime"]).isNotNull())
-    checks.append(day_part_strict(v["CRSArrTime"]).isNotNull())
-    checks.append(distance_band_strict(v["Distance"]).isNotNull())
+    checks += [v["CRSDepTime"].between(0, 2399), v["CRSArrTime"].between(0, 2399),
+               v["Distance"] >= 0]
     return reduce(lambda a, b: a & b, checks)
 
 
