@@ -14,13 +14,13 @@ Gaussian GLM use α = 0.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import (GeneralizedLinearRegression, GeneralizedLinearRegressionModel,
                                    LinearRegression, LinearRegressionModel)
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,25 +138,51 @@ def best_index(scores: list[float], larger_is_better: bool) -> int:
     return best
 
 
+def _ignores_max_iter(family: str) -> bool:
+    """Ridge and the Gaussian GLM are solved directly; maxIter cannot change them."""
+    return family in ("ridge", "glm")
+
+
 def tune_family(train: DataFrame, family: str, blocks: list[str], metric: str, seed: int,
-                parallelism: int = 4, l1_ratio: float = 0.8) -> TunedFamily:
+                parallelism: int = 4, l1_ratio: float = 0.8,
+                train_ratio: float = 0.8) -> TunedFamily:
     """Tune maxIter x regParam by one 80/20 split of ``train``, then refit the best on all of it.
 
-    Encoders are part of each candidate's pipeline, so they learn from the fitting
-    rows only; values unseen there are scored as all-zero blocks.
+    The split draws ``rand(seed)`` once per row. Encoders are learned from the 80%
+    (the fitting rows) only, once for all candidates, since no candidate setting
+    affects them; values unseen there encode as all-zero blocks in the 20%.
+    Candidates that cannot differ (maxIter for ridge and the GLM) are fitted once.
+    Each fit is one pass over the persisted encoded rows; fits run ``parallelism``
+    at a time.
     """
-    reg = make_regressor(family, l1_ratio=l1_ratio)
-    pipeline = Pipeline(stages=encoder_stages(blocks, keep_unseen=True) + [reg])
-    grid = (ParamGridBuilder().addGrid(reg.maxIter, GRID_MAX_ITER)
-            .addGrid(reg.regParam, GRID_REG_PARAM).build())
+    drawn = train.withColumn("__tune_draw", F.rand(seed))
+    fitting = drawn.filter(F.col("__tune_draw") < train_ratio).drop("__tune_draw")
+    validation = drawn.filter(F.col("__tune_draw") >= train_ratio).drop("__tune_draw")
+    encoder = Pipeline(stages=encoder_stages(blocks, keep_unseen=True)).fit(fitting)
+    fit_rows = encoder.transform(fitting).select("label", "features").persist()
+    val_rows = encoder.transform(validation).select("label", "features").persist()
+    grid = [(mi, rp) for mi in GRID_MAX_ITER for rp in GRID_REG_PARAM]
+    distinct = sorted({(GRID_MAX_ITER[-1] if _ignores_max_iter(family) else mi, rp)
+                       for mi, rp in grid}, key=lambda c: (c[0], -c[1]))
     evaluator = RegressionEvaluator(metricName=metric, labelCol="label")
-    tvs = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                               trainRatio=0.8, seed=seed, parallelism=parallelism)
-    fitted = tvs.fit(train)
-    scores = [float(s) for s in fitted.validationMetrics]
+    try:
+        def score(candidate: tuple[int, float]) -> float:
+            mi, rp = candidate
+            model = make_regressor(family, reg_param=rp, max_iter=mi, l1_ratio=l1_ratio).fit(fit_rows)
+            return float(evaluator.evaluate(model.transform(val_rows)))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            found = dict(zip(distinct, pool.map(score, distinct)))
+    finally:
+        fit_rows.unpersist()
+        val_rows.unpersist()
+    scores = [found[(GRID_MAX_ITER[-1] if _ignores_max_iter(family) else mi, rp)]
+              for mi, rp in grid]
     chosen = best_index(scores, evaluator.isLargerBetter())
-    pairs = [(int(pm[reg.maxIter]), float(pm[reg.regParam])) for pm in grid]
-    return TunedFamily(family, metric, pairs, scores, chosen, fitted.bestModel)
+    best_iter, best_reg = grid[chosen]
+    final = Pipeline(stages=encoder_stages(blocks, keep_unseen=True) + [
+        make_regressor(family, reg_param=best_reg, max_iter=best_iter, l1_ratio=l1_ratio)])
+    return TunedFamily(family, metric, grid, scores, chosen, final.fit(train))
 
 
 def grid_rows(tuned: list[TunedFamily]) -> list[tuple]:

@@ -28,6 +28,7 @@ from tarmac.operators import flights as FL
 from tarmac.operators.encoding import BLOCK_ORDER, with_label
 from tarmac.operators.models import (GRID_SCHEMA, TunedFamily, glm_report, grid_rows,
                                      holdout_metrics, linear_report, pick_winner, tune_family)
+from tarmac.operators.partitioning import spread_for_reuse
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
 
 LENIENT_SPLIT_SEED = 132
@@ -89,7 +90,7 @@ def run_delay_job(split: DataFrame, profile: str, seed: int, parallelism: int =
     """Tune both families on 'train', choose on 'compare', evaluate the winner on 'test'."""
     p = profile_of(profile)
     spark = split.sparkSession
-    labelled = with_label(split).persist()
+    labelled = spread_for_reuse(with_label(split)).persist()
     try:
         train = labelled.filter(F.col("split") == "train")
         compare = labelled.filter(F.col("split") == "compare")
@@ -141,9 +142,22 @@ def job_table(spark, result: DelayJobResult) -> DataFrame:
 
 def delay_model_job(raw: DataFrame, profile: str, seed: int, fraction: float = 1.0,
                     parallelism: int = 4) -> tuple[DataFrame, DelayJobResult]:
-    """The whole job from raw flight rows; returns the one-row answer and the full result."""
+    """The whole job from raw flight rows; returns the one-row answer and the full result.
+
+    The cleaned rows are persisted while the job runs, so raw files (CSV parsing is
+    the costliest step) are read once, for both the origin counts and the features.
+    """
     spark = raw.sparkSession
-    features = feature_rows(raw, profile, fraction, seed)
-    result = run_delay_job(split_rows(features, profile, seed), profile, seed, parallelism,
-                           with_reports=True)
+    p = profile_of(profile)
+    if p.name == "lenient":
+        clean = sample_rows(FL.clean_flights_lenient(raw), fraction, seed).persist()
+        features = FL.flight_features_lenient(clean)
+    else:
+        clean = FL.clean_flights_strict(raw).persist()
+        features = FL.flight_features_strict(clean)
+    try:
+        result = run_delay_job(split_rows(features, profile, seed), profile, seed, parallelism,
+                               with_reports=True)
+    finally:
+        clean.unpersist()
     return job_table(spark, result), result
