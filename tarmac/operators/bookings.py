@@ -54,12 +54,15 @@ def _known_channel() -> Column:
 
 def keep_real_stays(df: DataFrame) -> DataFrame:
     """Keep bookings with at least one guest and one night; missing values fail."""
-    return df.filter(_has_guests() & _has_nights())
+    return df.filter((F.col("guests") > 0) & (F.col("nights") > 0))
 
 
 def keep_known_channels(df: DataFrame) -> DataFrame:
-    """Keep the channels Corporate, Direct, GDS and TA/TO, case-sensitively."""
-    return df.filter(_known_channel())
+    """Keep the channels Corporate, Direct, GDS and TA/TO, case-sensitively.
+
+    A plain IN filter (null fails it), so the Parquet reader can apply it.
+    """
+    return df.filter(F.col("distribution_channel").isin(KNOWN_CHANNELS))
 
 
 def booking_view(df: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def linear_model_report(spark: SparkSession, folder: str) -> DataFrame:
         encoded = encoder.transform(with_label(features)).select("label", "features").persist()
         try:
             model = fit_on_encoded(encoded, encoder, "elastic_net", reg_param=0.001,
-                                   l1_ratio=0.8, max_iter=100)
+                                   l1_ratio=0.8, max_iter=100, tol=1e-12)
             rows = linear_report(spark, model).collect()
         finally:
             encoded.unpersist()
