@@ -273,3 +273,14 @@ def lead_time_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     stats = clean.groupBy("hotel").agg(F.count(F.lit(1)).alias("bookings"), q.alias("q"))
     return stats.select("hotel", "bookings", *[F.col("q")[i].cast("int").alias(name)
                                                for i, name in enumerate(["p25", "p50", "p75", "p95"])])
+
+
+def cancellation_by_lead_time(clean: DataFrame, bin_width: int = 30) -> DataFrame:
+    """Per hotel and lead-time bin: bookings, cancelled bookings and the cancelled share."""
+    if bin_width <= 0:
+        raise ValueError("bin width must be positive")
+    lead_bin = (F.floor(F.col("lead_time") / F.lit(bin_width)) * F.lit(bin_width)).cast("int")
+    counts = clean.groupBy("hotel", lead_bin.alias("lead_bin")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum((F.col("is_canceled") == 1).cast("long")).alias("cancelled"))
+    return counts.withColumn("cancel_rate", F.col("cancelled") / F.col("bookings"))

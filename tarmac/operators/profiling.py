@@ -82,3 +82,10 @@ def baseline_metrics(features: DataFrame) -> DataFrame:
     rule = F.col("DepDelay").cast("double") + F.col("TaxiOut").cast("double") - F.lit(15.0)
     scored = features.select(F.col("ArrDelay").alias("label"), rule.alias("prediction"))
     return regression_metrics(scored)
+
+
+def delay_by_class_and_part(features: DataFrame) -> DataFrame:
+    """Per origin size class and departure day part: flights and mean arrival delay."""
+    return features.groupBy("origin_class", "dep_part").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(F.col("ArrDelay").cast("double")).alias("mean_arr_delay"))

@@ -177,3 +177,13 @@ def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFram
 def baseline_delay_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Error metrics of the rule-of-thumb predictor DepDelay + TaxiOut − 15."""
     return PR.baseline_metrics(flight_features_lenient(spark, folder))
+
+
+def cancellation_rate_by_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cancelled bookings per hotel and 30-day lead-time bin."""
+    return B.cancellation_by_lead_time(clean_bookings(spark, folder))
+
+
+def delay_by_origin_class_and_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean arrival delay per origin size class and departure day part."""
+    return PR.delay_by_class_and_part(flight_features_lenient(spark, folder))
