@@ -19,6 +19,7 @@ parameters and metrics reach the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,11 @@ from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
 
 LENIENT_SPLIT_SEED = 132
 
+log = logging.getLogger(__name__)
+
+# Training metrics logged for each tuned family, where its report has them.
+TRAINING_METRICS = ("rmse", "mse", "mae", "r2", "aic", "residual_deviance")
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -98,12 +104,17 @@ def run_delay_job(split: DataFrame, profile: str, seed: int, parallelism: int =
         tuned = [tune_family(train, f, p.blocks, p.metric, seed, parallelism) for f in p.families]
         comparison = {t.family: holdout_metrics(t.model, compare) for t in tuned}
         winner = pick_winner(comparison, p.metric, p.tie_to, p.round_digits)
+        log.info("comparison rows: %s; winner %s", comparison, winner)
         holdout = holdout_metrics(next(t for t in tuned if t.family == winner).model, test)
         reports = {}
         if with_reports:
             for t in tuned:
                 report = glm_report if t.family == "glm" else linear_report
                 reports[t.family] = report(spark, t.model)
+                items = dict(reports[t.family].collect())
+                shown = ", ".join(f"{k} {items[k]:.6g}" for k in TRAINING_METRICS if k in items)
+                log.info("%s: chose regParam %s, maxIter %s; training %s", t.family,
+                         t.reg_param, t.max_iter, shown)
         return DelayJobResult(p.name, tuned, comparison, winner, holdout, reports)
     finally:
         labelled.unpersist()
