@@ -65,15 +65,35 @@ def keep_known_channels(df: DataFrame) -> DataFrame:
     return df.filter(F.col("distribution_channel").isin(KNOWN_CHANNELS))
 
 
-def booking_view(df: DataFrame) -> DataFrame:
-    """Project the dashboard columns under their dashboard names."""
-    return df.select(
+# Columns of each dashboard view; every view starts with the calendar and stay columns.
+VIEW_BASE = ["hotel", "Year", "Month", "Day", "is_canceled", "guests", "nights"]
+VIEW_EXTRA = {"heatmap": [], "trend": ["market", "distribution", "customer"],
+              "scatter": ["lead_time", "status_date"]}
+
+
+def booking_view(df: DataFrame, kind: str | None = None) -> DataFrame:
+    """Project the dashboard columns under their dashboard names.
+
+    With no ``kind`` all columns; 'heatmap', 'trend' or 'scatter' give that view only.
+    """
+    renamed = df.select(
         "hotel", F.col("arrival_date_year").alias("Year"),
         F.col("arrival_date_month").alias("Month"),
         F.col("arrival_date_day_of_month").alias("Day"), "is_canceled", "guests", "nights",
         F.col("market_segment").alias("market"), F.col("distribution_channel").alias("distribution"),
         F.col("customer_type").alias("customer"), "lead_time",
         F.col("reservation_status_date").alias("status_date"))
+    if kind is None:
+        return renamed
+    if kind not in VIEW_EXTRA:
+        raise ValueError(f"unknown view {kind!r}; use heatmap, trend or scatter")
+    return renamed.select(VIEW_BASE + VIEW_EXTRA[kind])
+
+
+def calendar_order(df: DataFrame, month: str = "Month", day: str = "Day") -> DataFrame:
+    """Add month_no (null for an unknown month name) and sort by calendar month, then day."""
+    numbered = df.withColumn("month_no", month_number(month))
+    return numbered.orderBy(F.col("month_no").asc_nulls_last(), F.col(day), F.col(month))
 
 
 def clean_bookings(raw: DataFrame) -> DataFrame:

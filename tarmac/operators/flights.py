@@ -74,6 +74,31 @@ def first_null_column() -> Column:
     return F.coalesce(*[F.when(v.isNull(), F.lit(c)) for c, v in lenient_values().items()])
 
 
+def cast_flight_columns(df: DataFrame) -> DataFrame:
+    """Times, distance, delays and taxi-out to integers (lenient rule), Cancelled to boolean.
+
+    Text that does not convert becomes null; Month and DayOfWeek stay text.
+    """
+    converted = {c: lenient_int(c) for c in LENIENT_INT_COLUMNS}
+    converted["Cancelled"] = F.lower(F.trim(F.col("Cancelled"))).try_cast("boolean")
+    return df.withColumns(converted)
+
+
+def drop_cancelled(df: DataFrame) -> DataFrame:
+    """Keep rows whose boolean cancelled flag is false, then drop the flag; null drops."""
+    return df.filter(~F.col("Cancelled")).drop("Cancelled")
+
+
+def drop_cancelled_numeric(df: DataFrame) -> DataFrame:
+    """Keep rows whose raw cancelled text reads as the integer 0 (strict profile)."""
+    return df.filter(strict_not_cancelled())
+
+
+def drop_incomplete(df: DataFrame, columns: list[str] = MODEL_COLUMNS) -> DataFrame:
+    """Drop rows with a null in any of the model columns; the text 'NA' is not null."""
+    return df.dropna(how="any", subset=columns)
+
+
 def clean_flights_lenient(raw: DataFrame) -> DataFrame:
     """Ten model columns, numbers converted forgivingly, cancelled and incomplete rows dropped.
 
@@ -81,10 +106,8 @@ def clean_flights_lenient(raw: DataFrame) -> DataFrame:
     Repeated rows stay repeated.
     """
     raw = require_columns(raw)
-    values = lenient_values()
-    converted = (drop_unusable_columns(raw).filter(lenient_not_cancelled())
-                 .select([v.alias(c) for c, v in values.items()]))
-    return converted.dropna(how="any", subset=MODEL_COLUMNS)
+    cast = cast_flight_columns(drop_unusable_columns(raw))
+    return drop_incomplete(drop_cancelled(cast).select(MODEL_COLUMNS))
 
 
 def quarantine_flights(raw: DataFrame) -> DataFrame:

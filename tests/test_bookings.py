@@ -135,3 +135,23 @@ def test_quantiles_within_rank_error(odd_clean):
         for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
             ranks = [i for i, v in enumerate(values, start=1) if v == r[name]]
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_views_and_calendar_order(spark):
+    raw = bookings_df(spark, [booking(arrival_date_month="March", arrival_date_day_of_month=2),
+                              booking(arrival_date_month="January", arrival_date_day_of_month=9),
+                              booking(arrival_date_month="march", arrival_date_day_of_month=1),
+                              booking(arrival_date_month="January", arrival_date_day_of_month=3)])
+    staged = B.derive_stay_measures(raw)
+    assert B.booking_view(staged, "heatmap").columns == B.VIEW_BASE
+    assert B.booking_view(staged, "scatter").columns[-2:] == ["lead_time", "status_date"]
+    ordered = [(r["Month"], r["Day"]) for r in B.calendar_order(B.booking_view(staged)).collect()]
+    assert ordered == [("January", 3), ("January", 9), ("March", 2), ("march", 1)]
+
+
+def test_query_view(spark):
+    from tarmac.sources.views import query_view
+
+    clean = B.clean_bookings(bookings_df(spark, [booking(), booking(hotel="City Hotel")]))
+    out = query_view(clean, "stays", "SELECT hotel, sum(nights) AS n FROM stays GROUP BY hotel")
+    assert sorted(map(tuple, out.collect())) == [("City Hotel", 3), ("Resort Hotel", 3)]

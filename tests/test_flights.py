@@ -104,3 +104,14 @@ def test_dimension_join_falls_back_to_shuffle(spark):
     large = join_dimension(facts, dim, "k", max_rows=1)
     assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_cleaning_steps(spark):
+    df = flights_df(spark, [flight(Cancelled=" False "), flight(Cancelled="yes"),
+                            flight(Cancelled="0.0"), flight(ArrDelay="NA")])
+    cast = FL.cast_flight_columns(df)
+    assert [r["Cancelled"] for r in cast.collect()] == [False, True, None, False]
+    assert FL.drop_cancelled(cast).count() == 2
+    assert "Cancelled" not in FL.drop_cancelled(cast).columns
+    assert FL.drop_incomplete(FL.drop_cancelled(cast)).count() == 1
+    assert FL.drop_cancelled_numeric(df).count() == 2
