@@ -158,3 +158,16 @@ def test_sample_with_replacement(odd_features):
     assert half.subtract(odd_features).count() == 0
     assert sorted(map(tuple, half.collect())) == sorted(
         map(tuple, sample_rows(odd_features, 0.5, 11).collect()))
+
+
+def test_index_table_equals_model_labels(odd_features):
+    from pyspark.ml.feature import StringIndexer
+
+    columns = ["Month", "DayOfWeek", "UniqueCarrier", "dep_part", "arr_part", "distance_band",
+               "origin_class"]
+    table = category_index(odd_features, columns).collect()
+    indexer = StringIndexer(inputCols=columns, outputCols=[c + "_i" for c in columns],
+                            stringOrderType="frequencyDesc").fit(odd_features)
+    for column, labels in zip(columns, indexer.labelsArray):
+        ours = sorted((r["index"], r["value"]) for r in table if r["column"] == column)
+        assert [v for _, v in ours] == list(labels)
