@@ -1,18 +1,20 @@
-"""Partitioning of intermediate data that is scanned many times."""
+"""Partitioning of intermediate data that is scanned many times or costly per row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread_for_reuse(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the session's default parallelism before persisting.
+def spread_over_slots(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the session's default parallelism, ahead of a persist.
 
-    Model tuning scans the same persisted rows once per fit. When the input has
-    fewer partitions than there are task slots (a few large files), every one of
-    those scans would run on only a few cores; one round-robin shuffle up front lets
-    all of them run on every slot. Inputs already split finer are left as they are,
-    so on a cluster reading many files this adds nothing.
+    Model fitting and tuning scan the same persisted rows once per pass. When the
+    input has fewer partitions than there are task slots (a few large files), every
+    such pass would run on only a few cores; one round-robin shuffle of the narrow
+    feature rows before persisting lets all of them use every slot. Use it only on
+    rows that are persisted: otherwise each pass would repeat the shuffle. Inputs
+    already split finer are left as they are, so on a cluster reading many files
+    this adds nothing.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:

@@ -29,7 +29,7 @@ from tarmac.operators import flights as FL
 from tarmac.operators.encoding import BLOCK_ORDER, with_label
 from tarmac.operators.models import (GRID_SCHEMA, TunedFamily, glm_report, grid_rows,
                                      holdout_metrics, linear_report, pick_winner, tune_family)
-from tarmac.operators.partitioning import spread_for_reuse
+from tarmac.operators.partitioning import spread_over_slots
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
 
 LENIENT_SPLIT_SEED = 132
@@ -96,7 +96,7 @@ def run_delay_job(split: DataFrame, profile: str, seed: int, parallelism: int =
     """Tune both families on 'train', choose on 'compare', evaluate the winner on 'test'."""
     p = profile_of(profile)
     spark = split.sparkSession
-    labelled = spread_for_reuse(with_label(split)).persist()
+    labelled = spread_over_slots(with_label(split)).persist()
     try:
         train = labelled.filter(F.col("split") == "train")
         compare = labelled.filter(F.col("split") == "compare")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import flights as FL
 from tarmac.operators.encoding import (BLOCK_ORDER, CATEGORY_COLUMNS, category_index, encode,
                                        fit_encoder, slot_terms, with_label)
+from tarmac.operators.partitioning import spread_over_slots
 from tarmac.operators.models import (coefficient_table, fit_on_encoded, glm_report,
                                      linear_report)
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
@@ -58,7 +59,7 @@ def index_flight_categories(spark: SparkSession, folder: str,
 
 
 def _encoded(spark: SparkSession, folder: str, profile: str):
-    features = _features(spark, folder, profile).persist()
+    features = spread_over_slots(_features(spark, folder, profile)).persist()
     encoder = fit_encoder(features, BLOCK_ORDER[profile])
     return features, encoder
 

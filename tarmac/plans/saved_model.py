@@ -25,6 +25,7 @@ from tarmac.operators import flights as FL
 from tarmac.operators.encoding import BLOCK_ORDER, fit_encoder, with_label
 from tarmac.operators.joins import join_dimension
 from tarmac.operators.models import fit_on_encoded
+from tarmac.operators.partitioning import spread_over_slots
 
 MODEL_PART = "model"
 CLASSES_PART = "origin_classes"
@@ -34,7 +35,7 @@ def train_and_save(clean: DataFrame, path: str, reg_param: float = 0.001, l1_rat
                    thresholds=DEFAULT_ORIGIN_THRESHOLDS) -> str:
     """Fit the elastic-net scorer on clean lenient flights and save it under ``path``."""
     classes = FL.origin_size_classes(clean, thresholds).select("Origin", "size_class").persist()
-    features = FL.flight_features_lenient(clean, classes=classes).persist()
+    features = spread_over_slots(FL.flight_features_lenient(clean, classes=classes)).persist()
     try:
         encoder = fit_encoder(features, BLOCK_ORDER["lenient"])
         encoded = encoder.transform(with_label(features)).select("label", "features").persist()
