@@ -32,11 +32,18 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def _first_line(spark: SparkSession, file: str) -> str:
-    """The first line of a file, read through the cluster's Hadoop file system."""
+    """The first line of a file, read through the cluster's Hadoop file system.
+
+    Compressed files (.gz, .bz2, ...) are decompressed by the codec their name
+    implies, as Spark's CSV reader does.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(file)
     stream = hpath.getFileSystem(conf).open(hpath)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         line = reader.readLine()

@@ -56,3 +56,18 @@ def test_semicolon_coordinates(spark, tmp_path):
            sep=";")
     rows = sorted(tuple(r) for r in read_coordinate_csv(spark, str(tmp_path)).collect())
     assert rows == [("S1", "40,5", " 3.25"), ("S2", None, "1")]
+
+
+def test_compressed_files(spark, tmp_path):
+    import gzip
+
+    rows = [flight(), flight(Origin="BBB")]
+    order = list(reversed(FLIGHT_COLUMNS))
+    _write(tmp_path / "plain.csv", FLIGHT_COLUMNS, [list(r) for r in rows[:1]])
+    with gzip.open(tmp_path / "packed.csv.gz", "wt", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(order)
+        w.writerow(["" if v is None else v for v in
+                    [dict(zip(FLIGHT_COLUMNS, rows[1]))[c] for c in order]])
+    df = read_flight_csv(spark, str(tmp_path))
+    assert sorted(r["Origin"] for r in df.collect()) == ["AAA", "BBB"]
