@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -57,8 +57,9 @@ def latest_per_key(spark: SparkSession, log_path: str, keys: list[str], schema:
                    ) -> DataFrame:
     """The result table: for every key, its row from the latest logged batch.
 
-    Rows of one key from repeated attempts of the same batch are identical, so any
-    one of them may stand.
+    An aggregation with partial merging before the shuffle, so a key updated in
+    every batch costs one row per task. Rows of one key from repeated attempts of
+    the same batch are identical, so any one of them may stand.
     """
     try:
         log = spark.read.parquet(log_path)
@@ -66,10 +67,12 @@ def latest_per_key(spark: SparkSession, log_path: str, keys: list[str], schema:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return spark.createDataFrame([], schema)
         raise
-    order = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    ranked = log.withColumn("__rank", F.row_number().over(order))
-    return ranked.filter(F.col("__rank") == 1).select(
-        [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH)).alias("__latest"))
+    return latest.select([F.col(k) for k in keys] + [F.col(f"__latest.{v}").alias(v) for v in values]
+                         ).select([F.col(f.name).cast(f.dataType).alias(f.name)
+                                   for f in schema.fields])
 
 
 def run_to_end(query: StreamingQuery) -> None:
