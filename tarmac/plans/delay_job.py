@@ -91,35 +91,46 @@ class DelayJobResult:
         return next(t for t in self.tuned if t.family == name)
 
 
+def prepare_rows(split: DataFrame) -> DataFrame:
+    """Labelled split rows, spread over the task slots, ready to persist for the job."""
+    return spread_over_slots(with_label(split))
+
+
 def run_delay_job(split: DataFrame, profile: str, seed: int, parallelism: int = 4,
                   with_reports: bool = False) -> DelayJobResult:
     """Tune both families on 'train', choose on 'compare', evaluate the winner on 'test'."""
-    p = profile_of(profile)
-    spark = split.sparkSession
-    labelled = spread_over_slots(with_label(split)).persist()
+    labelled = prepare_rows(split).persist()
     try:
-        train = labelled.filter(F.col("split") == "train")
-        compare = labelled.filter(F.col("split") == "compare")
-        test = labelled.filter(F.col("split") == "test")
-        tuned = [tune_family(train, f, p.blocks, p.metric, seed, parallelism) for f in p.families]
-        comparison = {t.family: holdout_metrics(t.model, compare) for t in tuned}
-        winner = pick_winner(comparison, p.metric, p.tie_to, p.round_digits)
-        log.info("comparison rows: %s; winner %s", comparison, winner)
-        holdout = holdout_metrics(next(t for t in tuned if t.family == winner).model, test)
-        reports = {}
-        if with_reports:
-            for t in tuned:
-                report = glm_report if t.family == "glm" else linear_report
-                reports[t.family] = report(spark, t.model)
-                items = dict(reports[t.family].collect())
-                shown = ", ".join(f"{k} {items[k]:.6g}" for k in TRAINING_METRICS if k in items)
-                log.info("%s: chose regParam %s, maxIter %s; training %s", t.family,
-                         t.reg_param, t.max_iter, shown)
-        return DelayJobResult(p.name, tuned, comparison, winner, holdout, reports)
+        return run_on_prepared(labelled, profile, seed, parallelism, with_reports)
     finally:
         labelled.unpersist()
 
 
+def run_on_prepared(labelled: DataFrame, profile: str, seed: int, parallelism: int = 4,
+                    with_reports: bool = False) -> DelayJobResult:
+    """The job over persisted, labelled rows (see ``prepare_rows``)."""
+    p = profile_of(profile)
+    spark = labelled.sparkSession
+    train = labelled.filter(F.col("split") == "train")
+    compare = labelled.filter(F.col("split") == "compare")
+    test = labelled.filter(F.col("split") == "test")
+    tuned = [tune_family(train, f, p.blocks, p.metric, seed, parallelism) for f in p.families]
+    comparison = {t.family: holdout_metrics(t.model, compare) for t in tuned}
+    winner = pick_winner(comparison, p.metric, p.tie_to, p.round_digits)
+    log.info("comparison rows: %s; winner %s", comparison, winner)
+    holdout = holdout_metrics(next(t for t in tuned if t.family == winner).model, test)
+    reports = {}
+    if with_reports:
+        for t in tuned:
+            report = glm_report if t.family == "glm" else linear_report
+            reports[t.family] = report(spark, t.model)
+            items = dict(reports[t.family].collect())
+            shown = ", ".join(f"{k} {items[k]:.6g}" for k in TRAINING_METRICS if k in items)
+            log.info("%s: chose regParam %s, maxIter %s; training %s", t.family,
+                     t.reg_param, t.max_iter, shown)
+    return DelayJobResult(p.name, tuned, comparison, winner, holdout, reports)
+
+
 def tuning_table(spark, result: DelayJobResult) -> DataFrame:
     """One row per family and candidate: metric, validation score and whether it was chosen."""
     return spark.createDataFrame(grid_rows(result.tuned), GRID_SCHEMA)
@@ -155,8 +166,9 @@ def delay_model_job(raw: DataFrame, profile: str, seed: int, fraction: float = 1
                     parallelism: int = 4) -> tuple[DataFrame, DelayJobResult]:
     """The whole job from raw flight rows; returns the one-row answer and the full result.
 
-    The cleaned rows are persisted while the job runs, so raw files (CSV parsing is
-    the costliest step) are read once, for both the origin counts and the features.
+    The cleaned rows are persisted only until the labelled feature rows are, so raw
+    files (CSV parsing is the costliest step) are read once, for both the origin
+    counts and the features, and only one copy of the rows is held during tuning.
     """
     spark = raw.sparkSession
     p = profile_of(profile)
@@ -167,8 +179,12 @@ def delay_model_job(raw: DataFrame, profile: str, seed: int, fraction: float = 1
         clean = FL.clean_flights_strict(raw).persist()
         features = FL.flight_features_strict(clean)
     try:
-        result = run_delay_job(split_rows(features, profile, seed), profile, seed, parallelism,
-                               with_reports=True)
+        labelled = prepare_rows(split_rows(features, profile, seed)).persist()
+        labelled.count()
     finally:
         clean.unpersist()
+    try:
+        result = run_on_prepared(labelled, profile, seed, parallelism, with_reports=True)
+    finally:
+        labelled.unpersist()
     return job_table(spark, result), result
