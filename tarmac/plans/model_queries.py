@@ -79,12 +79,20 @@ def feature_slot_map(spark: SparkSession, folder: str, profile: str = "lenient")
                                  "slot int, term string, column string")
 
 
-def _fit(spark: SparkSession, folder: str, profile: str, family: str, **params):
+def _fit(spark: SparkSession, folder: str, profile: str, family: str, report=None, **params):
+    """Fit one family on the encoded rows of a profile; with ``report``, return its rows.
+
+    Feature and encoded rows are persisted for the fit and released before returning;
+    a report is collected first, since it reads the training rows.
+    """
     features, encoder = _encoded(spark, folder, profile)
     try:
         encoded = encoder.transform(with_label(features)).select("label", "features").persist()
         try:
-            return fit_on_encoded(encoded, encoder, family, **params)
+            model = fit_on_encoded(encoded, encoder, family, **params)
+            if report is None:
+                return model
+            return spark.createDataFrame(report(spark, model).collect(), "item string, value double")
         finally:
             encoded.unpersist()
     finally:
@@ -94,56 +102,35 @@ def _fit(spark: SparkSession, folder: str, profile: str, family: str, **params):
 def fit_ridge_delay(spark: SparkSession, folder: str, profile: str = "lenient",
                     reg_param: float = 0.001) -> DataFrame:
     """Ridge coefficients of arrival delay on the encoded features, one row per term."""
-    model = _fit(spark, folder, profile, "ridge", reg_param=reg_param)
-    return coefficient_table(spark, model)
+    return coefficient_table(spark, _fit(spark, folder, profile, "ridge", reg_param=reg_param))
 
 
 def fit_elastic_net_delay(spark: SparkSession, folder: str, profile: str = "lenient",
                           reg_param: float = 0.001, l1_ratio: float = 0.8) -> DataFrame:
     """Elastic-net coefficients of arrival delay, solved to a tight tolerance."""
-    model = _fit(spark, folder, profile, "elastic_net", reg_param=reg_param,
-                    l1_ratio=l1_ratio, max_iter=1000, tol=1e-12)
+    model = _fit(spark, folder, profile, "elastic_net", reg_param=reg_param, l1_ratio=l1_ratio,
+                 max_iter=1000, tol=1e-12)
     return coefficient_table(spark, model)
 
 
 def fit_gaussian_glm_delay(spark: SparkSession, folder: str, profile: str = "lenient",
                            reg_param: float = 0.001) -> DataFrame:
     """Gaussian identity-link GLM coefficients of arrival delay with an L2 penalty."""
-    model = _fit(spark, folder, profile, "glm", reg_param=reg_param)
-    return coefficient_table(spark, model)
+    return coefficient_table(spark, _fit(spark, folder, profile, "glm", reg_param=reg_param))
 
 
 def linear_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Elastic net (λ 0.001, α 0.8, ≤ 100 iterations) on lenient rows: coefficients,
     settings and training error."""
-    features, encoder = _encoded(spark, folder, "lenient")
-    try:
-        encoded = encoder.transform(with_label(features)).select("label", "features").persist()
-        try:
-            model = fit_on_encoded(encoded, encoder, "elastic_net", reg_param=0.001,
-                                   l1_ratio=0.8, max_iter=100, tol=1e-12)
-            rows = linear_report(spark, model).collect()
-        finally:
-            encoded.unpersist()
-    finally:
-        features.unpersist()
-    return spark.createDataFrame(rows, "item string, value double")
+    return _fit(spark, folder, "lenient", "elastic_net", report=linear_report, reg_param=0.001,
+                l1_ratio=0.8, max_iter=100, tol=1e-12)
 
 
 def glm_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian GLM (λ 0.001) on lenient rows: coefficients with standard errors, t and
     p values, dispersion, deviances, degrees of freedom and AIC."""
-    features, encoder = _encoded(spark, folder, "lenient")
-    try:
-        encoded = encoder.transform(with_label(features)).select("label", "features").persist()
-        try:
-            model = fit_on_encoded(encoded, encoder, "glm", reg_param=0.001, max_iter=100)
-            rows = glm_report(spark, model).collect()
-        finally:
-            encoded.unpersist()
-    finally:
-        features.unpersist()
-    return spark.createDataFrame(rows, "item string, value double")
+    return _fit(spark, folder, "lenient", "glm", report=glm_report, reg_param=0.001,
+                max_iter=100)
 
 
 def _job(spark: SparkSession, folder: str, profile: str, seed: int):
