@@ -115,3 +115,19 @@ def test_cleaning_steps(spark):
     assert "Cancelled" not in FL.drop_cancelled(cast).columns
     assert FL.drop_incomplete(FL.drop_cancelled(cast)).count() == 1
     assert FL.drop_cancelled_numeric(df).count() == 2
+
+
+def test_delay_quantiles_within_rank_error(spark, data_dir):
+    from tarmac.operators.profiling import delay_quantiles
+
+    clean = FL.clean_flights_lenient(tables.flights(spark, str(data_dir / "odd")))
+    by_carrier = {}
+    for carrier, delay in clean.select("UniqueCarrier", "ArrDelay").collect():
+        by_carrier.setdefault(carrier, []).append(delay)
+    for r in delay_quantiles(clean).collect():
+        values = sorted(by_carrier[r["UniqueCarrier"]])
+        n = len(values)
+        assert r["flights"] == n
+        for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            ranks = [i for i, v in enumerate(values, start=1) if v == r[name]]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
