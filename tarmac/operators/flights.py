@@ -28,8 +28,6 @@ LENIENT_INT_COLUMNS = ["CRSDepTime", "CRSArrTime", "Distance", "DepDelay", "Taxi
 STRICT_INT_COLUMNS = ["Month", "DayOfWeek", "CRSDepTime", "CRSArrTime", "DepDelay", "Distance",
                       "TaxiOut", "ArrDelay"]
 
-STRICT_COLUMNS = ["Month", "DayOfWeek", "dep_part", "arr_part", "UniqueCarrier", "DepDelay",
-                  "Origin", "distance_band", "TaxiOut", "ArrDelay"]
 LENIENT_FEATURE_COLUMNS = ["Month", "DayOfWeek", "UniqueCarrier", "DepDelay", "TaxiOut",
                            "ArrDelay", "dep_part", "arr_part", "distance_band", "origin_class"]
 STRICT_FEATURE_COLUMNS = ["Month", "DayOfWeek", "dep_part", "arr_part", "UniqueCarrier",

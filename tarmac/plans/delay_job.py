@@ -63,14 +63,6 @@ def profile_of(name: str) -> Profile:
     return PROFILES[name]
 
 
-def feature_rows(raw: DataFrame, profile: str, fraction: float = 1.0, seed: int = 0) -> DataFrame:
-    """Model-ready rows of a profile; the lenient profile may sample first."""
-    if profile_of(profile).name == "lenient":
-        clean = sample_rows(FL.clean_flights_lenient(raw), fraction, seed)
-        return FL.flight_features_lenient(clean)
-    return FL.flight_features_strict(FL.clean_flights_strict(raw))
-
-
 def split_rows(features: DataFrame, profile: str, seed: int) -> DataFrame:
     """Feature rows labelled 'train', 'compare' or 'test' in column ``split``."""
     if profile_of(profile).name == "lenient":

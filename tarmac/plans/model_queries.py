@@ -156,11 +156,6 @@ def holdout_report(spark: SparkSession, folder: str, profile: str = "lenient",
     return holdout_table(spark, _job(spark, folder, profile, seed))
 
 
-def holdout_report_strict(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Test-row error of the strict profile's winning family."""
-    return holdout_report(spark, folder, "strict", seed)
-
-
 def score_flights_with_saved_model(spark: SparkSession, folder: str,
                                    on_unseen: str = "error") -> DataFrame:
     """Train the elastic-net scorer on all lenient flights, save and reload it, score every
