@@ -70,3 +70,49 @@ def test_tuning_selection_and_holdout_laws(spark, odd, profile):
     features = M._features(spark, odd, profile).count()
     assert holdout["profile"] == profile and holdout["rmse"] >= 0 and holdout["r2"] <= 1
     assert abs(holdout["test_rows"] / features - 0.15) <= 0.01
+
+
+def test_encoded_vectors_follow_index_table(spark, odd):
+    from tarmac.operators.encoding import BLOCK_ORDER
+
+    features = M._features(spark, odd, "lenient").toPandas()
+    index = {}
+    for r in M.index_flight_categories(spark, odd).collect():
+        index.setdefault(r["column"], {})[r["value"]] = r["index"]
+    blocks = [c for c in BLOCK_ORDER["lenient"] if len(index[c]) > 1]
+    width = 2 + sum(len(index[c]) - 1 for c in blocks)
+    expected = []
+    for _, row in features.iterrows():
+        vector = [float(row["DepDelay"]), float(row["TaxiOut"])] + [0.0] * (width - 2)
+        offset = 2
+        for c in blocks:
+            i = index[c][str(row[c])]
+            if i < len(index[c]) - 1:
+                vector[offset + i] = 1.0
+            offset += len(index[c]) - 1
+        expected.append((int(row["ArrDelay"]), tuple(vector)))
+    got = [(r["label"], tuple(r["features"])) for r in M.encode_flight_features(spark, odd).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_saved_scorer_predicts_linear_combination(spark, odd):
+    from pyspark.ml.functions import vector_to_array
+
+    from tarmac.operators import flights as FL
+    from tarmac.plans.saved_model import load_scorer, train_and_save
+    from tarmac.session import fresh_dir
+    from tarmac.sources import tables
+
+    raw = tables.flights(spark, odd)
+    path = train_and_save(FL.clean_flights_lenient(raw), fresh_dir(spark, "scorer_test"))
+    scorer = load_scorer(spark, path)
+    regressor = scorer.model.stages[-1]
+    beta = np.array(regressor.coefficients.toArray())
+    features = M._features(spark, odd, "lenient")
+    rows = (scorer.model.transform(features)
+            .select(vector_to_array("features").alias("x"), "prediction").collect())
+    x = np.array([r["x"] for r in rows])
+    np.testing.assert_allclose([r["prediction"] for r in rows], regressor.intercept + x @ beta,
+                               rtol=1e-9, atol=1e-9)
+    scored = M.score_flights_with_saved_model(spark, odd)
+    assert scored.count() == features.count()
