@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, aggregation, joins, sampling, encoding, models, clustering."""
