@@ -253,7 +253,7 @@ def booking_periods(clean: DataFrame) -> DataFrame:
     """Distinct years and month texts, with the calendar position of exact month names."""
     long = clean.select(F.col("Year").cast("string").alias("year"), F.col("Month").alias("month"))
     kinds = long.unpivot([], ["year", "month"], "kind", "value").distinct()
-    ordinal = (F.when(F.col("kind") == "year", F.col("value").cast("int"))
+    ordinal = (F.when(F.col("kind") == "year", F.col("value").try_cast("int"))
                .otherwise(month_number("value")))
     return kinds.filter(F.col("value").isNotNull()).select("kind", "value", ordinal.alias("ordinal"))
 
@@ -270,7 +270,7 @@ def category_levels(clean: DataFrame, columns: list[str] = LEVEL_COLUMNS) -> Dat
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
     numeric = F.col("column").isin(list(NUMERIC_LEVEL_COLUMNS))
     order = Window.partitionBy("column").orderBy(
-        F.when(numeric, F.col("value").cast("bigint")).asc_nulls_last(), F.col("value"))
+        F.when(numeric, F.col("value").try_cast("bigint")).asc_nulls_last(), F.col("value"))
     return counts.select("column", "value", F.row_number().over(order).cast("int").alias("level"),
                          "rows")
 
