@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tarmac.operators.bookings import clean_bookings
 from tarmac.sources.tables import BOOKING_SCHEMA, schema_of
-from tarmac.streaming.common import (latest_per_key, read_stream, run_to_end,
-                                     start_update_log)
+from tarmac.streaming.common import UpdateLog, read_stream, run_to_end, start_update_log
 
 HEATMAP_KEYS = ["hotel", "Year", "Month", "Day", "is_canceled"]
 HEATMAP_SCHEMA = schema_of([("hotel", "string"), ("Year", "int"), ("Month", "string"),
@@ -22,14 +21,19 @@ def heatmap_updates(raw: DataFrame) -> DataFrame:
         F.sum("nights").alias("nights"))
 
 
+def heatmap_log(root: str) -> UpdateLog:
+    return UpdateLog(f"{root}/result", tuple(HEATMAP_KEYS), HEATMAP_SCHEMA)
+
+
 def run_booking_heatmap(spark: SparkSession, folder: str, root: str,
-                        file_pattern: str = "*.parquet", max_files_per_trigger: int = 1
-                        ) -> DataFrame:
+                        file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                        compact_every: int = 20) -> DataFrame:
     """Update the heatmap totals with all available booking files; return the totals table."""
     raw = read_stream(spark, folder, BOOKING_SCHEMA, file_pattern, max_files_per_trigger)
-    run_to_end(start_update_log(heatmap_updates(raw), f"{root}/updates", f"{root}/checkpoint"))
+    run_to_end(start_update_log(heatmap_updates(raw), heatmap_log(root), f"{root}/checkpoint",
+                                compact_every=compact_every))
     return heatmap_table(spark, root)
 
 
 def heatmap_table(spark: SparkSession, root: str) -> DataFrame:
-    return latest_per_key(spark, f"{root}/updates", HEATMAP_KEYS, HEATMAP_SCHEMA)
+    return heatmap_log(root).table(spark)

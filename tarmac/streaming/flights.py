@@ -11,8 +11,7 @@ from tarmac.functions.calendar import calendar_date
 from tarmac.functions.numbers import lenient_int
 from tarmac.operators import flights as FL
 from tarmac.sources.tables import FLIGHT_SCHEMA, schema_of
-from tarmac.streaming.common import (latest_per_key, read_stream, run_to_end,
-                                     start_update_log)
+from tarmac.streaming.common import UpdateLog, read_stream, run_to_end, start_update_log
 
 ORIGIN_COUNT_SCHEMA = schema_of([("Origin", "string"), ("flights", "long")])
 DAILY_LOG_SCHEMA = schema_of([("flight_date", "date"), ("flights", "long"),
@@ -62,17 +61,22 @@ def origin_count_updates(raw: DataFrame) -> DataFrame:
     return FL.count_by_origin(FL.clean_flights_lenient(raw))
 
 
+def origin_count_log(root: str) -> UpdateLog:
+    return UpdateLog(f"{root}/result", ("Origin",), ORIGIN_COUNT_SCHEMA)
+
+
 def run_origin_counts(spark: SparkSession, folder: str, root: str,
-                      file_pattern: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                      file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                      compact_every: int = 20) -> DataFrame:
     """Update the per-origin counts with all available input; return the result table."""
     raw = flight_stream(spark, folder, file_pattern, max_files_per_trigger)
-    run_to_end(start_update_log(origin_count_updates(raw), f"{root}/updates",
-                                f"{root}/checkpoint"))
+    run_to_end(start_update_log(origin_count_updates(raw), origin_count_log(root),
+                                f"{root}/checkpoint", compact_every=compact_every))
     return origin_counts_table(spark, root)
 
 
 def origin_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    return latest_per_key(spark, f"{root}/updates", ["Origin"], ORIGIN_COUNT_SCHEMA)
+    return origin_count_log(root).table(spark)
 
 
 # ----------------------------------------------------------- daily delays
@@ -95,18 +99,22 @@ def daily_delay_updates(raw: DataFrame) -> DataFrame:
         F.sum(lenient_int("ArrDelay").cast("long")).alias("delay_total"))
 
 
+def daily_delay_log(root: str) -> UpdateLog:
+    return UpdateLog(f"{root}/result", ("flight_date",), DAILY_LOG_SCHEMA)
+
+
 def run_daily_delay_summary(spark: SparkSession, folder: str, root: str,
-                            file_pattern: str = "*.parquet",
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                            compact_every: int = 20) -> DataFrame:
     """Update the daily summary with all available input; return the summary table."""
     raw = flight_stream(spark, folder, file_pattern, max_files_per_trigger)
-    run_to_end(start_update_log(daily_delay_updates(raw), f"{root}/updates",
-                                f"{root}/checkpoint"))
+    run_to_end(start_update_log(daily_delay_updates(raw), daily_delay_log(root),
+                                f"{root}/checkpoint", compact_every=compact_every))
     return daily_delay_table(spark, root)
 
 
 def daily_delay_table(spark: SparkSession, root: str) -> DataFrame:
     """flight_date, flights and mean arrival delay, from the latest logged totals."""
-    totals = latest_per_key(spark, f"{root}/updates", ["flight_date"], DAILY_LOG_SCHEMA)
+    totals = daily_delay_log(root).table(spark)
     return totals.select("flight_date", "flights",
                          (F.col("delay_total") / F.col("flights")).alias("mean_arr_delay"))

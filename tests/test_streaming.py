@@ -94,3 +94,18 @@ def test_booking_heatmap_resume(spark, data_dir, tmp_path):
     clean = B.clean_bookings(tables.bookings(spark, str(data_dir / "odd")))
     batch = clean.groupBy(*SB.HEATMAP_KEYS).agg(F.count(F.lit(1)), F.sum("guests"), F.sum("nights"))
     assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in batch.collect()])
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_compacted_log_gives_same_result(spark, data_dir, flight_files, tmp_path, every):
+    incoming, files = flight_files
+    root = str(tmp_path / f"compacted{every}")
+    _land(files[:3])
+    SF.run_origin_counts(spark, str(incoming), root, compact_every=every)
+    _land(files[3:])
+    result = SF.run_origin_counts(spark, str(incoming), root, compact_every=every)
+    log = SF.origin_count_log(root)
+    assert (tmp_path / f"compacted{every}" / "result" / "snapshots").exists()
+    assert log.table(spark, upto=0).count() > 0
+    batch = FL.count_by_origin(FL.clean_flights_lenient(tables.flights(spark, str(data_dir / "odd"))))
+    assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in batch.collect()])
