@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from tarmac.sources.tables import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
-# One valid flight; every test row starts from it and changes a few fields.
+# One valid flight, made up for the tests; every test row starts from it and changes a
+# few fields, often to deliberately corrupted text.
 VALID = {
     "Year": "2007", "Month": "3", "DayofMonth": "14", "DayOfWeek": "3", "DepTime": "905",
     "CRSDepTime": "900", "ArrTime": "1110", "CRSArrTime": "1100", "UniqueCarrier": "QX",

@@ -11,6 +11,7 @@ from tarmac.operators import bookings as B
 from tarmac.sources import tables
 from tarmac.sources.tables import BOOKING_COLUMNS, BOOKING_SCHEMA
 
+# A valid booking made up for the tests; cases below corrupt single fields on purpose.
 VALID = {
     "hotel": "Resort Hotel", "is_canceled": 0, "lead_time": 30, "arrival_date_year": 2016,
     "arrival_date_month": "August", "arrival_date_week_number": 32,

@@ -18,6 +18,9 @@ def _apply(spark, values, expr, dtype="string"):
     return [r[0] for r in df.select(expr(F.col("x"))).collect()]
 
 
+# The texts below are made up for the tests, many of them deliberately malformed.
+
+
 def test_lenient_int(spark):
     values = ["12.7", " 12 ", "-3.9", "+7", "007", "NA", ".5", "1e3", "3000000000", None, "12.",
               "1.2.3", "\t5\t", ""]

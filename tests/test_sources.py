@@ -12,6 +12,9 @@ from tarmac.sources.tables import BOOKING_COLUMNS, FLIGHT_COLUMNS
 from tests.flight_rows import flight
 
 
+# CSV files in these tests are made up here, some with deliberately bad values.
+
+
 def _write(path, header, rows, sep=","):
     with open(path, "w", newline="") as f:
         w = csv.writer(f, delimiter=sep)
