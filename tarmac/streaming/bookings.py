@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from tarmac.operators.bookings import clean_bookings
 from tarmac.sources.tables import BOOKING_SCHEMA, schema_of
@@ -25,6 +26,17 @@ def heatmap_log(root: str) -> UpdateLog:
     return UpdateLog(f"{root}/result", tuple(HEATMAP_KEYS), HEATMAP_SCHEMA)
 
 
+def start_booking_heatmap(spark: SparkSession, folder: str, root: str, processing_time: str,
+                          file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                          compact_every: int = 20) -> StreamingQuery:
+    """Keep the heatmap totals current on a processing-time trigger; read them with
+    ``heatmap_table``."""
+    raw = read_stream(spark, folder, BOOKING_SCHEMA, file_pattern, max_files_per_trigger)
+    return start_update_log(heatmap_updates(raw), heatmap_log(root), f"{root}/checkpoint",
+                            available_now=False, processing_time=processing_time,
+                            compact_every=compact_every)
+
+
 def run_booking_heatmap(spark: SparkSession, folder: str, root: str,
                         file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
                         compact_every: int = 20) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import calendar_date
@@ -37,20 +38,33 @@ class CleanStreamPaths:
         return cls(f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
 
 
-def run_clean_flights(spark: SparkSession, folder: str, paths: CleanStreamPaths,
-                      file_pattern: str = "*.parquet", max_files_per_trigger: int = 1) -> None:
-    """Append clean rows to one table and rejected rows to a quarantine, until input runs out.
+def start_clean_flights(spark: SparkSession, folder: str, paths: CleanStreamPaths,
+                        file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                        processing_time: str | None = None) -> list[StreamingQuery]:
+    """Start appending clean rows to one table and rejected rows to a quarantine.
 
     Both outputs are Spark file sinks, which commit each micro-batch exactly once
-    through their own logs, so a restart neither loses nor repeats rows.
+    through their own logs, so a restart neither loses nor repeats rows. With
+    ``processing_time`` (such as '1 minute') the queries keep running; without it they
+    stop once the available input is processed.
     """
     raw = flight_stream(spark, folder, file_pattern, max_files_per_trigger)
     outputs = [(FL.clean_flights_lenient(raw), paths.clean, "clean"),
                (FL.quarantine_flights(raw), paths.quarantine, "quarantine")]
-    queries = [df.writeStream.format("parquet").option("path", path)
-               .option("checkpointLocation", f"{paths.checkpoint}/{name}")
-               .trigger(availableNow=True).start() for df, path, name in outputs]
-    for q in queries:
+    started = []
+    for df, path, name in outputs:
+        writer = (df.writeStream.format("parquet").option("path", path)
+                  .option("checkpointLocation", f"{paths.checkpoint}/{name}"))
+        writer = (writer.trigger(processingTime=processing_time) if processing_time
+                  else writer.trigger(availableNow=True))
+        started.append(writer.start())
+    return started
+
+
+def run_clean_flights(spark: SparkSession, folder: str, paths: CleanStreamPaths,
+                      file_pattern: str = "*.parquet", max_files_per_trigger: int = 1) -> None:
+    """Clean all available flight files into the clean table and quarantine, then stop."""
+    for q in start_clean_flights(spark, folder, paths, file_pattern, max_files_per_trigger):
         run_to_end(q)
 
 
@@ -65,6 +79,17 @@ def origin_count_log(root: str) -> UpdateLog:
     return UpdateLog(f"{root}/result", ("Origin",), ORIGIN_COUNT_SCHEMA)
 
 
+def start_origin_counts(spark: SparkSession, folder: str, root: str, processing_time: str,
+                        file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                        compact_every: int = 20) -> StreamingQuery:
+    """Keep the per-origin counts current on a processing-time trigger; read them with
+    ``origin_counts_table``."""
+    raw = flight_stream(spark, folder, file_pattern, max_files_per_trigger)
+    return start_update_log(origin_count_updates(raw), origin_count_log(root),
+                            f"{root}/checkpoint", available_now=False,
+                            processing_time=processing_time, compact_every=compact_every)
+
+
 def run_origin_counts(spark: SparkSession, folder: str, root: str,
                       file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
                       compact_every: int = 20) -> DataFrame:
@@ -103,6 +128,17 @@ def daily_delay_log(root: str) -> UpdateLog:
     return UpdateLog(f"{root}/result", ("flight_date",), DAILY_LOG_SCHEMA)
 
 
+def start_daily_delay_summary(spark: SparkSession, folder: str, root: str, processing_time: str,
+                              file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                              compact_every: int = 20) -> StreamingQuery:
+    """Keep the daily summary current on a processing-time trigger; read it with
+    ``daily_delay_table``."""
+    raw = flight_stream(spark, folder, file_pattern, max_files_per_trigger)
+    return start_update_log(daily_delay_updates(raw), daily_delay_log(root), f"{root}/checkpoint",
+                            available_now=False, processing_time=processing_time,
+                            compact_every=compact_every)
+
+
 def run_daily_delay_summary(spark: SparkSession, folder: str, root: str,
                             file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
                             compact_every: int = 20) -> DataFrame:

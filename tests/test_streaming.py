@@ -109,3 +109,17 @@ def test_compacted_log_gives_same_result(spark, data_dir, flight_files, tmp_path
     assert log.table(spark, upto=0).count() > 0
     batch = FL.count_by_origin(FL.clean_flights_lenient(tables.flights(spark, str(data_dir / "odd"))))
     assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in batch.collect()])
+
+
+def test_continuous_query_keeps_counts_current(spark, data_dir, flight_files, tmp_path):
+    incoming, files = flight_files
+    root = str(tmp_path / "continuous")
+    _land(files)
+    query = SF.start_origin_counts(spark, str(incoming), root, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = FL.count_by_origin(FL.clean_flights_lenient(tables.flights(spark, str(data_dir / "odd"))))
+    assert_same_rows([tuple(r) for r in SF.origin_counts_table(spark, root).collect()],
+                     [tuple(r) for r in batch.collect()])
