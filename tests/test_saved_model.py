@@ -36,8 +36,8 @@ def test_unseen_values(spark, trained):
     _, scorer = trained
     # made-up rows: one origin and one carrier absent from training
     new = flights_df(spark, [flight(Origin="NEW"), flight(UniqueCarrier="NEW"), flight(Origin="AAA")])
-    with pytest.raises(Exception):
-        score_flights(new, scorer).predictions.collect()
+    with pytest.raises(Exception, match="not seen in training"):
+        score_flights(new.limit(1), scorer).predictions.collect()
     skipped = score_flights(new, scorer, on_unseen="skip")
     assert skipped.predictions.count() == 1
     assert skipped.skipped.first()[0] == 2
