@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 # White space here is any character up to ASCII 32, as Spark's text-to-number casts trim.
 # Optional surrounding white space, a sign and digits, optionally '.' and digits.
-LENIENT_INT_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)(\.[0-9]+)?[\x00-\x20]*$"
+LENIENT_INT_PATTERN = r"^[\x00-\x20]*([+-]?[0-9]+)(\.[0-9]+)?[\x00-\x20]*\z"
 # A decimal number with '.' as the mark and an optional exponent, white space around.
-DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
+DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 
 # A sign and digits only: no spaces, no decimals.
-PLAIN_INT_PATTERN = r"^[+-]?[0-9]+$"
+PLAIN_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Texts that the lenient profile reads as a false cancelled flag (after trim, any case).
 FALSE_TEXTS = ["0", "f", "false", "n", "no"]
+SPACES = "".join(map(chr, range(33)))
 
 
 def _col(c: Column | str) -> Column:
@@ -62,4 +63,4 @@ def decimal_double(c: Column | str) -> Column:
 def is_false_text(c: Column | str) -> Column:
     """True when the text is a false flag under the lenient profile; null text is not."""
     c = _col(c)
-    return F.coalesce(F.lower(F.trim(c)).isin(FALSE_TEXTS), F.lit(False))
+    return F.coalesce(F.lower(F.btrim(c, F.lit(SPACES))).isin(FALSE_TEXTS), F.lit(False))

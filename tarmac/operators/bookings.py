@@ -227,7 +227,8 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
     x, y = x.cast("double"), y.cast("double")
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    constant = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
+    return F.when(~constant, F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
 
 
 def lead_time_correlation(clean: DataFrame, hotel="Resort Hotel", year=2016, month="August",

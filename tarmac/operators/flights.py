@@ -78,7 +78,8 @@ def cast_flight_columns(df: DataFrame) -> DataFrame:
     Text that does not convert becomes null; Month and DayOfWeek stay text.
     """
     converted = {c: lenient_int(c) for c in LENIENT_INT_COLUMNS}
-    converted["Cancelled"] = F.lower(F.trim(F.col("Cancelled"))).try_cast("boolean")
+    converted["Cancelled"] = F.when(lenient_not_cancelled(), False).when(
+        F.trim("Cancelled").try_cast("boolean"), True)
     return df.withColumns(converted)
 
 

@@ -1,31 +1,17 @@
-"""Joins against small dimension tables, broadcast only behind a size check."""
+"""Joins against tables derived from data of unknown size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is copied to every executor instead of shuffled.
-MAX_BROADCAST_ROWS = 200_000
 
+def join_dimension(facts: DataFrame, dimension: DataFrame, on: list[str] | str,
+                   how: str = "inner") -> DataFrame:
+    """Join a large fact table to a table that is usually an aggregate.
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, on: list[str] | str, how: str = "inner",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a large fact table to a dimension derived from data of unknown size.
-
-    The dimension is materialised once (it is usually an aggregate, computed in one
-    pass with map-side combining) and its rows are counted. Up to ``max_rows`` rows,
-    the collected rows are broadcast, so the fact side is never shuffled; beyond
-    that the join falls back to a shuffle join, with adaptive execution splitting
-    skewed partitions.
+    The aggregate is computed once and kept, so Spark knows its true size and broadcasts it below
+    ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles both sides and splits skewed keys.
     """
-    spark = facts.sparkSession
     dimension = dimension.persist()
-    try:
-        rows = dimension.count()
-        if rows <= max_rows:
-            local = spark.createDataFrame(dimension.collect(), dimension.schema)
-            return facts.join(F.broadcast(local), on, how)
-    finally:
-        dimension.unpersist()
+    dimension.count()
     return facts.join(dimension, on, how)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.encoding import encoder_stages, slot_terms
 from tarmac.operators.profiling import regression_metrics
+from tarmac.operators.sampling import DRAW, with_draw
 
 FAMILIES = ("ridge", "elastic_net", "glm")
 GRID_MAX_ITER = [25, 100]
@@ -148,16 +149,16 @@ def tune_family(train: DataFrame, family: str, blocks: list[str], metric: str, s
                 train_ratio: float = 0.8) -> TunedFamily:
     """Tune maxIter x regParam by one 80/20 split of ``train``, then refit the best on all of it.
 
-    The split draws ``rand(seed)`` once per row. Encoders are learned from the 80%
+    The split draws once per row, from its values and the seed. Encoders are learned from the 80%
     (the fitting rows) only, once for all candidates, since no candidate setting
     affects them; values unseen there encode as all-zero blocks in the 20%.
     Candidates that cannot differ (maxIter for ridge and the GLM) are fitted once.
     Each fit is one pass over the persisted encoded rows; fits run ``parallelism``
     at a time.
     """
-    drawn = train.withColumn("__tune_draw", F.rand(seed))
-    fitting = drawn.filter(F.col("__tune_draw") < train_ratio).drop("__tune_draw")
-    validation = drawn.filter(F.col("__tune_draw") >= train_ratio).drop("__tune_draw")
+    drawn = with_draw(train, seed)
+    fitting = drawn.filter(F.col(DRAW) < train_ratio).drop(DRAW)
+    validation = drawn.filter(F.col(DRAW) >= train_ratio).drop(DRAW)
     encoder = Pipeline(stages=encoder_stages(blocks, keep_unseen=True)).fit(fitting)
     fit_rows = encoder.transform(fitting).select("label", "features").persist()
     val_rows = encoder.transform(validation).select("label", "features").persist()

@@ -69,12 +69,14 @@ def regression_metrics(scored: DataFrame, label: str = "label",
     y = F.col(label).cast("double")
     err = y - F.col(prediction).cast("double")
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"),
-                       F.sum(F.abs(err)).alias("sae"), F.var_pop(y).alias("var_y"))
+                       F.sum(F.abs(err)).alias("sae"), F.var_pop(y).alias("var_y"),
+                       (F.min(y) < F.max(y)).alias("varies"))
     mse = F.try_divide(F.col("sse"), F.col("n"))
     return stats.select(
         "n", F.sqrt(mse).alias("rmse"), mse.alias("mse"),
         F.try_divide(F.col("sae"), F.col("n")).alias("mae"),
-        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var_y") * F.col("n"))).alias("r2"))
+        F.when(F.col("varies"), 1 - F.try_divide(F.col("sse"), F.col("var_y") * F.col("n")))
+        .alias("r2"))
 
 
 def baseline_metrics(features: DataFrame) -> DataFrame:

@@ -1,44 +1,58 @@
 """Sampling and seeded train / compare / test splits.
 
-A split labels every row with one uniform draw from ``rand(seed)``; the cut points
-give the shares. The draw is taken per partition in row order, so the same input
-files and seed give the same labels on every evaluation, including recomputation
-after a lost executor. Nothing is shuffled or sorted.
+Every row gets one uniform draw, made from the seed, the row's values and, where rows are equal, their
+number among the equal ones. So the same rows and seed give the same result however the input is stored
+and partitioned, and equal rows still draw independently. Numbering equal rows takes one shuffle, in
+which they are counted before they move.
 """
 
 from __future__ import annotations
 
+from math import exp
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_NAMES = ("train", "compare", "test")
 
 
+DRAW = "__draw"
+
+
+def with_draw(df: DataFrame, seed: int) -> DataFrame:
+    """``df`` with a uniform draw from [0, 1) per row in the column DRAW."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))
+    each = counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("__rows"))).alias("__row"))
+    bits = F.pmod(F.xxhash64(F.lit(seed), "__row", *df.columns), F.lit(1 << 53))
+    return each.select(*df.columns, (bits / F.lit(float(1 << 53))).alias(DRAW))
+
+
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Rows drawn with replacement at rate ``fraction`` when 0 < fraction < 1, else all rows.
 
-    Each row appears a Poisson number of times with mean ``fraction``.
+    Each row appears a Poisson number of times with mean ``fraction``: once for each value of the
+    distribution function that its draw reaches.
     """
-    if 0 < fraction < 1:
-        return df.sample(withReplacement=True, fraction=fraction, seed=seed)
-    return df
-
-
-DRAW = "__split_draw"
+    if not 0 < fraction < 1:
+        return df
+    reached, chance, times = [], exp(-fraction), 0
+    total = chance
+    while total < 1 - 2 ** -53 and chance > 0:
+        reached.append(total)
+        times += 1
+        chance *= fraction / times
+        total += chance
+    drawn = with_draw(df, seed).filter(F.col(DRAW) >= reached[0])
+    copies = F.size(F.filter(F.array(*map(F.lit, reached)), lambda limit: limit <= F.col(DRAW)))
+    return drawn.select(*df.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias(DRAW)).drop(DRAW)
 
 
 def _label_rows(df: DataFrame, seed: int, cuts: list[float], column: str,
                 names=SPLIT_NAMES) -> DataFrame:
-    """Draw once per row into its own column, then compare that value with every cut.
-
-    (Repeating ``rand`` inside one expression would give each branch its own stream.)
-    """
-    drawn = df.withColumn(DRAW, F.rand(seed))
-    draw = F.col(DRAW)
-    expr = None
+    expr = F
     for cut, name in zip(cuts, names):
-        expr = F.when(draw < cut, name) if expr is None else expr.when(draw < cut, name)
-    return drawn.withColumn(column, expr.otherwise(names[len(cuts)])).drop(DRAW)
+        expr = expr.when(F.col(DRAW) < cut, name)
+    return with_draw(df, seed).withColumn(column, expr.otherwise(names[len(cuts)])).drop(DRAW)
 
 
 def split_three_way(df: DataFrame, seed: int, weights=(0.70, 0.15, 0.15),

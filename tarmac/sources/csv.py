@@ -58,6 +58,7 @@ def file_headers(spark: SparkSession, files: list[str], sep: str) -> dict[str, l
         lines = list(pool.map(lambda f: _first_line(spark, f), files))
     headers = {}
     for file, line in zip(files, lines):
+        line = line.removeprefix("\ufeff")  # byte-order mark
         if line.strip():
             headers[file] = next(csv.reader([line], delimiter=sep))
     return headers
@@ -69,9 +70,11 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str], requi
 
     A file lacking any ``required`` column stops the job with an error naming the
     file and the missing columns. Columns a file does not have are null. Empty files
-    add nothing.
+    add nothing. Values may be quoted, with quotes doubled, and then hold separators and
+    line ends; since only a whole file can tell these apart, one task reads each file.
     """
-    headers = file_headers(spark, list_files(spark, path), sep)
+    found = list_files(spark, path)
+    headers, everything = file_headers(spark, found, sep), len(found)
     problems = []
     for file, names in headers.items():
         missing = [c for c in required if c not in names]
@@ -88,10 +91,10 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str], requi
     for names, files in groups.items():
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         reader = (spark.read.format("csv").schema(schema).option("header", True)
-                  .option("enforceSchema", False).option("sep", sep))
+                  .option("sep", sep).option("escape", '"').option("multiLine", True))
         if null_value is not None:
             reader = reader.option("nullValue", null_value)
-        part = reader.load(files)
+        part = reader.load(path if len(files) == everything else files)
         part = part.select([F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c)
                             for c in columns])
         out = part if out is None else out.unionByName(part)

@@ -21,13 +21,8 @@ MODEL_COLUMNS = ["Month", "DayOfWeek", "CRSDepTime", "CRSArrTime", "UniqueCarrie
 # Columns a flight file must have: the model columns and the cancelled flag.
 REQUIRED_FLIGHT_COLUMNS = MODEL_COLUMNS + ["Cancelled"]
 
-# Columns dropped before any use: unknown at take-off (10), irrelevant (6), redundant (2).
-UNKNOWN_AT_TAKEOFF = ["ArrTime", "ActualElapsedTime", "AirTime", "TaxiIn", "Diverted",
-                      "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay",
-                      "LateAircraftDelay"]
-IRRELEVANT = ["Year", "DayofMonth", "FlightNum", "TailNum", "CancellationCode", "Dest"]
-REDUNDANT = ["DepTime", "CRSElapsedTime"]
-UNUSABLE_FLIGHT_COLUMNS = UNKNOWN_AT_TAKEOFF + IRRELEVANT + REDUNDANT
+# All others are dropped before any use.
+UNUSABLE_FLIGHT_COLUMNS = [c for c in FLIGHT_COLUMNS if c not in REQUIRED_FLIGHT_COLUMNS]
 
 # The 32 booking columns and their declared types, in file order.
 BOOKING_TYPES = [

@@ -27,7 +27,7 @@ def heatmap_log(root: str) -> UpdateLog:
 
 
 def start_booking_heatmap(spark: SparkSession, folder: str, root: str, processing_time: str,
-                          file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                          file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                           compact_every: int = 20) -> StreamingQuery:
     """Keep the heatmap totals current on a processing-time trigger; read them with
     ``heatmap_table``."""
@@ -38,7 +38,7 @@ def start_booking_heatmap(spark: SparkSession, folder: str, root: str, processin
 
 
 def run_booking_heatmap(spark: SparkSession, folder: str, root: str,
-                        file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                        file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                         compact_every: int = 20) -> DataFrame:
     """Update the heatmap totals with all available booking files; return the totals table."""
     raw = read_stream(spark, folder, BOOKING_SCHEMA, file_pattern, max_files_per_trigger)

@@ -1,7 +1,7 @@
 """Building blocks of the incremental jobs.
 
 Sources are folders of Parquet files read by Structured Streaming's file source, in
-arrival (modification time) order, a bounded number of files per micro-batch. All
+arrival (modification time) order. All
 progress lives in the checkpoint folder, so a stopped job resumes where it left off.
 
 Aggregates are kept by Spark's state store, without a watermark: late rows are
@@ -26,10 +26,27 @@ BATCH = "batch_id"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_pattern: str = "*",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``file_pattern``, as a stream."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_pattern).parquet(folder))
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of ``folder`` whose names match ``file_pattern``, as a stream.
+
+    All new files make one micro-batch unless ``max_files_per_trigger`` limits them.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream the table ``{folder}/{name}.parquet``.
+
+    A table is a folder of part files or a single file, which can only be streamed from its
+    folder by its exact name.
+    """
+    path, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    if fs.getFileStatus(path).isDirectory():
+        return str(path), "*"
+    return folder, f"{name}.parquet"
 
 
 @dataclass(frozen=True)
@@ -81,12 +98,11 @@ class UpdateLog:
         if base is not None:
             parts.append(spark.read.parquet(f"{self.snapshots}/{BATCH}={base}")
                          .select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(base)))
-        if _exists(spark, self.updates):
-            updates = spark.read.parquet(self.updates)
-            if base is not None:
-                updates = updates.filter(F.col(BATCH) > base)
-            if upto is not None:
-                updates = updates.filter(F.col(BATCH) <= upto)
+        later = [n for n in _committed_batches(spark, self.updates)
+                 if (base is None or n > base) and (upto is None or n <= upto)]
+        if later:
+            updates = spark.read.option("basePath", self.updates).parquet(
+                *[f"{self.updates}/{BATCH}={n}" for n in later])
             parts.append(updates.select(*self.schema.fieldNames(), F.col(BATCH)))
         if not parts:
             return spark.createDataFrame([], self.schema)
@@ -105,11 +121,6 @@ def _hadoop_path(spark: SparkSession, folder: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path, fs = _hadoop_path(spark, folder)
-    return fs.exists(path)
-
-
 def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """Batch numbers under ``folder`` with at least one fully written attempt (a listing only)."""
     path, fs = _hadoop_path(spark, folder)

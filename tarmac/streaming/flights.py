@@ -20,7 +20,7 @@ DAILY_LOG_SCHEMA = schema_of([("flight_date", "date"), ("flights", "long"),
 
 
 def flight_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw flight files (29 text columns) arriving in ``folder``."""
     return read_stream(spark, folder, FLIGHT_SCHEMA, file_pattern, max_files_per_trigger)
 
@@ -39,7 +39,7 @@ class CleanStreamPaths:
 
 
 def start_clean_flights(spark: SparkSession, folder: str, paths: CleanStreamPaths,
-                        file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                        file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                         processing_time: str | None = None) -> list[StreamingQuery]:
     """Start appending clean rows to one table and rejected rows to a quarantine.
 
@@ -62,7 +62,7 @@ def start_clean_flights(spark: SparkSession, folder: str, paths: CleanStreamPath
 
 
 def run_clean_flights(spark: SparkSession, folder: str, paths: CleanStreamPaths,
-                      file_pattern: str = "*.parquet", max_files_per_trigger: int = 1) -> None:
+                      file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
     """Clean all available flight files into the clean table and quarantine, then stop."""
     for q in start_clean_flights(spark, folder, paths, file_pattern, max_files_per_trigger):
         run_to_end(q)
@@ -80,7 +80,7 @@ def origin_count_log(root: str) -> UpdateLog:
 
 
 def start_origin_counts(spark: SparkSession, folder: str, root: str, processing_time: str,
-                        file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                        file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                         compact_every: int = 20) -> StreamingQuery:
     """Keep the per-origin counts current on a processing-time trigger; read them with
     ``origin_counts_table``."""
@@ -91,7 +91,7 @@ def start_origin_counts(spark: SparkSession, folder: str, root: str, processing_
 
 
 def run_origin_counts(spark: SparkSession, folder: str, root: str,
-                      file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                      file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                       compact_every: int = 20) -> DataFrame:
     """Update the per-origin counts with all available input; return the result table."""
     raw = flight_stream(spark, folder, file_pattern, max_files_per_trigger)
@@ -129,7 +129,7 @@ def daily_delay_log(root: str) -> UpdateLog:
 
 
 def start_daily_delay_summary(spark: SparkSession, folder: str, root: str, processing_time: str,
-                              file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                              file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                               compact_every: int = 20) -> StreamingQuery:
     """Keep the daily summary current on a processing-time trigger; read it with
     ``daily_delay_table``."""
@@ -140,7 +140,7 @@ def start_daily_delay_summary(spark: SparkSession, folder: str, root: str, proce
 
 
 def run_daily_delay_summary(spark: SparkSession, folder: str, root: str,
-                            file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                            file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                             compact_every: int = 20) -> DataFrame:
     """Update the daily summary with all available input; return the summary table."""
     raw = flight_stream(spark, folder, file_pattern, max_files_per_trigger)

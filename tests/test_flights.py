@@ -97,13 +97,28 @@ def test_origin_join_matches_window_count(spark, data_dir):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
-def test_dimension_join_falls_back_to_shuffle(spark):
+def test_dimension_join_by_size(spark):
     facts = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k int, v string")
     dim = spark.createDataFrame([(1, 10), (2, 20)], "k int, w int")
-    small = join_dimension(facts, dim, "k", max_rows=5)
-    large = join_dimension(facts, dim, "k", max_rows=1)
-    assert "BroadcastExchange" in small._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    small = join_dimension(facts, dim, "k")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")
+    try:
+        large = join_dimension(facts, dim, "k")
+        assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, large.collect())) == [(1, "a", 10), (2, "b", 20), (2, "c", 20)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_clean_and_quarantined_rows_are_all_rows(spark):
+    # Made-up flags and numbers with tabs and line ends around them.
+    df = flights_df(spark, [flight(Cancelled="0\t"), flight(Cancelled="\n false"), flight(Cancelled="1\n"),
+                            flight(ArrDelay="12\n"), flight(ArrDelay="x")])
+    assert FL.clean_flights_lenient(df).count() == 3
+    assert FL.quarantine_flights(df).count() == 2
+    assert FL.clean_flights_strict(df.filter("ArrDelay = '12\n'")).count() == 0
 
 
 def test_cleaning_steps(spark):

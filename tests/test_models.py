@@ -13,6 +13,8 @@ from tarmac.operators import flights as FL
 from tarmac.operators.encoding import (category_index, encode, encoder_stages, fit_encoder,
                                        slot_terms)
 from tarmac.operators.models import best_index, make_regressor, pick_winner
+from tarmac.operators.bookings import pearson
+from tarmac.operators.profiling import regression_metrics
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
 from tarmac.sources import tables
 
@@ -171,3 +173,25 @@ def test_index_table_equals_model_labels(odd_features):
     for column, labels in zip(columns, indexer.labelsArray):
         ours = sorted((r["index"], r["value"]) for r in table if r["column"] == column)
         assert [v for _, v in ours] == list(labels)
+
+
+def test_draws_do_not_depend_on_partitions(odd_features):
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    spread = odd_features.repartition(7)
+    assert rows(split_nested(odd_features, 132)) == rows(split_nested(spread, 132))
+    assert rows(sample_rows(odd_features, 0.3, 5)) == rows(sample_rows(spread, 0.3, 5))
+
+
+def test_equal_rows_draw_independently(spark):
+    same = spark.range(20_000).selectExpr("1 AS x")
+    shares = {r["split"]: r["count"] / 20_000 for r in split_nested(same, 1).groupBy("split").count().collect()}
+    assert abs(shares["train"] - 0.70) < 0.01 and abs(shares["test"] - 0.15) < 0.01
+    assert abs(sample_rows(same, 0.5, 1).count() / 10_000 - 1) < 0.03
+
+
+def test_constant_columns_have_no_correlation_or_r2(spark):
+    same = spark.range(500).repartition(7).selectExpr("0.1 AS label", "id + 0.5 AS prediction")
+    assert regression_metrics(same).first()["r2"] is None
+    assert same.agg(pearson("label", "prediction")).first()[0] is None

@@ -74,3 +74,13 @@ def test_compressed_files(spark, tmp_path):
                     [dict(zip(FLIGHT_COLUMNS, rows[1]))[c] for c in order]])
     df = read_flight_csv(spark, str(tmp_path))
     assert sorted(r["Origin"] for r in df.collect()) == ["AAA", "BBB"]
+
+
+def test_standard_csv_values_are_kept(spark, tmp_path):
+    # Made-up values with everything that needs quoting.
+    rows = [["a \"b\" c", "1,5", "x"], ["two\nlines", "", "y"], ["plain", "é", "z"]]
+    with open(tmp_path / "points.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file)
+        writer.writerows([["id", "lat", "lon"], *rows])
+    got = read_coordinate_csv(spark, str(tmp_path), sep=",")
+    assert sorted(tuple(v or "" for v in r) for r in got.collect()) == sorted(map(tuple, rows))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import bookings as B
 from tarmac.operators import flights as FL
+from tarmac.plans import stream_queries as S
 from tarmac.sources import tables
 from tarmac.streaming import bookings as SB
 from tarmac.streaming import flights as SF
@@ -101,9 +102,9 @@ def test_compacted_log_gives_same_result(spark, data_dir, flight_files, tmp_path
     incoming, files = flight_files
     root = str(tmp_path / f"compacted{every}")
     _land(files[:3])
-    SF.run_origin_counts(spark, str(incoming), root, compact_every=every)
+    SF.run_origin_counts(spark, str(incoming), root, compact_every=every, max_files_per_trigger=1)
     _land(files[3:])
-    result = SF.run_origin_counts(spark, str(incoming), root, compact_every=every)
+    result = SF.run_origin_counts(spark, str(incoming), root, compact_every=every, max_files_per_trigger=1)
     log = SF.origin_count_log(root)
     assert (tmp_path / f"compacted{every}" / "result" / "snapshots").exists()
     assert log.table(spark, upto=0).count() > 0
@@ -123,3 +124,24 @@ def test_continuous_query_keeps_counts_current(spark, data_dir, flight_files, tm
     batch = FL.count_by_origin(FL.clean_flights_lenient(tables.flights(spark, str(data_dir / "odd"))))
     assert_same_rows([tuple(r) for r in SF.origin_counts_table(spark, root).collect()],
                      [tuple(r) for r in batch.collect()])
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_named_queries_read_whole_tables(spark, data_dir, tmp_path, as_folder):
+    for name in ["flights", "bookings"]:
+        source = data_dir / "odd" / f"{name}.parquet"
+        if as_folder:
+            (tmp_path / f"{name}.parquet").mkdir()
+            _land(_split_into_files(source, tmp_path / f"{name}.parquet", "part-"))
+        else:
+            _land([(tmp_path / f"{name}.parquet", pq.read_table(source))])
+            _land([(tmp_path / f"{name}_old.parquet", pq.read_table(source))])
+    folder = str(tmp_path)
+    clean = FL.clean_flights_lenient(tables.flights(spark, folder))
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    assert_same_rows(rows(S.stream_origin_counts(spark, folder)), rows(FL.count_by_origin(clean)))
+    assert_same_rows(rows(S.stream_clean_flights(spark, folder)), rows(clean))
+    days = S.stream_daily_delay_summary(spark, folder)
+    assert 0 < days.agg(F.sum("flights")).first()[0] <= clean.count()
+    cells = S.stream_booking_heatmap(spark, folder)
+    assert cells.agg(F.sum("reservations")).first()[0] == B.clean_bookings(tables.bookings(spark, folder)).count()
