@@ -21,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -36,6 +36,7 @@ LIST_COST = 8  # cost of a list entry, which is also paired and compared, in enu
 COUNTED = 2_000_000  # shingles counted at a time
 FREQUENT = 20  # occurrences that make a shingle frequent
 MOST_FREQUENT = 500_000  # frequent shingles told to every task (4 MB); the rest count as rare
+BITS = 1 << 26  # a bitmap of texts to read again (8 MB)
 
 SETS = "doc_id long, text_key long, set_key long, size int, listed array<long>, subsets array<struct<key: long, lower: boolean>>"
 
@@ -84,6 +85,11 @@ def subset_keys(values: np.ndarray, limit: int, percent: int = PERCENT) -> list[
     return keys
 
 
+def set_key(values: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(mix(values.sum(dtype=np.uint64, keepdims=True) + U(len(values))).view(np.int64)[0])
+
+
 def _texts(batches, column: int):
     for batch in batches:
         yield batch, batch.column(column).to_pylist()
@@ -132,8 +138,7 @@ def _make_sets(frequent, limit: int, width: int, percent: int):
             for text in texts:
                 values = shingle_set(text, width)
                 size = len(values)
-                set_keys.append(int(mix(values.sum(dtype=np.uint64, keepdims=True)
-                                        + U(size)).view(np.int64)[0]) if size else None)
+                set_keys.append(set_key(values) if size else None)
                 sizes.append(size)
                 subsets.append(subset_keys(values, limit, percent) if 0 < size <= limit else [])
                 if 100 * size // percent > limit and size:
@@ -155,18 +160,46 @@ def _make_sets(frequent, limit: int, width: int, percent: int):
     return run
 
 
-def _full_sets(width: int):
+def _whole_sets(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``set_key`` and all ``shingles`` of the sets in ``pairs`` (a, b), made anew from their texts.
+
+    A bitmap of text hashes tells which texts to read, so that only the sets are shuffled. Where hashes
+    meet in the bitmap, it lets more texts through.
+    """
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    spot = F.pmod("text_key", F.lit(BITS)) + 1
+    rows = (sets.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
+            .select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")).collect())
+    bitmap = np.zeros(BITS // 8, dtype=np.uint8)
+    for row in rows:
+        part = np.frombuffer(row["bits"], np.uint8)
+        bitmap[(row["part"] - 1) * len(part) :][: len(part)] = part
+    sent = texts.sparkSession.sparkContext.broadcast(bitmap)
+
     def run(batches):
-        for batch, texts in _texts(batches, 1):
+        for batch in batches:
+            spots = batch.column(0).to_numpy() % BITS
+            wanted = np.flatnonzero(sent.value[spots >> 3] >> (spots & 7) & 1)
+            found = [shingle_set(text, width) for text in batch.column(1).take(pa.array(wanted)).to_pylist()]
+            found = [values for values in found if len(values)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingle_set(t, width).view(np.int64) for t in texts],
-                                           pa.list_(pa.int64()))], ["set_key", "shingles"])
+                [pa.array([set_key(v) for v in found], pa.int64()),
+                 pa.array([v.view(np.int64) for v in found], pa.list_(pa.int64()))], ["set_key", "shingles"])
 
-    return run
+    return keep(texts.select("text_key", "text").mapInArrow(run, "set_key long, shingles array<long>")
+                .dropDuplicates(["set_key"]), "whole-sets")
 
 
-def _needed(a: str, b: str, percent: int):
-    return F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent))
+def _may_be_similar(met: str, percent: int) -> Column:
+    """Whether sets of ``size_a`` and ``size_b`` shingles that meet in ``met`` lists can be similar.
+
+    They share all they need to in lists, but for what lies beyond the listed part of one of them.
+    """
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    all_shared = F.ceil(percent * (smaller + larger) / (100 + percent))
+    unlisted = F.ceil(percent * larger / 100) - 1
+    return (100 * smaller >= percent * larger) & (F.col(met) >= all_shared - unlisted)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,23 +249,18 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
     # Heavy: the inverted lists that hold more than one set.
     entries = sets.select("set_key", "size", F.explode("listed").alias("shingle"))
-    shared = (entries.groupBy("shingle").agg(F.min("set_key").alias("low"),
-                                             F.max("set_key").alias("high"))
-              .filter("low < high").select("shingle", F.col("low").alias("centre")))
+    shared = (entries.groupBy("shingle")
+              .agg(F.min(F.struct("set_key", "size")).alias("centre"), F.max("set_key").alias("high"))
+              .filter("centre.set_key < high").select("shingle", "centre"))
     lists = keep(entries.join(shared, "shingle").distinct(), "lists")
-    wanted = (sets.join(lists.select("set_key").distinct(), "set_key", "left_semi")
-              .groupBy("set_key").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
-              .select("set_key", "one.*"))
-    at = (texts["text_key"] == wanted["text_key"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"])
-    full = keep(texts.join(wanted, at).select("set_key", "text")
-                .mapInArrow(_full_sets(width), "set_key long, shingles array<long>")
-                .dropDuplicates(["set_key"]), "full-sets")
 
     # Every set against the centre that it meets in most lists, then all pairs still apart.
-    best = (lists.filter("set_key <> centre").groupBy("set_key", "centre").count()
-            .groupBy("set_key").agg(F.max_by("centre", F.struct("count", "centre")).alias("b"))
-            .withColumnRenamed("set_key", "a"))
-    links = keep(light.union(_similar(best, full, percent)), "links")
+    best = keep(lists.filter("set_key <> centre.set_key")
+                .groupBy(F.col("set_key").alias("a"), F.col("centre.set_key").alias("b"),
+                         F.col("size").alias("size_a"), F.col("centre.size").alias("size_b"))
+                .agg(F.count("*").alias("met")).filter(_may_be_similar("met", percent))
+                .groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")), "pairs")
+    links = keep(light.union(_similar(best, _whole_sets(texts, sets, best, width), percent)), "links")
     groups = connected_components(links)
     placed = (lists.join(groups, lists["set_key"] == groups["node"], "left")
               .select("shingle", "set_key", "size",
@@ -241,23 +269,21 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
              .groupBy("shingle").agg(F.max_by("component", F.struct("count", "component"))
                                      .alias("main"), F.count("*").alias("components"))
              .filter("components > 1").select("shingle", "main"))
-    apart = placed.join(mixed, "shingle")
-    left = apart.filter("component <> main").select(
+    split = placed.join(mixed, "shingle")
+    left = split.filter("component <> main").select(
         "shingle", F.col("set_key").alias("a"), F.col("size").alias("size_a"),
         F.col("component").alias("component_a"))
-    right = apart.select("shingle", F.col("set_key").alias("b"), F.col("size").alias("size_b"),
+    right = split.select("shingle", F.col("set_key").alias("b"), F.col("size").alias("size_b"),
                          F.col("component").alias("component_b"),
                          (F.col("component") == F.col("main")).alias("in_main"))
-    fits = ((F.col("component_a") != F.col("component_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
-            & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-    # Sets that share n shingles share all of them but those beyond the listed part of one set.
-    unlisted = F.ceil(percent * F.greatest("size_a", "size_b") / 100) - 1
-    pairs = (left.join(right, "shingle").filter(fits)
-             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-             .agg(F.count("*").alias("met"), F.first(F.struct("size_a", "size_b")).alias("sizes"))
-             .select("a", "b", "met", "sizes.*")
-             .filter(F.col("met") >= _needed("size_a", "size_b", percent) - unlisted))
-    more = _similar(pairs.select("a", "b"), full, percent)
+    apart = (F.col("component_a") != F.col("component_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
+    pairs = keep(left.join(right, "shingle").filter(apart)
+                 .filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                         F.least("size_a", "size_b").alias("size_a"), F.greatest("size_a", "size_b").alias("size_b"))
+                 .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("met"))
+                 .filter(_may_be_similar("met", percent)).select("a", "b"), "pairs")
+    more = _similar(pairs, _whole_sets(texts, sets, pairs, width), percent)
     groups = connected_components(links.union(more))
 
     keyed = sets.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "set_key",
