@@ -19,6 +19,7 @@ from tarmac.llm.storage import schema_with
 from tarmac.llm.tokenizers import WordEncoder, read_ranks, vocabulary_file
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ROWS = 2_000  # texts in a batch of results
 NONE = np.iinfo(np.int64).max  # rank of a pair that doesn't merge
 
 
@@ -28,7 +29,7 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank)
                        for token, rank in ranks.items() for i in range(1, len(token))
                        if token[:i] in ranks and token[i:] in ranks)
@@ -36,7 +37,7 @@ class MergeReplay:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair makes, or NONE. Tokens below 0 make none."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0), self.merged[at], NONE)
 
@@ -45,11 +46,12 @@ class MergeReplay:
         if not words:
             return []
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.repeat(np.arange(len(words)), sizes + 1)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes + 1)
         # All words in one row; -1 stands after each, and where a token went into its left neighbour.
         tokens = self.bytes[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
         tokens[np.cumsum(sizes + 1) - 1] = -1
-        before, after = np.arange(-1, len(tokens) - 1), np.arange(1, len(tokens) + 1)
+        before = np.arange(-1, len(tokens) - 1, dtype=np.int32)
+        after = np.arange(1, len(tokens) + 1, dtype=np.int32)
         after[-1] = len(tokens) - 1
 
         index: dict[int, list[np.ndarray]] = {}
@@ -69,7 +71,8 @@ class MergeReplay:
                     heappush(queue, rank)
                 index[rank].append(places[start:stop])
 
-        add(np.arange(len(tokens)))
+        for start in range(0, len(tokens), 1 << 18):
+            add(np.arange(start, min(start + (1 << 18), len(tokens)), dtype=np.int32))
         while queue:
             rank = heappop(queue)
             places = index.pop(rank)
@@ -117,8 +120,9 @@ def _map_column(content: Broadcast, column: int, name: str, kind: pa.DataType, c
     def run(batches):
         work = change(_loaded(content))
         for batch in batches:
-            values = batch.column(column).to_pylist()
-            yield batch.append_column(name, pa.array(work(values), kind))
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                yield part.append_column(name, pa.array(work(part.column(column).to_pylist()), kind))
 
     return run
 

@@ -21,8 +21,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r" \s|\s ")
 
-GROUP_CHARS = 16_000_000  # text whose distinct words are encoded together
-MOST_WORDS = 400_000  # encoded words remembered
+GROUP_CHARS = 6_000_000  # text whose distinct words are encoded together
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -44,23 +43,11 @@ def split_at_spaces(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Encodes texts with ``encode``, which gets each distinct match of PATTERN about once."""
+    """Encodes texts with ``encode``, which gets each distinct match of PATTERN once a group of texts."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode = encode
         self.split = regex.compile(PATTERN).findall
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: set[str], space: str) -> None:
-        new = words.difference(known)
-        if len(known) + len(new) > MOST_WORDS:
-            known.clear()
-            new = words
-        matches = {word: self.split(space + word) for word in new}
-        distinct = list({m for found in matches.values() for m in found})
-        ids = dict(zip(distinct, self.encode(distinct)))
-        known.update((word, b"".join([ids[m] for m in found])) for word, found in matches.items())
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         first, later = set(), set()
@@ -68,11 +55,17 @@ class WordEncoder:
             word, *words = split_at_spaces(text)
             first.add(word)
             later.update(words)
-        self._learn(self.first, first, "")
-        self._learn(self.later, later, " ")
+        first = {word: self.split(word) for word in first}
+        later = {word: self.split(" " + word) for word in later}
+        matches = list({m for known in (first, later) for found in known.values() for m in found})
+        ids = dict(zip(matches, self.encode(matches)))
+        for known in first, later:
+            for word, found in known.items():
+                known[word] = b"".join([ids[m] for m in found])
+        del matches, ids
         for text in texts:
             word, *words = split_at_spaces(text)
-            yield self.first[word] + b"".join(map(self.later.__getitem__, words))
+            yield first[word] + b"".join(map(later.__getitem__, words))
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The encoded words of each text, joined; a null text is empty."""
