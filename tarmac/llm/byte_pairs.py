@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import schema_with
+from tarmac.llm.storage import schema_with, small
 from tarmac.llm.tokenizers import WordEncoder, read_ranks, vocabulary_file
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -119,10 +119,8 @@ def _map_column(content: Broadcast, column: int, name: str, kind: pa.DataType, c
     """Add a column made from another by ``change(replay)``, which maps iterables."""
     def run(batches):
         work = change(_loaded(content))
-        for batch in batches:
-            for start in range(0, len(batch), ROWS):
-                part = batch.slice(start, ROWS)
-                yield part.append_column(name, pa.array(work(part.column(column).to_pylist()), kind))
+        for batch in small(batches, ROWS):
+            yield batch.append_column(name, pa.array(work(batch.column(column).to_pylist()), kind))
 
     return run
 

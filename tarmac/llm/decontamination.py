@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import schema_with
+from tarmac.llm.storage import schema_with, small
 
 WINDOW = 10
 BLOCK = 8  # bytes looked up at once; strings of under 14 bytes use shorter blocks
@@ -117,7 +117,7 @@ def _loaded(part: Broadcast, window: int) -> TestSet:
 
 def _search(parts: list[Broadcast], window: int, at: int):
     def run(batches):
-        for batch in batches:
+        for batch in small(batches, 2_000 if len(parts) == 1 else 100_000):
             texts = [spaced(t) for t in batch.column(at).to_pylist()]
             items, ranges = [set() for _ in texts], [[] for _ in texts]
             for part in parts:

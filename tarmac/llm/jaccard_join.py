@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.shingles import U, distinct, mix, shingle_set
-from tarmac.llm.storage import keep
+from tarmac.llm.storage import keep, small
 
 WIDTH = 5
 PERCENT = 80
 
 LARGEST_SMALL = 24  # sizes above are never enumerated
 LIST_COST = 8  # cost of a list entry, which is also paired and compared, in enumerated subsets
-COUNTED = 2_000_000  # shingles counted at a time
+COUNTED = 1_000_000  # shingles counted at a time
 FREQUENT = 20  # occurrences that make a shingle frequent
 MOST_FREQUENT = 500_000  # frequent shingles told to every task (4 MB); the rest count as rare
 BITS = 1 << 26  # a bitmap of texts to read again (8 MB)
@@ -91,7 +91,7 @@ def set_key(values: np.ndarray) -> int:
 
 
 def _texts(batches, column: int):
-    for batch in batches:
+    for batch in small(batches):
         yield batch, batch.column(column).to_pylist()
 
 
@@ -178,7 +178,7 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int)
     sent = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             spots = batch.column(0).to_numpy() % BITS
             wanted = np.flatnonzero(sent.value[spots >> 3] >> (spots & 7) & 1)
             found = [shingle_set(text, width) for text in batch.column(1).take(pa.array(wanted)).to_pylist()]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import schema_with
+from tarmac.llm.storage import schema_with, small
 
 SAMPLE = 400  # texts per language learnt from
 LANGUAGES = 200  # the languages with most texts
@@ -117,7 +117,7 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches):
         known = sent.value
-        for batch in batches:
+        for batch in small(batches):
             texts = batch.column(at).to_pylist()
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             real = [i for i, t in enumerate(texts) if t is not None and known.languages]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import schema_with
+from tarmac.llm.storage import schema_with, small
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -193,7 +193,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     one without an article, has an empty text. Rows may repeat and ids may be null.
     """
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             texts = [main_text(html) for html in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])

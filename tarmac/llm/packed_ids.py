@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.storage import keep
+from tarmac.llm.storage import keep, small
 from tarmac.llm.tokenizers import WordEncoder, vocabulary_file
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -97,7 +97,7 @@ def _blocks(content: Broadcast):
         schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("first_doc", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())),
                             ("bits", pa.int32()), ("ids", pa.binary())])
-        for batch in batches:
+        for batch in small(batches, 2_000):
             ids = encoder(batch.column(1).to_pylist())
             for doc_id, found in zip(batch.column(0).to_pylist(), ids):
                 docs.append(doc_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.shingles import distinct, word_hashes
-from tarmac.llm.storage import schema_with
+from tarmac.llm.storage import schema_with, small
 
 SAMPLE = 20_000  # labelled texts learnt from
 TREES, DEPTH, BINS = 80, 4, 32
@@ -103,7 +103,7 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Trees:
 
 
 def _describe(batches):
-    for batch in batches:
+    for batch in small(batches):
         rows = [statistics(t).tolist() for t in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))],
                                          ["label", "numbers"])
@@ -137,7 +137,7 @@ def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
     at = len(docs.columns)
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             texts = batch.column(at).to_pylist()
             rows = np.array([statistics(t) for t in texts]).reshape(len(texts), -1)
             scores = model.score(rows) if texts else np.zeros(0)
