@@ -144,6 +144,11 @@ def tuning_grid_scores(spark: SparkSession, folder: str, profile: str = "lenient
     return tuning_table(spark, _job(spark, folder, profile, seed))
 
 
+def tuning_grid_scores_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the strict profile."""
+    return tuning_grid_scores(spark, folder, "strict")
+
+
 def select_best_model(spark: SparkSession, folder: str, profile: str = "lenient",
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Comparison-row error of both tuned families and the winner."""
