@@ -13,8 +13,6 @@ from tarmac.llm import byte_pairs, decontamination, jaccard_join, languages, qua
 from tarmac.llm.storage import keep
 from tarmac.sources.tables import read_table
 
-LANGUAGE_SCORE = 0.35  # texts in a language score at least this much for one of those known
-
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score is below the accepted one."""
@@ -25,9 +23,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the languages that the corpus labels."""
-    found = languages.identify_languages(docs, languages.train(docs))
-    return found.filter((F.col("lang_pred") != languages.UNKNOWN)
-                        & (F.col("lang_score") >= LANGUAGE_SCORE)).select(docs.columns)
+    return languages.identify_languages(docs, languages.train(docs)).filter("lang_known").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Two texts are alike as far as they contain the same sequences of 1, 2 and 3 letters, however often
 (a blended spectrum of presence kernels). Each text is compared with a few landmark texts only
 (Nyström's method), and one ridge regression per language turns these likenesses into scores.
+
+The regression only tells the known languages apart: a text unlike all of them scores in the middle. Whether a
+text is in one of them at all is judged by how many of its sequences the landmarks of one language hold.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ LANDMARKS = 16  # texts per language compared with
 RIDGE = 1e-2
 ROWS = 256  # texts in one matrix product
 UNKNOWN = "und"
+HELD_OUT = 5  # every so many-th text of a language sets the limits of a first model that is not fitted to it
+START = 3  # words; so short a beginning of each of these texts counts too
 
 # Bytes as 64 symbols: 0 for all but letters, 1-26 for ASCII letters in either case, then the rest.
 SYMBOLS = np.array([c & 31 if chr(c).isalpha() and c < 128 else 32 + c % 32 if c > 127 else 0
@@ -47,40 +52,84 @@ class Model:
     column: np.ndarray  # of each sequence that a landmark has; others -1
     landmarks: np.ndarray  # sequences x landmarks, of unit length for each sequence size
     weights: np.ndarray  # landmarks x languages
+    held: np.ndarray  # sequences x languages: whether a landmark of the language has it
+    least_score: float = 0.35  # of texts in a known language
+    least_share: float = 0.5
 
-    def likeness(self, texts: list[bytes]) -> np.ndarray:
-        """The kernel of each text with each landmark."""
+    def likeness(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The kernel of each text with each landmark, and the share of its longest sequences in each language."""
         seen, rows = np.zeros(STARTS[-1], dtype=bool), np.zeros((len(texts), len(self.landmarks)), np.float32)
-        for row, text in zip(rows, texts):
+        shares = np.zeros((len(texts), self.held.shape[1]))
+        for row, share, text in zip(rows, shares, texts):
             found = sequences(text, seen)
             ends = np.searchsorted(found, STARTS)
             for a, b in zip(ends, ends[1:]):
                 columns = self.column[found[a:b]]
-                row[columns[columns >= 0]] = (max(b - a, 1) * len(SIZES)) ** -0.5
-        return rows @ self.landmarks
+                columns = columns[columns >= 0]
+                row[columns] = (max(b - a, 1) * len(SIZES)) ** -0.5
+                if b > a:
+                    share[:] = self.held[columns].sum(axis=0) / (b - a)
+        return rows @ self.landmarks, shares
 
-    def predict(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The best language's number and its score, 0 to 1, for each text."""
-        scores = self.likeness(texts) @ self.weights
-        return scores.argmax(axis=1), np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
+    def predict(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the best language's number, its score (0 to 1), and the shares as in ``likeness``."""
+        likeness, shares = self.likeness(texts)
+        scores = likeness @ self.weights
+        return scores.argmax(axis=1), np.clip((scores.max(axis=1) + 1) / 2, 0, 1), shares
 
 
 def fit(texts: list[bytes], languages: list[str]) -> Model:
+    """Learn from texts with their languages, and set the limits by texts that a first model has not seen."""
+    places: dict[str, int] = {}
+    held_out = []
+    for name in languages:
+        places[name] = places.get(name, 0) + 1
+        held_out.append(places[name] % HELD_OUT == 0)
+    model = regress(texts, languages)
+    if any(held_out):
+        first = regress([t for t, out in zip(texts, held_out) if not out],
+                        [n for n, out in zip(languages, held_out) if not out])
+        model.least_score, model.least_share = limits(first, [t for t, out in zip(texts, held_out) if out],
+                                                      [n for n, out in zip(languages, held_out) if out])
+    return model
+
+
+def limits(model: Model, texts: list[bytes], languages: list[str]) -> tuple[float, float]:
+    """The least score and share of texts in a known language, from labelled texts that ``model`` has not seen.
+
+    The score's limit lies a tenth below the lowest. The share's lies between what texts have in common with
+    the languages that they are not in and what they have in common with their own, nearer to the former, so that
+    unusual texts stay.
+    """
+    starts = [b" ".join(t.split(None, START)[:START]) for t in texts]
+    found = [model.predict(part[i : i + ROWS]) for part in (texts, starts) for i in range(0, len(part), ROWS)]
+    shares = np.concatenate([s for _, _, s in found])
+    own = np.quantile(shares.max(axis=1), 0.01)
+    others = np.where(np.array(languages)[:, None] == np.array(model.languages), 0, shares[: len(texts)]).max(axis=1)
+    usual = min(np.median(others), own) if len(model.languages) > 1 else own / 4
+    return 0.9 * min(s.min() for _, s, _ in found), usual + (own - usual) / 3
+
+
+def regress(texts: list[bytes], languages: list[str]) -> Model:
     """Learn from texts with their languages; the first LANDMARKS of each are landmarks."""
     names, seen = sorted(set(languages)), np.zeros(STARTS[-1], dtype=bool)
-    chosen = [t for name in names for t in [t for t, n in zip(texts, languages) if n == name][:LANDMARKS]]
+    marks = [(name, t) for name in names for t in [t for t, n in zip(texts, languages) if n == name][:LANDMARKS]]
+    owners, chosen = [name for name, _ in marks], [t for _, t in marks]
     found = [sequences(t, seen) for t in chosen]
     column = np.full(STARTS[-1], -1)
     used = np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
     column[used] = np.arange(len(used))
-    model = Model(names, column, np.eye(len(used), dtype=np.float32), np.zeros((0, 0)))
+    held = np.zeros((len(used), len(names)), dtype=bool)
+    model = Model(names, column, np.eye(len(used), dtype=np.float32), np.zeros((0, 0)), held)
     if not names:
         return model
-    model.landmarks = model.likeness(chosen).T.copy()
-    values, vectors = np.linalg.eigh(model.likeness(chosen).astype(float))
+    for name, some in zip(owners, found):
+        held[column[some], names.index(name)] = True
+    model.landmarks = model.likeness(chosen)[0].T.copy()
+    values, vectors = np.linalg.eigh(model.likeness(chosen)[0].astype(float))
     kept = values > 1e-6 * values[-1]
     root = vectors[:, kept] / np.sqrt(values[kept])
-    rows = np.concatenate([model.likeness(texts[i : i + ROWS]) for i in range(0, len(texts), ROWS)]) @ root
+    rows = np.concatenate([model.likeness(texts[i : i + ROWS])[0] for i in range(0, len(texts), ROWS)]) @ root
     targets = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     balance = np.array([1 / languages.count(n) for n in languages])[:, None] * len(texts) / len(names)
     solved = np.linalg.solve(rows.T @ (balance * rows) + RIDGE * len(texts) / 100 * np.eye(rows.shape[1]),
@@ -107,11 +156,13 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1) of each whole text, new or replaced.
+    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_known`` of each whole text, new or replaced.
 
-    Texts that are null or hold no letter get ``und`` and 0, as all do if the model knows no language.
+    ``lang_pred`` is the likeliest of the languages learnt, and ``lang_known`` tells whether the text is like texts
+    in one of them. Texts that are null or hold no letter get ``und``, 0 and false, as all do if the model knows no
+    language.
     """
-    docs = docs.drop("lang_pred", "lang_score")
+    docs = docs.drop("lang_pred", "lang_score", "lang_known")
     at = len(docs.columns)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -119,17 +170,18 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
         known = sent.value
         for batch in small(batches):
             texts = batch.column(at).to_pylist()
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            names, scores, sure = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
             real = [i for i, t in enumerate(texts) if t is not None and known.languages]
             for start in range(0, len(real), ROWS):
                 some = real[start : start + ROWS]
-                best, scores[some] = known.predict([texts[i] for i in some])
+                best, scores[some], shares = known.predict([texts[i] for i in some])
+                sure[some] = (scores[some] >= known.least_score) & (shares.max(axis=1) >= known.least_share)
                 for i, number in zip(some, best):
                     names[i] = known.languages[number]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:at], pa.array(names, pa.string()), pa.array(scores)],
-                [*batch.schema.names[:at], "lang_pred", "lang_score"])
+                [*batch.columns[:at], pa.array(names, pa.string()), pa.array(scores), pa.array(sure)],
+                [*batch.schema.names[:at], "lang_pred", "lang_score", "lang_known"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
     return docs.withColumn("text with letters", lettered).mapInArrow(
-        run, schema_with(docs, "lang_pred string, lang_score double"))
+        run, schema_with(docs, "lang_pred string, lang_score double, lang_known boolean"))

@@ -167,3 +167,25 @@ def test_languages_of_unseen_texts(spark, data_dir, odd):
     got = {r["doc_id"]: r for r in languages.identify_languages(odd, model).collect()}
     assert all(got[i]["lang_pred"] == languages.UNKNOWN for i in (0, 1, 2)) and got[3]["lang_pred"] in model.languages
     assert all(0 <= r["lang_score"] <= 1 for r in got.values())
+
+
+# Made-up sentences in languages that the test documents have no labels for, and encoded bytes.
+FOREIGN = ["Сегодня утром мы вышли из дома рано и долго шли вдоль реки.", "今天早上我们很早就出门了,沿着河边走了很久。", "Привет", "я",
+           "Σήμερα το πρωί φύγαμε νωρίς από το σπίτι.", "خرجنا هذا الصباح مبكرا من البيت ومشينا طويلا.",
+           "Bu sabah evden erken çıktık ve nehir boyunca uzun süre yürüdük.",
+           "Dziś rano wyszliśmy wcześnie z domu i długo szliśmy wzdłuż rzeki.",
+           "Tänä aamuna lähdimme varhain kotoa ja kävelimme pitkään joen vartta.",
+           "q83JxTz0Wm5kPfYv7RbGh2LnQd9sVuKc4EoZiXa1MtBj6HgCyNwDr8lFpSeUqO3v"]
+
+
+def test_only_texts_in_labelled_languages_are_known(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.1" / "documents.parquet"))
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.train(docs.filter(~unseen))
+    known = lambda table: [r["lang_known"] for r in languages.identify_languages(table, model).collect()]
+    assert not any(known(spark.createDataFrame([(t,) for t in FOREIGN], "text string")))
+    real = docs.filter(unseen & F.col("text").rlike(r"\p{L}"))
+    start = F.concat_ws(" ", F.slice(F.split("text", " "), 1, 5))
+    for table in (real, real.withColumn("text", start).filter(F.col("text").rlike(r"\p{L}{2}"))):
+        rows = known(table)
+        assert sum(rows) >= 0.995 * len(rows) > 0
