@@ -32,6 +32,11 @@ AROUND = set("ad ads advert advertisement advertising banner breadcrumb breadcru
              "cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo "
              "promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget "
              "consent masthead replies reply".split())
+# Names that start with one of these are discussions, which may well be longer than the article.
+THREADS = re.compile(r"(comments?|disqus|repl(y|ies)|respond)(?![a-z])")
+WRAPPERS = {"form", "fieldset"}  # of what surrounds an article, those that some sites put around whole pages
+PARAGRAPHS = {"p", "pre", "blockquote"}
+LONG = 80  # characters; other texts of this length read like a paragraph
 # An opening tag that ends open elements of these names, up to a container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -44,6 +49,7 @@ class Node:
     parent: Node | None = None
     around: bool = False
     link: bool = False
+    names: list[str] | None = None  # class, id and role, if those or a wrapper's tag are why it is around
     children: list[Node | str] = field(default_factory=list)
     points: float = 0.0
     size: int = 0
@@ -63,6 +69,45 @@ def _surrounds(name: str, attributes: str, parent: Node) -> bool:
     return any(word in AROUND for value in values for word in re.split(r"[^a-z]+", value))
 
 
+def _thread(node: Node) -> bool:
+    """Whether the element's names say that it is a discussion."""
+    return any(THREADS.match(name) for value in node.names or () for name in value.strip("\"' ").lower().split())
+
+
+def keep_wrappers(root: Node, threads: bool = True) -> None:
+    """Take elements that hold the article itself for part of the page, whatever their names say.
+
+    Those are the ones around the longest article or main element, unless more text stands outside all such
+    elements; on pages without article and main, the ones with most of the paragraph text. Discussions do not
+    count, unless the whole page is in one (``threads`` is false then).
+    """
+    nodes, sizes, plain = [(root, False, False)], {}, 0
+    for node, paragraph, hidden in nodes:  # grows on the way
+        sizes[node] = 0
+        for child in node.children:
+            if isinstance(child, str):
+                size = len(child.strip())
+                if not node.link and (paragraph or size >= LONG):
+                    sizes[node] += size
+                    plain += 0 if hidden else size
+            elif not child.around or child.names is not None and not (threads and _thread(child)):
+                nodes.append((child, paragraph or child.name in PARAGRAPHS, hidden or child.around))
+    for node, *_ in reversed(nodes[1:]):
+        sizes[node.parent] += sizes[node]
+    if not sizes[root]:
+        return keep_wrappers(root, False) if threads else None
+    article = max((node for node, *_ in nodes if node.name in ("article", "main")), key=sizes.get, default=None)
+    if article and sizes[article]:
+        above = article if sizes[article] >= plain else None
+        while above:
+            above.around = False
+            above = above.parent
+        return
+    for node, *_ in nodes:
+        if 2 * sizes[node] > sizes[root]:
+            node.around = False
+
+
 def parse(html: str) -> Node:
     """A tree of elements and texts; forgiving, so every input has one."""
     root = Node("html")
@@ -94,6 +139,8 @@ def parse(html: str) -> Node:
             if above.name in ends | {"p"}:
                 node = above.parent
         new = Node(name, node, _surrounds(name, attributes, node), node.link or name == "a")
+        if new.around and (name in WRAPPERS or name not in ASIDE and name != "header"):
+            new.names = NAMES.findall(attributes)
         node.children.append(new)
         if name not in EMPTY and not attributes.endswith("/"):
             node = new
@@ -143,6 +190,7 @@ def blocks(root: Node) -> list[tuple[Node, str, int]]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one a line; empty if there is none."""
     root = parse(html or "")
+    keep_wrappers(root)
     root.children.append(Node("p", root))  # ends the last block
     found = blocks(root)
     scored: dict[Node, None] = {}
@@ -188,7 +236,8 @@ def main_text(html: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row of ``pages``, from its whole ``html``.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out, but not an
+    element around the article that is named after them or is a form.
     White space inside a block is one space; blocks are joined by line ends. A null or empty page, or
     one without an article, has an empty text. Rows may repeat and ids may be null.
     """

@@ -129,6 +129,22 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got[2]["text"] == "" and got[None]["text"] == "a\nb" and len(got) == 4
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout with-sidebar"', 'div class="no-sidebar"', "form action=x",
+                                     'div id="post-with-comments"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_main_text_inside_wrappers_named_like_surroundings(wrapper, inner):
+    # A made-up page whose discussion is longer than its article.
+    page = f"""<body><nav><a href=x>Home</a></nav><{wrapper}><{inner}><h1>Title</h1><p>First, with commas, and more.</p>
+    <p>Second paragraph of the article, which is a little longer than the first.</p></{inner}>
+    <div class="sidebar"><p>Other things to read.</p></div></{wrapper.split()[0]}>
+    <div class="ad"><p>Buy now.</p></div><footer>(c)</footer></body>"""
+    wanted = ("Title\nFirst, with commas, and more.\n"
+              "Second paragraph of the article, which is a little longer than the first.")
+    assert main_text.main_text(page) == wanted
+    thread = "<div id=comments>" + "<article><p>Great, thanks, a lot, for all of it.</p></article>" * 9 + "</div>"
+    assert main_text.main_text(page.replace("<footer>", thread + "<footer>")) == wanted
+
+
 def test_licences_by_similarity(spark, odd):
     rows = [(1, "Some text.\nreleased under the  MIT license\nMore text."), (2, "Licensed under CC BY-NC 4.0."),
             (3, "We talk about the MIT License and how it came to be released under pressure."),
