@@ -1,8 +1,9 @@
 """Main text of web pages by tree scoring.
 
-Every block of text scores points for its length and commas and passes them to its parent and, in
-part, to the grandparent; the points count the less, the more of a container's text is links. The
-best container is kept with the siblings that read like it.
+Every block of text scores points for its length and commas and passes them to its parent and, halved at
+each step, to all elements further up; the points count the less, the more of a container's text is links.
+The best container is kept with what stands beside it and beside the elements around it, as far up as
+that is text and not links.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ AROUND = set("ad ads advert advertisement advertising banner breadcrumb breadcru
 THREADS = re.compile(r"(comments?|disqus|repl(y|ies)|respond)(?![a-z])")
 WRAPPERS = {"form", "fieldset"}  # of what surrounds an article, those that some sites put around whole pages
 PARAGRAPHS = {"p", "pre", "blockquote"}
+PARTS = PARAGRAPHS | set("h1 h2 h3 h4 h5 h6 li dt dd td th figcaption".split())
+MOST_LINKS = 0.3  # the share of links in text that belongs to an article
 LONG = 80  # characters; other texts of this length read like a paragraph
 # An opening tag that ends open elements of these names, up to a container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -187,6 +190,16 @@ def blocks(root: Node) -> list[tuple[Node, str, int]]:
     return found
 
 
+def _reads(root: Node) -> bool:
+    """Whether an element is or has a paragraph, heading, list or table, and not just a short label."""
+    nodes = [root]
+    for node in nodes:  # grows on the way
+        if node.name in PARTS:
+            return True
+        nodes += [child for child in node.children if isinstance(child, Node) and not child.around]
+    return False
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one a line; empty if there is none."""
     root = parse(html or "")
@@ -201,11 +214,12 @@ def main_text(html: str | None) -> str:
             above.linked += linked
             above = above.parent
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        holder = node.parent or node
-        for parent, share in ((holder, 1.0), (holder.parent, 0.5)):
-            if parent:
-                parent.points += points * share
-                scored[parent] = None
+        above = node.parent or node
+        while above:
+            above.points += points
+            scored[above] = None
+            points /= 2
+            above = above.parent
     if not scored:
         return ""
     value = {node: node.points * (1 - node.density()) for node in scored}
@@ -217,20 +231,25 @@ def main_text(html: str | None) -> str:
             best = above
             break
         above = above.parent
-    kept = {best}
-    if best.parent and best.name not in ("article", "main"):
-        for other in best.parent.children:
-            if isinstance(other, Node) and not other.around and other.density() < 0.3 and (
-                    value.get(other, 0) >= max(2, 0.2 * value[best])
-                    or other.name in ("p", "h1", "h2", "h3", "blockquote", "pre") and other.size > 0):
-                kept.add(other)
+    kept, beside = {best}, set()
+    node = best
+    while node.parent and best.name not in ("article", "main"):
+        above = node.parent
+        more = above.size - node.size
+        if node is not best and above.linked - node.linked > MOST_LINKS * more:
+            break
+        beside.add(above)
+        kept.update(other for other in above.children if isinstance(other, Node) and not other.around
+                    and other.size and other.density() < MOST_LINKS and (other.size >= LONG or _reads(other)))
+        node = above
 
     def inside(node: Node | None) -> bool:
         while node and node not in kept:
             node = node.parent
         return node is not None
 
-    return "\n".join(text for node, text, _ in found if inside(node))
+    return "\n".join(text for node, text, linked in found
+                     if inside(node) or node in beside and len(text) >= LONG and linked < MOST_LINKS * len(text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

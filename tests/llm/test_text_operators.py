@@ -145,6 +145,18 @@ def test_main_text_inside_wrappers_named_like_surroundings(wrapper, inner):
     assert main_text.main_text(page.replace("<footer>", thread + "<footer>")) == wanted
 
 
+@pytest.mark.parametrize("start, end", [("<div><div>", "</div></div>"), ("<section>", "</section>"),
+                                        ("<div><div><div>", "</div></div></div>")])
+def test_main_text_of_nested_sections_without_an_article_element(start, end):
+    # Made-up sections, one with most of the text.
+    texts = ["A short start.", "The long section, with commas, goes on, and on, for a while. " * 20 + "End.",
+             "Another short one.", "The last section, which is of middling length, and ends the page."]
+    sections = "".join(f"{start}<h2>Part {i}</h2><p>{text}</p>{end}" for i, text in enumerate(texts))
+    links = "".join(f"<p><a href={i}>Another page, number {i}</a></p>" for i in range(9))
+    page = f"<body><div><div>{links}</div><div><div>{sections}</div></div></div><div>{links}</div></body>"
+    assert main_text.main_text(page) == "\n".join(f"Part {i}\n{text}" for i, text in enumerate(texts))
+
+
 def test_licences_by_similarity(spark, odd):
     rows = [(1, "Some text.\nreleased under the  MIT license\nMore text."), (2, "Licensed under CC BY-NC 4.0."),
             (3, "We talk about the MIT License and how it came to be released under pressure."),
