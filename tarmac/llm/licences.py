@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST = 0.8
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+       "the following conditions are met:")
+BSD_2 = (BSD + " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+         "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this "
+         "list of conditions and the following disclaimer in the documentation and/or other materials provided with "
+         "the distribution.")
+BSD_3 = (BSD_2 + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+         "or promote products derived from this software without specific prior written permission.")
+GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+       "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+       "any later version.")
+
 # Public licence notices: identifier and text. A licence may have several.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("AGPL-3.0", GNU.format("program", "Affero ", "3")),
+    ("BSD", BSD),  # the start that its versions share
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", BSD_2),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", BSD_3),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -25,9 +43,12 @@ NOTICES = [
                      "International License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version."),
+    ("GPL-2.0", GNU.format("program", "", "2")),
+    ("GPL-3.0", GNU.format("program", "", "3")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-2.1", GNU.format("library", "Lesser ", "2.1")),
+    ("LGPL-3.0", GNU.format("library", "Lesser ", "3")),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -45,50 +66,80 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of a normalised text."""
-    words = F.split(F.trim(text), "[ \n]+")
+def word_pairs(words: Column) -> Column:
+    """The distinct pairs of neighbouring words."""
     others = F.greatest(F.size(words) - 1, F.lit(0))
     return F.array_distinct(F.zip_with(F.slice(words, 1, others), F.slice(words, 2, others),
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def split_words(text: Column) -> Column:
+    """The words of a normalised text."""
+    return F.split(F.trim(F.translate(text, "\n", " ")), " +")
+
+
+def rare_pairs(known: list[str], least: float) -> list[str]:
+    """Pairs of a notice of which every text of that similarity has one: the longest, as long words are rare."""
+    # 2 shared / (known + found) >= least and found >= shared bound the pairs that a text can lack.
+    shared = math.ceil(len(known) * least / (2 - least) - 1e-9)
+    return sorted(known, key=lambda pair: (-len(pair), pair))[: len(known) - shared + 1]
+
+
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                  least: float = LEAST) -> DataFrame:
-    """Every line or paragraph of ``docs`` that is a licence notice.
+    """Every licence notice in ``docs``, on lines of its own or within other text.
 
     ``docs`` has ``doc_id`` and ``text``. Texts are compared without case, punctuation and spacing; a
-    notice is found where the Dice coefficient of its word pairs with a line's, or with those of lines
-    up to an empty one, is at least ``least``. Notices are compared only with lines of a size that could
-    reach it; those with more words than any notice of this similarity are passed over.
+    notice is found where the Dice coefficient of its word pairs with those of a part of the text is at least
+    ``least``. Parts are lines, lines up to an empty one, and as many words as the notice has, placed so that a
+    pair of words stands where the notice has it. Only texts with a rare pair of some notice are compared.
 
     Returns ``doc_id``, ``licence`` and ``similarity``: for each document and licence found the
-    best-matching line's coefficient; a line counts for its most similar licence only (the first by
-    name, of several). Null and empty texts have none. Rows that repeat a doc_id count as one document.
+    best-matching part's coefficient; a part counts only for the licence that shares most pairs with it (of
+    several the most similar, then the first by name). Null and empty texts have none. Rows that repeat a doc_id
+    count as one document.
     """
     spark = docs.sparkSession
-    known = (spark.createDataFrame(notices, "licence string, notice string")
-             .select("licence", word_pairs(normalised(F.col("notice"))).alias("known"))
-             .filter(F.size("known") > 0))
-    # 2 min(a, b) / (a + b) >= least bounds the sizes that can match.
-    low = F.ceil(F.size("known") * least / (2 - least))
-    high = F.floor(F.size("known") * (2 - least) / least)
-    sized = known.withColumn("pairs", F.explode(F.sequence(low, high)))
-    largest = sized.agg(F.coalesce(F.max("pairs"), F.lit(0))).first()[0]
-
-    text = normalised(F.col("text"))
-    paragraphs = F.filter(F.split(text, "\n *\n"), lambda p: F.contains(p, F.lit("\n")))
-    parts = docs.select("doc_id", F.explode(F.array_distinct(F.concat(F.split(text, "\n"), paragraphs)))
-                        .alias("part"))
-    words = F.size(F.split(F.trim("part"), "[ \n]+"))
-    found = (parts.filter(words.between(2, largest + 1)).withColumn("found", word_pairs(F.col("part")))
-             .withColumn("pairs", F.size("found").cast("long"))
-             .filter(F.col("pairs").between(1, largest))
-             .join(F.broadcast(sized), "pairs"))
+    words = split_words(normalised(F.col("notice")))
+    known = [r for r in spark.createDataFrame(notices, "licence string, notice string")
+             .select("licence", words.alias("words"), word_pairs(words).alias("known")).collect() if r["known"]]
+    rare = sorted({pair for r in known for pair in rare_pairs(r["known"], least)})
+    longest = max((len(r["words"]) for r in known), default=1)
+    # How to compare: parts with so many pairs as a whole, words around a rare pair from where the notice starts.
+    ways = []
+    for r in known:
+        size = len(r["known"])
+        low, high = math.ceil(size * least / (2 - least) - 1e-9), math.floor(size * (2 - least) / least + 1e-9)
+        ways += [(str(n), 1, None, r["licence"], r["known"]) for n in range(low, high + 1)]
+        pairs = [" ".join(pair) for pair in zip(r["words"], r["words"][1:])]
+        ways += [(pair, longest - i, len(r["words"]), r["licence"], r["known"])
+                 for i, pair in enumerate(pairs) if pair in rare]
+    largest = max((int(key) for key, _, length, *_ in ways if length is None), default=0)
+    table = spark.createDataFrame(ways, "key string, start int, length int, licence string, known array<string>")
+
+    has_rare = "(?<![^ \n])(?:" + "|".join(pair.replace(" ", "[ \n]+") for pair in rare) + ")(?![^ \n])"
+    text = F.col("normal")
+    lines = F.concat(F.split(text, "\n"), F.filter(F.split(text, "\n *\n"), lambda p: F.contains(p, F.lit("\n"))))
+    whole = F.transform(F.filter(F.array_distinct(lines), lambda line: line.rlike(has_rare)), split_words)
+    whole = F.transform(F.filter(whole, lambda part: F.size(part) <= 2 * largest + 1), lambda part: F.struct(
+        F.size(word_pairs(part)).cast("string").alias("key"), part.alias("part")))
+    # Empty words before and after the text, so that every pair has as many words around it.
+    margin = F.array_repeat(F.lit(""), longest)
+    pair_at = lambda i: F.concat_ws(" ", F.get("words", i - 1), F.get("words", i))
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.size("words") - 1, F.lit(1))), lambda i: pair_at(i).isin(rare))
+    around = F.transform(places, lambda i: F.struct(
+        pair_at(i).alias("key"), F.slice("padded", i + 1, 2 * longest).alias("part")))
+    parts = (docs.select("doc_id", normalised(F.col("text")).alias("normal")).filter(text.rlike(has_rare))
+             .withColumn("words", split_words(text)).withColumn("padded", F.concat(margin, "words", margin))
+             .select("doc_id", F.inline(F.concat(whole, around))))
+    found = parts.join(F.broadcast(table), "key").withColumn("found", word_pairs(
+        F.slice("part", F.col("start"), F.coalesce("length", F.size("part")))))
     shared = F.size(F.array_intersect("found", "known"))
-    best = (found.withColumn("similarity", 2 * shared / (F.size("found") + F.size("known")))
+    best = (found.withColumn("shared", shared)
+            .withColumn("similarity", 2 * F.col("shared") / (F.size("found") + F.size("known")))
             .filter(F.col("similarity") >= least)
-            .groupBy("doc_id", "part")
-            .agg(F.min(F.struct((-F.col("similarity")).alias("less"), "licence")).alias("best")))
+            .groupBy("doc_id", "key", "part")
+            .agg(F.min(F.struct((-F.col("shared")).alias("fewer"), (-F.col("similarity")).alias("less"), "licence"))
+                 .alias("best")))
     return best.groupBy("doc_id", F.col("best.licence").alias("licence")).agg(
         F.max(-F.col("best.less")).alias("similarity"))

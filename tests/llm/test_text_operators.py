@@ -167,6 +167,17 @@ def test_licences_by_similarity(spark, odd):
     assert licences.find_notices(odd).count() == 0
 
 
+def test_licences_within_other_text(spark):
+    prose = "Words of a text that goes on for a while, about nothing in particular. " * 30
+    rows = [(1, "Some prose. Released under the MIT License. More prose."), (2, prose + licences.BSD_3 + prose),
+            (3, prose + licences.BSD_2 + " " + prose), (4, f"{prose}Licensed under CC BY-NC 4.0. {prose}"), (5, prose),
+            (6, "See below. " + licences.GNU.format("program", "", "3") + " Licensed under the MIT License. The end."),
+            (7, licences.BSD)]
+    got = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["licence"]) for r in got} == {
+        (1, "MIT"), (2, "BSD-3-Clause"), (3, "BSD-2-Clause"), (4, "CC-BY-NC-4.0"), (6, "GPL-3.0"), (6, "MIT"), (7, "BSD")}
+
+
 def test_quality_of_unseen_texts(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet"))
