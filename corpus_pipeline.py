@@ -27,16 +27,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: the first by doc_id (none last), then by text hash.
 
-    Documents without a doc_id stay; of rows that repeat both doc_id and text one stays.
+    Of rows that repeat both doc_id and text one stays, but all without a doc_id whose text has no words.
     """
-    found = keep(jaccard_join.similar_documents(docs), "groups")
-    key = ["doc_id", "text_key"]
-    others = found.filter("component_id < doc_id").select(key).distinct()
-    repeated = found.filter("doc_id IS NOT NULL").groupBy(key).count().filter("count > 1").select(key)
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    first = keyed.join(others, key, "left_anti")
+    key = ["unnamed", "id", "text_key"]  # a missing doc_id equals another
+    named = {"unnamed": F.col("doc_id").isNull(), "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0))}
+    found = keep(jaccard_join.grouped_documents(docs), "groups").withColumns(named)
+    others = found.filter("NOT is_first").select(key).distinct()
+    repeated = (found.filter("is_first AND (doc_id IS NOT NULL OR n_shingles > 0)")
+                .groupBy(key).count().filter("count > 1").select(key))
+    first = docs.withColumns(named | {"text_key": F.xxhash64("text")}).join(others, key, "left_anti")
     return (first.join(repeated, key, "left_anti")
             .unionByName(first.join(repeated, key, "left_semi").dropDuplicates(key)).select(docs.columns))
 

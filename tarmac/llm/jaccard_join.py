@@ -225,6 +225,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     no shingles and stay alone. Rows may repeat; those without a doc_id are linked like others but
     name no component. Sets are identified by 64-bit hashes.
     """
+    return grouped_documents(docs, width, percent).drop("is_first")
+
+
+def grouped_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """As ``similar_documents``, with ``is_first``: whether the row has its group's first doc_id and text.
+
+    The order is by doc_id, rows without one last, then by the text's hash. Documents that stay alone are first.
+    """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                         F.col("text").cast("binary").alias("text"))
@@ -288,12 +296,15 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
     keyed = sets.select("doc_id", F.col("size").cast("long").alias("n_shingles"), "set_key",
                         "text_key")
-    lowest = keyed.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("lowest"))
+    lowest = keyed.filter("n_shingles > 0").groupBy("set_key").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("lowest"))
     named = lowest.join(groups, lowest["set_key"] == groups["node"], "left").select(
         "set_key", "lowest", F.coalesce("component", "set_key").alias("component"))
-    ids = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    found = named.join(ids, "component").select("set_key", "component_id")
+    ids = named.groupBy("component").agg(F.min("lowest").alias("first"))
+    found = named.join(ids, "component").select("set_key", "first")
     return keyed.join(found, "set_key", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id"), "text_key")
+        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("first.doc_id"))
+        .alias("component_id"), "text_key",
+        ((F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+         & (F.col("text_key") == F.col("first.text_key"))).alias("is_first"))

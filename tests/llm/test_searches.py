@@ -93,3 +93,13 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir, folder
     groups = jaccard_join.similar_documents(docs).filter("n_shingles > 0 AND doc_id IS NOT NULL")
     assert groups.filter("component_id <> doc_id").count() == 0
     assert corpus_pipeline.encode_documents(spark, docs, "").count() == docs.count()
+
+
+def test_one_of_each_group_stays_without_or_with_shared_ids(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(None, "alone " * 3), (None, text), (None, text), (None, text + " more"), (None, ""), (None, ""),
+            (7, text.upper() + " A"), (7, text.upper() + " B"), (8, "other words here"), (8, "other words here")]
+    for some, expected in ((rows, [None, None, None, 7, 8]), (rows[:6], [None] * 4)):
+        docs = spark.createDataFrame(some, "doc_id long, text string")
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+        assert sorted((r["doc_id"] for r in kept), key=lambda i: (i is not None, i)) == expected
