@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (byte_pairs, chat, decontamination, jaccard_join, languages, licences, main_text, nearest,
-                        packed_ids, quality)
+from tarmac.llm import (byte_pairs, chat, decontamination, filter_audit, jaccard_join, languages, licences, main_text,
+                        nearest, packed_ids, quality, repeats, resampling)
 from tarmac.sources.tables import read_table
 
 
@@ -73,3 +73,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; the tenth drawn by it is ranked."""
+    scored = resampling.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return resampling.draw(scored).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def text_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters, named A to E, remove per language in each order of applying them."""
+    letters = dict(zip(filter_audit.TEXT_FILTERS, "ABCDE"))
+    checked = filter_audit.check_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.audit_filters(checked.withColumnsRenamed(letters), list(letters.values())).withColumn(
+        "filter_order", F.array_join("filter_order", ""))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"), digest=True).withColumnRenamed(
+        "kept", "kept_sha256")

@@ -43,9 +43,9 @@ def _hash_piece(data: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(text: bytes) -> np.ndarray:
+def word_hashes(text: bytes, lower: bool = True) -> np.ndarray:
     """One hash per word of ``text``, in order; memory besides the result is bounded."""
-    text, found, at = text.translate(LOWER), [], 0
+    text, found, at = text.translate(LOWER) if lower else text, [], 0
     while at < len(text):
         cut = len(text)
         if cut - at > PIECE:
@@ -72,14 +72,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[first]
 
 
-def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
-    """Distinct hashes of all runs of ``width`` words; a shorter text is one run of its words."""
-    words = word_hashes(text or b"")
-    if not len(words):
-        return words
-    width = min(width, len(words))
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash per run of ``width`` words, in order, from the hashes of at least so many words."""
     size = len(words) - width + 1
     total = words[:size] * UP[1]
     for i in range(1, width):
         total += words[i : i + size] * UP[i + 1]
-    return distinct(mix(total + U(width)))
+    return mix(total + U(width))
+
+
+def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
+    """Distinct hashes of all runs of ``width`` words; a shorter text is one run of its words."""
+    words = word_hashes(text or b"")
+    return distinct(run_hashes(words, min(width, len(words)))) if len(words) else words
