@@ -1,15 +1,16 @@
 """Remove passages that an earlier document holds too, by suffix trees over words.
 
 A suffix is the text from some word on. In the tree of all suffixes, a node as deep as a passage is long
-has below it every place where that passage starts. The tree is built in parts: suffixes are dealt by their
-first words, and range partitioning takes as many of these as it needs to cut frequent beginnings into
-groups that fit a task. A group's subtree is held as its sorted suffixes with the depth at which neighbours
-part, from which its deep internal nodes follow; shallower nodes and longer edges are never needed.
-
-Two steps keep the trees small. Every passage contains an anchor, its run of ANCHOR words with the lowest
-hash, and equal passages have equal anchors; only suffixes whose anchor occurs in several documents enter a
-tree. And each task first builds the tree of its own documents: there, all but the first document of a node
-are repeats already, so a passage that many documents share sends one suffix per task.
+has below it every place where that passage starts. The tree is built in parts: prefixes, each of as many
+words as it takes, cut the suffixes into groups that fit a task. A group's subtree is held as its sorted
+suffixes, where neighbours that part only after a passage's length lie below the same deep node; shallower
+nodes and longer edges are never needed.
+
+Three steps keep the trees small. Of documents with the same text only the first enters. Every passage
+contains an anchor, its run of ANCHOR words with the lowest hash, and equal passages have equal anchors; only
+suffixes whose anchor occurs in several documents enter. And each task first builds the tree of its own
+documents: there, all but the first document of a node are repeats already, so a passage that many documents
+share sends one suffix per task.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ from tarmac.llm.storage import keep, small
 WIDTH = 13  # words in the shortest repeated passage
 ANCHOR = 5
 HELD = 1 << 20  # anchors or suffixes that a task compares at once
-FEWEST_BITS, MOST_BITS = 1 << 15, 1 << 28  # size of the anchor bitmap; 32 MB at most
+GROUP = 1 << 21  # suffixes in a group, if all entered
+SAMPLED = 1 << 14  # one in so many suffixes is sampled to find the groups' prefixes
+FEWEST_BITS, MOST_BITS = 1 << 15, 1 << 28  # size of a bitmap; 32 MB at most
 BITS_EACH = 16
+ALL = 1 << 30  # more words than any text has
 
-SUFFIXES = "head long, passage long, doc_id long, text_key long, start int, size int"
+SUFFIXES = "part int, head long, passage long, doc_id long, text_key long, start int, size int"
 
 
 def anchors_of(words: np.ndarray, width: int) -> np.ndarray:
@@ -63,61 +67,80 @@ def nodes(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _texts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(doc_id, text_key, word hashes) of every text that has a doc_id and ``width`` words."""
+def bitmap(values: DataFrame) -> np.ndarray:
+    """Bits set at the hashes in the first column. Where hashes meet in it, it lets more through."""
+    wanted = BITS_EACH * values.count()
+    bits = min(MOST_BITS, max(FEWEST_BITS, 1 << wanted.bit_length()))
+    spot = F.pmod(F.col(values.columns[0]), F.lit(bits)) + 1
+    found = np.zeros(bits // 8, dtype=np.uint8)
+    for row in (values.groupBy(F.bitmap_bucket_number(spot).alias("part"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).toLocalIterator()):
+        part = np.frombuffer(row["bits"], np.uint8)
+        found[(row["part"] - 1) * len(part) :][: len(part)] = part
+    return found
+
+
+def is_in(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in a bitmap."""
+    spots = hashes.view(np.int64) % (8 * len(found))
+    return (found[spots >> 3] >> (spots & 7) & 1).astype(bool)
+
+
+def _texts(batches: Iterable[pa.RecordBatch], firsts: np.ndarray, width: int
+           ) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(doc_id, text_key, word hashes) of the first document of each text of ``width`` words or more."""
     for batch in small(batches):
-        for doc_id, text_key, text in zip(*(c.to_pylist() for c in batch.columns)):
-            words = word_hashes(text or b"", lower=False)
-            if doc_id is not None and len(words) >= width:
-                yield doc_id, text_key, words
+        for row in batch.filter(pa.array(is_in(firsts, batch.column(3).to_numpy()))).to_pylist():
+            words = word_hashes(row["text"], lower=False)
+            if len(words) >= width:
+                yield row["doc_id"], row["text_key"], words
 
 
-def _find_anchors(width: int) -> Callable:
-    """Each anchor with the lowest and highest doc_id, for about HELD anchors at a time."""
+def _find_anchors(firsts, width: int) -> Callable:
+    """Each anchor with the lowest and highest doc_id, for about HELD anchors at a time; sampled heads."""
     def run(batches):
-        held, ids, count = [], [], 0
+        held, ids, count, sampled, seen = [], [], 0, [], 0
 
         def found():
             anchors, docs = np.concatenate(held), np.repeat(*map(np.array, zip(*ids)))
             order = np.argsort(anchors, kind="stable")
             anchors, docs = anchors[order], docs[order]
             starts = nodes(anchors)
+            some = np.concatenate(sampled)
             return pa.RecordBatch.from_arrays(
-                [pa.array(anchors[starts].view(np.int64)), pa.array(np.minimum.reduceat(docs, starts)),
-                 pa.array(np.maximum.reduceat(docs, starts))], ["anchor", "low", "high"])
+                [pa.array(np.repeat([False, True], [len(starts), len(some)])),
+                 *(pa.array(np.concatenate([c, some.view(np.int64)])) for c in (
+                     anchors[starts].view(np.int64), np.minimum.reduceat(docs, starts),
+                     np.maximum.reduceat(docs, starts)))], ["is_head", "value", "low", "high"])
 
-        for doc_id, _, words in _texts(batches, width):
+        for doc_id, _, words in _texts(batches, firsts.value, width):
             anchors = anchors_of(words, width)
+            sampled.append(heads(words, width)[-seen % SAMPLED :: SAMPLED])
+            seen += len(anchors)
             held.append(anchors[nodes(anchors)])  # neighbouring passages mostly have the same one
             ids.append((doc_id, len(held[-1])))
             count += len(held[-1])
             if count >= HELD:
                 yield found()
-                held, ids, count = [], [], 0
+                held, ids, count, sampled = [], [], 0, []
         if count:
             yield found()
 
     return run
 
 
-def _shared_anchors(texts: DataFrame, width: int) -> np.ndarray:
-    """A bitmap of the anchors that several documents have; where hashes meet in it, it lets more through."""
-    shared = keep(texts.mapInArrow(_find_anchors(width), "anchor long, low long, high long").groupBy("anchor")
-                  .agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
-                  .select("anchor"), "anchors")
-    wanted = BITS_EACH * shared.count()
-    bits = min(MOST_BITS, max(FEWEST_BITS, 1 << wanted.bit_length()))
-    spot = F.pmod("anchor", F.lit(bits)) + 1
-    bitmap = np.zeros(bits // 8, dtype=np.uint8)
-    for row in (shared.groupBy(F.bitmap_bucket_number(spot).alias("part"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).toLocalIterator()):
-        part = np.frombuffer(row["bits"], np.uint8)
-        bitmap[(row["part"] - 1) * len(part) :][: len(part)] = part
-    return bitmap
+def prefixes(sampled: np.ndarray) -> np.ndarray:
+    """Where groups of about GROUP suffixes begin: the shortest prefixes that part sampled neighbours."""
+    sampled = np.sort(sampled)
+    step = max(1, GROUP // SAMPLED)
+    before, after = sampled[step - 1 : -1 : step], sampled[step::step]
+    shared = sum((before >> U(64 - 8 * n) == after >> U(64 - 8 * n)).astype(np.uint64) for n in range(1, 8))
+    rest = U(56) - U(8) * shared  # bits after the first word that differs
+    return np.unique(after >> rest << rest)
 
 
-def _local_trees(bitmap, width: int) -> Callable:
-    """The suffixes that other documents may share.
+def _local_trees(firsts, anchors, starts_at: np.ndarray, width: int) -> Callable:
+    """The suffixes that other documents may share, with the number of their group.
 
     Of equal ones among about HELD suffixes, those of the first document have size 0: whether they repeat
     an earlier document is open. All others do; they come as runs of ``size`` neighbouring suffixes.
@@ -138,15 +161,15 @@ def _local_trees(bitmap, width: int) -> Callable:
             runs = nodes(d, k, s - np.arange(len(s))) if len(s) else np.zeros(0, dtype=np.int64)
             sizes = np.diff(np.append(runs, len(s)))
             none = np.zeros(len(runs), dtype=np.int64)
+            part = np.searchsorted(starts_at, head[is_open], side="right").astype(np.int32)
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (
-                (head[is_open].view(np.int64), none), (passage[is_open].view(np.int64), none),
+                (part, (d[runs] % (len(starts_at) + 1)).astype(np.int32)), (head[is_open].view(np.int64), none), (passage[is_open].view(np.int64), none),
                 (doc[is_open], d[runs]), (key[is_open], k[runs]), (start[is_open], s[runs].astype(np.int32)),
                 (np.zeros(len(is_open), dtype=np.int32), sizes.astype(np.int32)))],
-                ["head", "passage", "doc_id", "text_key", "start", "size"])
+                ["part", "head", "passage", "doc_id", "text_key", "start", "size"])
 
-        for doc_id, text_key, words in _texts(batches, width):
-            spots = anchors_of(words, width).view(np.int64) % (8 * len(bitmap.value))
-            at = np.flatnonzero(bitmap.value[spots >> 3] >> (spots & 7) & 1)
+        for doc_id, text_key, words in _texts(batches, firsts.value, width):
+            at = np.flatnonzero(is_in(anchors.value, anchors_of(words, width)))
             if len(at):
                 held.append((heads(words, width)[at], run_hashes(words, width)[at], np.full(len(at), doc_id),
                              np.full(len(at), text_key), at.astype(np.int32)))
@@ -161,21 +184,28 @@ def _local_trees(bitmap, width: int) -> Callable:
 
 
 def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of suffixes sorted by head, passage and doc_id: those below a deep node with an earlier document."""
+    """Of suffixes sorted by head, passage and doc_id: those below a deep node with an earlier document.
+
+    Runs that are known to repeat one pass through.
+    """
     last = None  # head, passage and lowest doc_id of the node that the batch before ended in
     for batch in batches:
-        if not len(batch):
-            continue
-        head, passage, doc = (batch.column(i).to_numpy() for i in range(3))
-        starts = nodes(head, passage)
-        lowest = doc[starts].copy()
-        if last and last[:2] == (head[0], passage[0]):
-            lowest[0] = last[2]
-        last = head[-1], passage[-1], lowest[-1]
-        repeats = np.flatnonzero(doc > np.repeat(lowest, np.diff(np.append(starts, len(doc)))))
-        found = batch.take(pa.array(repeats))
-        yield pa.RecordBatch.from_arrays([*found.columns[2:5], pa.array(np.ones(len(found), dtype=np.int32))],
-                                         ["doc_id", "text_key", "start", "size"])
+        known = batch.column(5).to_numpy() > 0
+        head, passage, doc = (batch.column(i).to_numpy()[~known] for i in range(3))
+        below = np.zeros(len(head), dtype=bool)
+        if len(head):
+            starts = nodes(head, passage)
+            lowest = doc[starts].copy()
+            if last and last[:2] == (head[0], passage[0]):
+                lowest[0] = last[2]
+            last = head[-1], passage[-1], lowest[-1]
+            below = doc > np.repeat(lowest, np.diff(np.append(starts, len(doc))))
+        chosen = known.copy()
+        chosen[~known] = below
+        found = batch.filter(pa.array(chosen))
+        yield pa.RecordBatch.from_arrays(
+            [*found.columns[2:5], pa.array(np.maximum(1, found.column(5).to_numpy()))],
+            ["doc_id", "text_key", "start", "size"])
 
 
 def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -183,25 +213,36 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     Returns ``doc_id``, ``text_key`` (``xxhash64`` of the text) and ``repeats``: sorted (start, size) of
     neighbouring repeated runs of ``width`` words, so one covers the words start to start + size + width - 1.
-    Documents without repeats have no row. Rows without a doc_id take no part; rows that share one never
-    repeat each other. Words and passages are compared by 64-bit hashes.
+    A text that an earlier document has as a whole comes as one run of ALL. Documents without repeats have
+    no row. Rows without a doc_id take no part; rows that share one never repeat each other. Words, passages
+    and texts are compared by 64-bit hashes.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary"))
-    texts = texts.toDF("doc_id", "text_key", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_shared_anchors(texts, width))
-    suffixes = keep(texts.mapInArrow(_local_trees(bitmap, width), SUFFIXES), "suffixes")
-    order = ["head", "passage", "doc_id"]
-    open_ones = suffixes.filter("size = 0").drop("size")
-    across = (open_ones.repartitionByRange("head", "passage").sortWithinPartitions(order)
-              .mapInArrow(_subtrees, "doc_id long, text_key long, start int, size int"))
-    return (suffixes.filter("size > 0").select(across.columns).union(across).groupBy("doc_id", "text_key")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("repeats")))
+    send = docs.sparkSession.sparkContext.broadcast
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                        F.col("text").cast("binary").alias("text")).filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text_key"))
+    first = keep(texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")), "first-of-text")
+    copies = (texts.select("doc_id", "text_key").join(first, ["doc_id", "text_key"], "left_anti")
+              .select("doc_id", "text_key", F.lit(0).alias("start"), F.lit(ALL).alias("size")))
+    firsts = send(bitmap(first.select(F.xxhash64("doc_id", "text_key").alias("row_key"))))
+
+    found = keep(texts.mapInArrow(_find_anchors(firsts, width), "is_head boolean, value long, low long, high long")
+                 .groupBy("is_head", "value").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+                 .filter("is_head OR low < high").select("is_head", "value"), "anchors")
+    anchors = send(bitmap(found.filter("NOT is_head").select("value")))
+    sampled = found.filter("is_head").select("value").toPandas()["value"].to_numpy(dtype=np.int64)
+
+    suffixes = texts.mapInArrow(_local_trees(firsts, anchors, prefixes(sampled.view(np.uint64)), width), SUFFIXES)
+    repeats = (suffixes.repartition("part").drop("part").sortWithinPartitions("head", "passage", "doc_id")
+               .mapInArrow(_subtrees, "doc_id long, text_key long, start int, size int"))
+    return repeats.union(copies).groupBy("doc_id", "text_key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "size"))).alias("repeats"))
 
 
 def _kept(text: bytes | None, repeats: list[dict] | None, width: int) -> tuple[int, list[bytes]]:
     """The number of words, and those outside ``repeats``."""
     words, kept, at = (text or b"").split(), [], 0
-    for repeat in repeats or ():
+    for repeat in repeats or () if len(words) >= width else ():
         kept += words[at : repeat["start"]]
         at = max(at, repeat["start"] + repeat["size"] + width - 1)
     return len(words), kept + words[at:]

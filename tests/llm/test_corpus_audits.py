@@ -135,6 +135,8 @@ def without_repeats(rows, width):
 @pytest.mark.parametrize("width", [3, 13])
 def test_cut_texts_equal_a_plain_search(spark, monkeypatch, width, held):
     monkeypatch.setattr(repeats, "HELD", held)
+    monkeypatch.setattr(repeats, "SAMPLED", 16)
+    monkeypatch.setattr(repeats, "GROUP", 2 * held)
     rng = random.Random(6)
     passages = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(5, 40))) for _ in range(15)]
     rows = [(rng.randint(0, 250), "\t".join(rng.choice([*passages, str(i), "É  É"]) for _ in range(rng.randint(0, 9))))
