@@ -34,3 +34,8 @@ def calendar_date(year: Column | str, month_no: Column | str, day: Column | str)
     """The date of (year, month 1-12, day), or null when that day does not exist."""
     text = F.format_string("%d-%d-%d", _col(year), _col(month_no), _col(day))
     return F.try_to_date(text, "y-M-d")
+
+
+def booking_date(year: Column | str = "Year", month: Column | str = "Month", day: Column | str = "Day") -> Column:
+    """The arrival date of a clean booking, its month name in any case; null if there is no such day."""
+    return calendar_date(year, month_number_any_case(month), day)

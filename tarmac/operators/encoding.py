@@ -3,8 +3,7 @@
 The vector is DepDelay, TaxiOut, then one one-hot block per categorical column.
 Values are numbered by descending frequency, ties by value text; a block of n
 values has n - 1 slots (the last value is all zeros), and a one-valued column adds
-no slot. Models that must score values unseen in training use n slots per block
-instead, where an unseen value is all zeros.
+no slot.
 """
 
 from __future__ import annotations
@@ -51,22 +50,6 @@ def _vector_name(c: str) -> str:
     return f"{c}__onehot"
 
 
-def encoder_stages(blocks: list[str], keep_unseen: bool = True) -> list:
-    """Unfitted stages that index, one-hot encode and assemble the feature vector.
-
-    For pipelines fitted inside tuning. With ``keep_unseen`` each block has one slot
-    per value seen in fitting, and an unseen value encodes as all zeros.
-    """
-    indexer = StringIndexer(inputCols=blocks, outputCols=[_index_name(c) for c in blocks],
-                            stringOrderType="frequencyDesc",
-                            handleInvalid="keep" if keep_unseen else "error")
-    onehot = OneHotEncoder(inputCols=[_index_name(c) for c in blocks],
-                           outputCols=[_vector_name(c) for c in blocks], dropLast=True)
-    assembler = VectorAssembler(inputCols=NUMERIC_INPUTS + [_vector_name(c) for c in blocks],
-                                outputCol="features")
-    return [indexer, onehot, assembler]
-
-
 def fit_encoder(features: DataFrame, blocks: list[str]) -> PipelineModel:
     """Fit the n - 1 slot encoding on ``features``, leaving out one-valued columns.
 

@@ -9,6 +9,7 @@ Column expression, so cleaning is one scan inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -98,15 +99,15 @@ def drop_incomplete(df: DataFrame, columns: list[str] = MODEL_COLUMNS) -> DataFr
     return df.dropna(how="any", subset=columns)
 
 
-def clean_flights_lenient(raw: DataFrame) -> DataFrame:
+def clean_flights_lenient(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Ten model columns, numbers converted forgivingly, cancelled and incomplete rows dropped.
 
     Month, DayOfWeek, UniqueCarrier and Origin stay text ('NA' is an ordinary value).
-    Repeated rows stay repeated.
+    Repeated rows stay repeated. The raw columns in ``also`` are kept as given and never drop a row.
     """
-    raw = require_columns(raw)
-    cast = cast_flight_columns(drop_unusable_columns(raw))
-    return drop_incomplete(drop_cancelled(cast).select(MODEL_COLUMNS))
+    raw = require_columns(raw, [*REQUIRED_FLIGHT_COLUMNS, *also])
+    cast = cast_flight_columns(raw.select(*REQUIRED_FLIGHT_COLUMNS, *also))
+    return drop_incomplete(drop_cancelled(cast).select(*MODEL_COLUMNS, *also))
 
 
 def quarantine_flights(raw: DataFrame) -> DataFrame:
@@ -215,18 +216,18 @@ def attach_origin_class(flights: DataFrame, classes: DataFrame) -> DataFrame:
 
 def flight_features_lenient(clean: DataFrame,
                             thresholds: tuple[int, int, int] = DEFAULT_ORIGIN_THRESHOLDS,
-                            classes: DataFrame | None = None) -> DataFrame:
+                            classes: DataFrame | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Clean flights with day parts, distance band and origin size class.
 
     Origin classes are counted over the same clean rows unless ``classes`` is given.
-    Raw times, distance and origin are not output.
+    Raw times, distance and origin are not output, but for the columns in ``also``.
     """
     if classes is None:
         classes = origin_size_classes(clean, thresholds)
     bucketed = clean.withColumns({
         "dep_part": day_part("CRSDepTime"), "arr_part": day_part("CRSArrTime"),
         "distance_band": distance_band("Distance")})
-    return attach_origin_class(bucketed, classes).select(LENIENT_FEATURE_COLUMNS)
+    return attach_origin_class(bucketed, classes).select(*LENIENT_FEATURE_COLUMNS, *also)
 
 
 def flight_features_strict(clean_strict: DataFrame,

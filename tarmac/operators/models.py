@@ -1,10 +1,8 @@
 """Linear models of arrival delay: fits, reports, tuning and model selection.
 
-All three families solve their least-squares problem from the feature Gram matrix:
-one aggregation pass over the rows builds it, and the penalty (L2, or elastic net
-with an iterative L1 step on the small matrix) is solved on the driver. Cost per
-fit is one scan whatever the iteration count, which is what keeps a 12-candidate
-grid affordable on large inputs.
+Single fits use MLlib, which solves each family's least-squares problem from the feature
+Gram matrix in one scan. Tuning, cross-validation and selection fit many models, so they
+take all of them from the feature products of each fold (``products.py``): one scan in all.
 
 Objective (MLlib's, with standardisation): with n rows, σj the population deviation
 of slot j and σy that of the label, minimise
@@ -14,19 +12,17 @@ Gaussian GLM use α = 0.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from math import log, pi
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import (GeneralizedLinearRegression, GeneralizedLinearRegressionModel,
                                    LinearRegression, LinearRegressionModel)
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarmac.operators.encoding import encoder_stages, slot_terms
-from tarmac.operators.profiling import regression_metrics
-from tarmac.operators.sampling import DRAW, with_draw
+from tarmac.operators.encoding import slot_terms
+from tarmac.operators.products import LinearModel, Products, fit_linear, total
 
 FAMILIES = ("ridge", "elastic_net", "glm")
 GRID_MAX_ITER = [25, 100]
@@ -112,22 +108,24 @@ def glm_report(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 # ----------------------------------------------------------------- tuning
 
+GRID = [(max_iter, reg_param) for max_iter in GRID_MAX_ITER for reg_param in GRID_REG_PARAM]
+
+
 @dataclass
 class TunedFamily:
     family: str
     metric: str
-    grid: list[tuple[int, float]]
     scores: list[float]
     chosen: int
-    model: PipelineModel
+    model: LinearModel
 
     @property
     def max_iter(self) -> int:
-        return self.grid[self.chosen][0]
+        return GRID[self.chosen][0]
 
     @property
     def reg_param(self) -> float:
-        return self.grid[self.chosen][1]
+        return GRID[self.chosen][1]
 
 
 def best_index(scores: list[float], larger_is_better: bool) -> int:
@@ -139,67 +137,57 @@ def best_index(scores: list[float], larger_is_better: bool) -> int:
     return best
 
 
-def _ignores_max_iter(family: str) -> bool:
-    """Ridge and the Gaussian GLM are solved directly; maxIter cannot change them."""
-    return family in ("ridge", "glm")
+def grid_scores(fitting: Products, validation: Products, family: str, blocks: list[str], metric: str
+                ) -> list[float]:
+    """The score of each GRID candidate fitted on some rows and judged on others; NaN where it has none."""
+    scores = [fit_linear(fitting, family, blocks, reg_param, max_iter).metrics(validation)[metric]
+              for max_iter, reg_param in GRID]
+    return [float("nan") if score is None else score for score in scores]
 
 
-def tune_family(train: DataFrame, family: str, blocks: list[str], metric: str, seed: int,
-                parallelism: int = 4, l1_ratio: float = 0.8,
-                train_ratio: float = 0.8) -> TunedFamily:
-    """Tune maxIter x regParam by one 80/20 split of ``train``, then refit the best on all of it.
-
-    The split draws once per row, from its values and the seed. Encoders are learned from the 80%
-    (the fitting rows) only, once for all candidates, since no candidate setting
-    affects them; values unseen there encode as all-zero blocks in the 20%.
-    Candidates that cannot differ (maxIter for ridge and the GLM) are fitted once.
-    Each fit is one pass over the persisted encoded rows; fits run ``parallelism``
-    at a time.
-    """
-    drawn = with_draw(train, seed)
-    fitting = drawn.filter(F.col(DRAW) < train_ratio).drop(DRAW)
-    validation = drawn.filter(F.col(DRAW) >= train_ratio).drop(DRAW)
-    encoder = Pipeline(stages=encoder_stages(blocks, keep_unseen=True)).fit(fitting)
-    fit_rows = encoder.transform(fitting).select("label", "features").persist()
-    val_rows = encoder.transform(validation).select("label", "features").persist()
-    grid = [(mi, rp) for mi in GRID_MAX_ITER for rp in GRID_REG_PARAM]
-    distinct = sorted({(GRID_MAX_ITER[-1] if _ignores_max_iter(family) else mi, rp)
-                       for mi, rp in grid}, key=lambda c: (c[0], -c[1]))
-    evaluator = RegressionEvaluator(metricName=metric, labelCol="label")
-    try:
-        def score(candidate: tuple[int, float]) -> float:
-            mi, rp = candidate
-            model = make_regressor(family, reg_param=rp, max_iter=mi, l1_ratio=l1_ratio).fit(fit_rows)
-            return float(evaluator.evaluate(model.transform(val_rows)))
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            found = dict(zip(distinct, pool.map(score, distinct)))
-    finally:
-        fit_rows.unpersist()
-        val_rows.unpersist()
-    scores = [found[(GRID_MAX_ITER[-1] if _ignores_max_iter(family) else mi, rp)]
-              for mi, rp in grid]
-    chosen = best_index(scores, evaluator.isLargerBetter())
-    best_iter, best_reg = grid[chosen]
-    final = Pipeline(stages=encoder_stages(blocks, keep_unseen=True) + [
-        make_regressor(family, reg_param=best_reg, max_iter=best_iter, l1_ratio=l1_ratio)])
-    return TunedFamily(family, metric, grid, scores, chosen, final.fit(train))
+def tune_family(folds: list[Products], family: str, blocks: list[str], metric: str) -> TunedFamily:
+    """Judge all candidates on the last fold, fitted on the others, then refit the best on all folds."""
+    scores = grid_scores(total(folds[:-1]), folds[-1], family, blocks, metric)
+    chosen = best_index(scores, larger_is_better=metric == "r2")
+    max_iter, reg_param = GRID[chosen]
+    return TunedFamily(family, metric, scores, chosen,
+                       fit_linear(total(folds), family, blocks, reg_param, max_iter))
 
 
 def grid_rows(tuned: list[TunedFamily]) -> list[tuple]:
-    return [(t.family, mi, rp, t.metric, s, i == t.chosen)
-            for t in tuned for i, ((mi, rp), s) in enumerate(zip(t.grid, t.scores))]
+    return [(t.family, max_iter, reg_param, t.metric, score, i == t.chosen)
+            for t in tuned for i, ((max_iter, reg_param), score) in enumerate(zip(GRID, t.scores))]
 
 
 GRID_SCHEMA = ("family string, max_iter int, reg_param double, metric string, score double, "
                "chosen boolean")
 
 
-def holdout_metrics(model: PipelineModel, rows: DataFrame) -> dict:
-    """n, RMSE and R² of a fitted pipeline on labelled rows, from one aggregation."""
-    scored = model.transform(rows)
-    m = regression_metrics(scored).first()
-    return {"n": int(m["n"]), "rmse": m["rmse"], "r2": m["r2"]}
+def cross_validate(folds: list[Products], family: str, blocks: list[str]) -> list[tuple]:
+    """Per candidate: family, settings, rows scored, mean and deviation of its RMSE on each fold, and choice."""
+    everything = total(folds)
+    scores = np.array([grid_scores(everything - fold, fold, family, blocks, "rmse") for fold in folds])
+    means = scores.mean(axis=0).tolist()
+    chosen = best_index(means, larger_is_better=False)
+    return [(family, max_iter, reg_param, everything.rows, means[i], float(scores[:, i].std(ddof=1)), i == chosen)
+            for i, (max_iter, reg_param) in enumerate(GRID)]
+
+
+def training_report(tuned: TunedFamily, train: Products, mean_absolute_error: float) -> list[tuple[str, float]]:
+    """(item, value): coefficients, chosen settings and training error; for a GLM its fit statistics too."""
+    model, n = tuned.model, train.rows
+    error, spread = model.squared_error(train), train.label_deviation
+    items = [(name if name == "intercept" else f"coef:{name}", b) for name, b in model.named_coefficients()]
+    items += [("reg_param", tuned.reg_param), ("max_iter", float(tuned.max_iter)), ("rmse", (error / n) ** 0.5),
+              ("mse", error / n), ("mae", mean_absolute_error), ("r2", 1 - error / spread if spread else None)]
+    if tuned.family == "elastic_net":
+        items.append(("elastic_net_param", model.l1_ratio))
+    if tuned.family == "glm":
+        slots = len(model.coefficients)
+        items += [("residual_deviance", error), ("null_deviance", spread),
+                  ("dispersion", error / (n - slots - 1) if n > slots + 1 else None),
+                  ("aic", n * (log(2 * pi * error / n) + 1) + 2 * (slots + 2) if error else None)]
+    return items
 
 
 def pick_winner(results: dict[str, dict], metric: str, tie_to: str, digits: int | None = None

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 
@@ -20,3 +23,13 @@ def spread_over_slots(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` spread over the task slots and persisted, for several scans; released at the end."""
+    rows = spread_over_slots(df).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -47,28 +47,35 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return drawn.select(*df.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias(DRAW)).drop(DRAW)
 
 
-def _label_rows(df: DataFrame, seed: int, cuts: list[float], column: str,
-                names=SPLIT_NAMES) -> DataFrame:
-    expr = F
-    for cut, name in zip(cuts, names):
-        expr = expr.when(F.col(DRAW) < cut, name)
-    return with_draw(df, seed).withColumn(column, expr.otherwise(names[len(cuts)])).drop(DRAW)
+def _label_rows(df: DataFrame, seed: int, cuts: list[float], column: str, folds: int) -> DataFrame:
+    labels = F
+    for cut, name in zip(cuts, SPLIT_NAMES):
+        labels = labels.when(F.col(DRAW) < cut, name)
+    found = with_draw(df, seed).withColumn(column, labels.otherwise(SPLIT_NAMES[len(cuts)]))
+    if folds:  # among training rows the draw is uniform below the first cut
+        fold = F.least(F.floor(F.col(DRAW) / F.lit(cuts[0] / folds)), F.lit(folds - 1)).cast("int")
+        found = found.withColumn("fold", F.when(F.col(column) == SPLIT_NAMES[0], fold))
+    return found.drop(DRAW)
 
 
 def split_three_way(df: DataFrame, seed: int, weights=(0.70, 0.15, 0.15),
-                    column: str = "split") -> DataFrame:
-    """Label each row 'train', 'compare' or 'test' in one draw with the given weights."""
+                    column: str = "split", folds: int = 0) -> DataFrame:
+    """Label each row 'train', 'compare' or 'test' in one draw with the given weights.
+
+    With ``folds``, the column ``fold`` also deals the training rows into so many equal folds, from 0.
+    """
     total = float(sum(weights))
     cuts = [sum(weights[:i + 1]) / total for i in range(len(weights) - 1)]
-    return _label_rows(df, seed, cuts, column)
+    return _label_rows(df, seed, cuts, column, folds)
 
 
 def split_nested(df: DataFrame, seed: int = 132, first: float = 0.70,
-                 column: str = "split") -> DataFrame:
+                 column: str = "split", folds: int = 0) -> DataFrame:
     """Split first/rest into 'train' and the rest, then halve the rest into 'compare' and 'test'.
 
     Given that a row's draw u falls in the rest, u is uniform over [first, 1), so
     halving the rest at its midpoint is the second, independent fifty-fifty draw.
+    ``folds`` is as in ``split_three_way``.
     """
     middle = first + (1.0 - first) / 2.0
-    return _label_rows(df, seed, [first, middle], column)
+    return _label_rows(df, seed, [first, middle], column, folds)

@@ -13,37 +13,39 @@ Profiles:
 * ``strict``: ridge and Gaussian GLM, tuned on R²; one 70/15/15 split; higher
   comparison R² (rounded to 9 decimals) wins, a tie goes to the GLM.
 
-The labelled feature rows are persisted once and released at the end; only model
-parameters and metrics reach the driver.
+The labelled feature rows are persisted for two or three scans and released at the end; all
+fits and scores come from their feature products (``tarmac.operators.products``), so only
+these sums, model parameters and metrics reach the driver.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import flights as FL
-from tarmac.operators.encoding import BLOCK_ORDER, with_label
-from tarmac.operators.models import (GRID_SCHEMA, TunedFamily, glm_report, grid_rows,
-                                     holdout_metrics, linear_report, pick_winner, tune_family)
-from tarmac.operators.partitioning import spread_over_slots
+from tarmac.operators.encoding import BLOCK_ORDER, CATEGORY_COLUMNS, NUMERIC_INPUTS
+from tarmac.operators.models import (GRID_SCHEMA, TunedFamily, cross_validate, grid_rows, pick_winner,
+                                     training_report, tune_family)
+from tarmac.operators.partitioning import held
+from tarmac.operators.products import LABEL, Products, feature_products, total
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
 
 LENIENT_SPLIT_SEED = 132
+FOLDS = 5  # of the training rows; tuning validates on the last one, a fifth
 
 log = logging.getLogger(__name__)
 
-# Training metrics logged for each tuned family, where its report has them.
-TRAINING_METRICS = ("rmse", "mse", "mae", "r2", "aic", "residual_deviance")
+REPORT_SCHEMA = "family string, item string, value double"
 
 
 @dataclass(frozen=True)
 class Profile:
     name: str
-    families: tuple[str, str]
+    metrics: dict[str, str]  # the metric that each family is tuned on
     metric: str
     tie_to: str
     round_digits: int | None
@@ -51,9 +53,9 @@ class Profile:
 
 
 PROFILES = {
-    "lenient": Profile("lenient", ("elastic_net", "glm"), "rmse", "elastic_net", None,
+    "lenient": Profile("lenient", {"elastic_net": "rmse", "glm": "rmse"}, "rmse", "elastic_net", None,
                        BLOCK_ORDER["lenient"]),
-    "strict": Profile("strict", ("ridge", "glm"), "r2", "glm", 9, BLOCK_ORDER["strict"]),
+    "strict": Profile("strict", {"ridge": "r2", "glm": "rmse"}, "r2", "glm", 9, BLOCK_ORDER["strict"]),
 }
 
 
@@ -63,11 +65,35 @@ def profile_of(name: str) -> Profile:
     return PROFILES[name]
 
 
-def split_rows(features: DataFrame, profile: str, seed: int) -> DataFrame:
-    """Feature rows labelled 'train', 'compare' or 'test' in column ``split``."""
+def split_rows(features: DataFrame, profile: str, seed: int, folds: int = FOLDS) -> DataFrame:
+    """Feature rows labelled 'train', 'compare' or 'test' in ``split``, training rows with a ``fold``."""
     if profile_of(profile).name == "lenient":
-        return split_nested(features, LENIENT_SPLIT_SEED)
-    return split_three_way(features, seed)
+        return split_nested(features, LENIENT_SPLIT_SEED, folds=folds)
+    return split_three_way(features, seed, folds=folds)
+
+
+@dataclass
+class SplitProducts:
+    """The feature products of each training fold and of the comparison and test rows."""
+
+    folds: list[Products]
+    compare: Products
+    test: Products
+
+    @property
+    def train(self) -> Products:
+        return total(self.folds)
+
+
+def split_products(split: DataFrame, folds: int = FOLDS) -> SplitProducts:
+    """One scan over the rows of ``split_rows``."""
+    part = F.coalesce(F.col("fold").cast("string"), F.col("split"))
+    found = feature_products(split.withColumn("part", part), "part", NUMERIC_INPUTS, CATEGORY_COLUMNS)
+    if not found:
+        raise ValueError("there are no flights to learn from")
+    some = next(iter(found.values()))
+    parts = [found.get(name, some - some) for name in [*map(str, range(folds)), "compare", "test"]]
+    return SplitProducts(parts[:folds], *parts[folds:])
 
 
 @dataclass
@@ -77,52 +103,47 @@ class DelayJobResult:
     comparison: dict[str, dict]
     winner: str
     holdout: dict
-    reports: dict[str, DataFrame] = field(default_factory=dict)
+    reports: list[tuple[str, str, float]]
 
     def family(self, name: str) -> TunedFamily:
         return next(t for t in self.tuned if t.family == name)
 
 
-def prepare_rows(split: DataFrame) -> DataFrame:
-    """Labelled split rows, spread over the task slots, ready to persist for the job."""
-    return spread_over_slots(with_label(split))
+def training_reports(split: DataFrame, tuned: list[TunedFamily], train: Products) -> list[tuple[str, str, float]]:
+    """The (family, item, value) rows of each family's report over the training rows."""
+    errors = [F.avg(F.abs(F.col(LABEL) - t.model.prediction())).alias(t.family) for t in tuned]
+    found = split.filter("split = 'train'").agg(*errors).first()
+    return [(t.family, *item) for t in tuned for item in training_report(t, train, found[t.family])]
 
 
-def run_delay_job(split: DataFrame, profile: str, seed: int, parallelism: int = 4,
-                  with_reports: bool = False) -> DelayJobResult:
+def run_delay_job(split: DataFrame, profile: str, with_reports: bool = False) -> DelayJobResult:
     """Tune both families on 'train', choose on 'compare', evaluate the winner on 'test'."""
-    labelled = prepare_rows(split).persist()
-    try:
-        return run_on_prepared(labelled, profile, seed, parallelism, with_reports)
-    finally:
-        labelled.unpersist()
-
-
-def run_on_prepared(labelled: DataFrame, profile: str, seed: int, parallelism: int = 4,
-                    with_reports: bool = False) -> DelayJobResult:
-    """The job over persisted, labelled rows (see ``prepare_rows``)."""
-    p = profile_of(profile)
-    spark = labelled.sparkSession
-    train = labelled.filter(F.col("split") == "train")
-    compare = labelled.filter(F.col("split") == "compare")
-    test = labelled.filter(F.col("split") == "test")
-    tuned = [tune_family(train, f, p.blocks, p.metric, seed, parallelism) for f in p.families]
-    comparison = {t.family: holdout_metrics(t.model, compare) for t in tuned}
-    winner = pick_winner(comparison, p.metric, p.tie_to, p.round_digits)
+    with held(split) as split:
+        p, products = profile_of(profile), split_products(split)
+        tuned = [tune_family(products.folds, family, p.blocks, metric) for family, metric in p.metrics.items()]
+        comparison = {t.family: t.model.metrics(products.compare) for t in tuned}
+        winner = pick_winner(comparison, p.metric, p.tie_to, p.round_digits)
+        holdout = next(t for t in tuned if t.family == winner).model.metrics(products.test)
+        reports = training_reports(split, tuned, products.train) if with_reports else []
     log.info("comparison rows: %s; winner %s", comparison, winner)
-    holdout = holdout_metrics(next(t for t in tuned if t.family == winner).model, test)
-    reports = {}
-    if with_reports:
-        for t in tuned:
-            report = glm_report if t.family == "glm" else linear_report
-            reports[t.family] = report(spark, t.model)
-            items = dict(reports[t.family].collect())
-            shown = ", ".join(f"{k} {items[k]:.6g}" for k in TRAINING_METRICS if k in items)
-            log.info("%s: chose regParam %s, maxIter %s; training %s", t.family,
-                     t.reg_param, t.max_iter, shown)
     return DelayJobResult(p.name, tuned, comparison, winner, holdout, reports)
 
 
+def report_table(spark, result: DelayJobResult) -> DataFrame:
+    """Per family: coefficients, chosen settings and training error."""
+    return spark.createDataFrame(result.reports, REPORT_SCHEMA)
+
+
+def cross_validation_table(split: DataFrame, folds: int) -> DataFrame:
+    """Every candidate of the lenient families judged on each fold of the training rows in turn."""
+    with held(split) as rows:
+        products, p = split_products(rows, folds), PROFILES["lenient"]
+    rows = [row for family in p.metrics for row in cross_validate(products.folds, family, p.blocks)]
+    return split.sparkSession.createDataFrame(
+        rows, "family string, max_iter int, reg_param double, scored_rows long, mean_rmse double, "
+              "sd_rmse double, chosen boolean")
+
+
 def tuning_table(spark, result: DelayJobResult) -> DataFrame:
     """One row per family and candidate: metric, validation score and whether it was chosen."""
     return spark.createDataFrame(grid_rows(result.tuned), GRID_SCHEMA)
@@ -154,29 +175,19 @@ def job_table(spark, result: DelayJobResult) -> DataFrame:
         "winner string, reg_param double, max_iter int, test_rows long, rmse double, r2 double")
 
 
-def delay_model_job(raw: DataFrame, profile: str, seed: int, fraction: float = 1.0,
-                    parallelism: int = 4) -> tuple[DataFrame, DelayJobResult]:
-    """The whole job from raw flight rows; returns the one-row answer and the full result.
+def delay_model_job(raw: DataFrame, profile: str, seed: int, fraction: float = 1.0) -> DelayJobResult:
+    """The whole job from raw flight rows, with the training reports of both families.
 
-    The cleaned rows are persisted only until the labelled feature rows are, so raw
-    files (CSV parsing is the costliest step) are read once, for both the origin
-    counts and the features, and only one copy of the rows is held during tuning.
+    The cleaned rows are persisted until the job is done, so raw files (CSV parsing is the
+    costliest step) are read once, for both the origin counts and the features.
     """
-    spark = raw.sparkSession
-    p = profile_of(profile)
-    if p.name == "lenient":
+    if profile_of(profile).name == "lenient":
         clean = sample_rows(FL.clean_flights_lenient(raw), fraction, seed).persist()
         features = FL.flight_features_lenient(clean)
     else:
         clean = FL.clean_flights_strict(raw).persist()
         features = FL.flight_features_strict(clean)
     try:
-        labelled = prepare_rows(split_rows(features, profile, seed)).persist()
-        labelled.count()
+        return run_delay_job(split_rows(features, profile, seed), profile, with_reports=True)
     finally:
         clean.unpersist()
-    try:
-        result = run_on_prepared(labelled, profile, seed, parallelism, with_reports=True)
-    finally:
-        labelled.unpersist()
-    return job_table(spark, result), result

@@ -15,8 +15,8 @@ from tarmac.operators.partitioning import spread_over_slots
 from tarmac.operators.models import (coefficient_table, fit_on_encoded, glm_report,
                                      linear_report)
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
-from tarmac.plans.delay_job import (LENIENT_SPLIT_SEED, holdout_table, run_delay_job,
-                                    selection_table, split_rows, tuning_table)
+from tarmac.plans.delay_job import (LENIENT_SPLIT_SEED, cross_validation_table, holdout_table, report_table,
+                                    run_delay_job, selection_table, split_rows, tuning_table)
 from tarmac.plans.saved_model import load_scorer, score_flights, train_and_save
 from tarmac.session import fresh_dir
 from tarmac.sources import tables
@@ -133,9 +133,8 @@ def glm_model_report(spark: SparkSession, folder: str) -> DataFrame:
                 max_iter=100)
 
 
-def _job(spark: SparkSession, folder: str, profile: str, seed: int):
-    split = split_rows(_features(spark, folder, profile), profile, seed)
-    return run_delay_job(split, profile, seed)
+def _job(spark: SparkSession, folder: str, profile: str, seed: int, with_reports: bool = False):
+    return run_delay_job(split_rows(_features(spark, folder, profile), profile, seed), profile, with_reports)
 
 
 def tuning_grid_scores(spark: SparkSession, folder: str, profile: str = "lenient",
@@ -161,6 +160,17 @@ def holdout_report(spark: SparkSession, folder: str, profile: str = "lenient",
     return holdout_table(spark, _job(spark, folder, profile, seed))
 
 
+def tuned_model_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients, chosen settings and training error of both tuned lenient families."""
+    return report_table(spark, _job(spark, folder, "lenient", DEFAULT_SEED, with_reports=True))
+
+
+def cross_validated_grid_scores(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """Mean and spread of each candidate's error over the folds of the training rows."""
+    return cross_validation_table(split_rows(_features(spark, folder, "lenient"), "lenient", DEFAULT_SEED, folds),
+                                  folds)
+
+
 def score_flights_with_saved_model(spark: SparkSession, folder: str,
                                    on_unseen: str = "error") -> DataFrame:
     """Train the elastic-net scorer on all lenient flights, save and reload it, score every

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import bookings as B
 from tarmac.operators import flights as FL
+from tarmac.operators import occupancy as O
 from tarmac.operators import profiling as PR
 from tarmac.session import fresh_dir
 from tarmac.sources import tables
@@ -91,6 +92,16 @@ def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return B.lead_time_quantiles(clean_bookings(spark, folder))
 
 
+def nightly_hotel_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays and guests in house on every night per hotel."""
+    return O.nightly_occupancy(clean_bookings(spark, folder))
+
+
+def booking_pickup_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How bookings for each arrival month build up and fall away as arrival nears."""
+    return O.pickup_curve(clean_bookings(spark, folder))
+
+
 # ------------------------------------------------------------------- flights
 
 def clean_flights_lenient(spark: SparkSession, folder: str) -> DataFrame:

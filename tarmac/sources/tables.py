@@ -77,3 +77,7 @@ def coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "scores")
+
+
+def aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "aircraft")

@@ -59,10 +59,10 @@ def test_tuning_selection_and_holdout_laws(spark, odd, profile):
                 by_reg.setdefault(r["reg_param"], set()).add(r["score"])
             assert all(len(s) == 1 for s in by_reg.values())
     chosen = [r for r in grid if r["chosen"]]
-    larger = profile == "strict"
     for c in chosen:
         others = [r["score"] for r in grid if r["family"] == c["family"]]
-        assert c["score"] == (max(others) if larger else min(others))
+        assert c["metric"] == ("r2" if c["family"] == "ridge" else "rmse")
+        assert c["score"] == (max(others) if c["metric"] == "r2" else min(others))
     selected = M.select_best_model(spark, odd, profile).collect()
     assert sum(r["winner"] for r in selected) == 1
     assert all(r["rmse"] >= 0 and r["r2"] <= 1 for r in selected)

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tarmac.operators import flights as FL
-from tarmac.operators.encoding import (category_index, encode, encoder_stages, fit_encoder,
-                                       slot_terms)
+from tarmac.operators.encoding import (category_index, encode, fit_encoder, slot_terms)
 from tarmac.operators.models import best_index, make_regressor, pick_winner
 from tarmac.operators.bookings import pearson
 from tarmac.operators.profiling import regression_metrics
@@ -42,14 +40,6 @@ def test_one_valued_column_adds_no_slot(spark):
     assert [len(r["features"]) for r in encode(df, encoder).collect()] == [3, 3]
 
 
-def test_unseen_values_encode_as_zeros(spark):
-    train = spark.createDataFrame([("A", 1, 1), ("B", 2, 2), ("A", 3, 3)],
-                                  "UniqueCarrier string, DepDelay int, TaxiOut int")
-    model = Pipeline(stages=encoder_stages(["UniqueCarrier"], keep_unseen=True)).fit(train)
-    unseen = spark.createDataFrame([("Z", 1, 1)], "UniqueCarrier string, DepDelay int, TaxiOut int")
-    assert list(model.transform(unseen).first()["features"].toArray()) == [1.0, 1.0, 0.0, 0.0]
-
-
 VECTOR_SCHEMA = T.StructType([T.StructField("features", VectorUDT()),
                               T.StructField("label", T.DoubleType())])
 
