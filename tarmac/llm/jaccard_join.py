@@ -11,7 +11,8 @@ The order puts the corpus' most frequent shingles last, which keeps the lists sh
 the cost only: any order gives the same links.
 
 Groups of copies stay cheap. Equal sets count once; within the lists every set is first compared
-with the one it shares most with, and after that only pairs not yet connected are compared.
+with the best connected ones, and after that only pairs not yet connected are compared. Members of a group
+of near copies are found by how they differ from a common centre, not by what they share.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -33,6 +34,7 @@ PERCENT = 80
 
 LARGEST_SMALL = 24  # sizes above are never enumerated
 LIST_COST = 8  # cost of a list entry, which is also paired and compared, in enumerated subsets
+CENTRES = 3  # sets of each list, and of all lists of a set, compared first
 COUNTED = 1_000_000  # shingles counted at a time
 FREQUENT = 20  # occurrences that make a shingle frequent
 MOST_FREQUENT = 500_000  # frequent shingles told to every task (4 MB); the rest count as rare
@@ -202,14 +204,79 @@ def _may_be_similar(met: str, percent: int) -> Column:
     return (100 * smaller >= percent * larger) & (F.col(met) >= all_shared - unlisted)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with their sets (of_a, of_b) and ``similar``."""
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared))
-            .select("a", "b"))
+    return pairs.join(left, "a").join(right, "b").withColumn(
+        "similar", 100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar."""
+    return _compared(pairs, sets, percent).filter("similar").select("a", "b")
+
+
+def _pairs_by_difference(placed: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with the same home, in different components, that can be similar.
+
+    ``homes`` has each set's ``difference`` from its home: the shingles that only one of both has. Two sets x
+    and y are similar when they differ in at most r (|x| + |y|) shingles, with r = (100 - p) / (100 + p), so when
+    their differences dx and dy from the home c share (dx + dy - r (|x| + |y|)) / 2 shingles or more.
+
+    Of two sets in different components one, x, is not similar to c: dx > r (|x| + |c|). With |y| <= |c| + dy it
+    follows that they share more than dy (1 - r) / 2, and at least (dx - r (|x| + |c|)) / (1 + r). As in any
+    prefix filter, each side may leave out one shingle less than that, its most frequent ones, and similar sets
+    still meet. Copies with edits of their own share few, however many there are.
+    """
+    p = percent
+    changes = (placed.select("set_key", "size", "component").distinct().join(homes, "set_key")
+               .select("set_key", "size", "component", "home", "similar", F.size("difference").alias("n"), "sizes",
+                       F.explode("difference").alias("shingle")))
+    changes = changes.join(changes.groupBy("home", "shingle").agg(F.count("*").alias("times")), ["home", "shingle"])
+    rarest = Window.partitionBy("set_key").orderBy("times", "shingle")
+    changes = keep(changes.withColumns({
+        "place": F.row_number().over(rarest), "spared_b": F.floor(F.col("n") * p / (100 + p)),
+        "spared_a": F.greatest(F.lit(0), F.ceil(((100 + p) * F.col("n") - (100 - p) * F.col("sizes")) / 200) - 1)}),
+        "changes")
+
+    def side(name: str) -> DataFrame:
+        return changes.filter(F.col("place") <= F.col("n") - F.col(f"spared_{name}")).select(
+            "home", "shingle", F.col("set_key").alias(name), F.struct("component", "size", "n", "similar", F.col(
+                f"spared_{name}").alias("spared")).alias(f"of_{name}"))
+
+    shared = F.ceil(((100 + p) * (F.col("of_a.n") + F.col("of_b.n"))
+                     - (100 - p) * (F.col("of_a.size") + F.col("of_b.size"))) / (2 * (100 + p)))
+    return (side("a").filter("NOT of_a.similar").join(side("b"), ["home", "shingle"])
+            .filter("of_a.component <> of_b.component AND (of_b.similar OR a < b)")
+            .groupBy("a", "b", "of_a", "of_b").agg(F.count("*").alias("met"))
+            .filter(F.col("met") >= shared - F.greatest("of_a.spared", "of_b.spared"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+
+def _pairs_by_list(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) in a common list, with different homes and components, that can be similar."""
+    def main(of: str) -> DataFrame:
+        return placed.groupBy("shingle", of).count().groupBy("shingle").agg(
+            F.max_by(of, F.struct("count", of)).alias(f"main_{of}"), F.count("*").alias(f"n_{of}"),
+            (F.sum("count") - F.max("count")).alias(f"other_{of}"))
+
+    # In such a pair, one set has another home than most in the list, and one another component. Either will do.
+    split = placed.join(main("home").join(main("component"), "shingle").filter("n_home > 1 AND n_component > 1"), "shingle")
+    is_other = F.when(F.col("other_home") < F.col("other_component"), F.col("home") != F.col("main_home")).otherwise(
+        F.col("component") != F.col("main_component"))
+    split = split.select("shingle", "set_key", "size", "home", "component", is_other.alias("other"))
+    left, right = (split.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in split.columns[1:])) for side in "ab")
+    apart = ("home_a <> home_b AND component_a <> component_b AND (NOT other_b OR set_key_a < set_key_b) AND "
+             f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    smaller_first = F.col("set_key_a") < F.col("set_key_b")
+    return (left.filter("other_a").join(right, "shingle").filter(apart)
+            .select(F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b"),
+                    F.when(smaller_first, F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
+                    F.when(smaller_first, F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"))
+            .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("met"))
+            .filter(_may_be_similar("met", percent)).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -255,42 +322,45 @@ def grouped_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                .filter("b IS NOT NULL AND low < high").select("key", "b"))
     light = subsets.join(centres, "key").select(F.col("set_key").alias("a"), "b").distinct()
 
-    # Heavy: the inverted lists that hold more than one set.
-    entries = sets.select("set_key", "size", F.explode("listed").alias("shingle"))
-    shared = (entries.groupBy("shingle")
-              .agg(F.min(F.struct("set_key", "size")).alias("centre"), F.max("set_key").alias("high"))
-              .filter("centre.set_key < high").select("shingle", "centre"))
-    lists = keep(entries.join(shared, "shingle").distinct(), "lists")
-
-    # Every set against the centre that it meets in most lists, then all pairs still apart.
-    best = keep(lists.filter("set_key <> centre.set_key")
-                .groupBy(F.col("set_key").alias("a"), F.col("centre.set_key").alias("b"),
-                         F.col("size").alias("size_a"), F.col("centre.size").alias("size_b"))
-                .agg(F.count("*").alias("met")).filter(_may_be_similar("met", percent))
-                .groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b")), "pairs")
-    links = keep(light.union(_similar(best, _whole_sets(texts, sets, best, width), percent)), "links")
+    # Heavy: the inverted lists that hold more than one set. Equal sets enter once.
+    entries = (sets.filter(F.size("listed") > 0).select("set_key", "size", "listed").dropDuplicates(["set_key"])
+               .select("set_key", "size", F.explode("listed").alias("shingle")))
+    shared = entries.groupBy("shingle").count().filter("count > 1").select("shingle")
+    lists = keep(entries.join(shared, "shingle"), "lists")
+
+    # Every set against the centres that it meets in most lists. The members of a list that appear in most
+    # lists are its centres: the texts that the others were copied from, or the nearest. The best connected of
+    # these is a set's home, which its neighbours mostly share.
+    popular = lists.groupBy("set_key").agg(F.count("*").alias("lists"))
+    foremost = Window.partitionBy("shingle").orderBy(F.desc("lists"), "set_key")
+    centres = (lists.join(popular, "set_key").withColumn("place", F.row_number().over(foremost))
+               .filter(F.col("place") <= CENTRES)
+               .select("shingle", F.col("set_key").alias("b"), F.col("size").alias("size_b"), "lists"))
+    of_a = Window.partitionBy("a")
+    met = (lists.select("shingle", F.col("set_key").alias("a"), F.col("size").alias("size_a")).join(centres, "shingle")
+           .groupBy("a", "b", "size_a", "size_b", "lists").agg(F.count("*").alias("met"))
+           .withColumn("close", 2 * F.col("met") >= F.max("met").over(of_a))
+           .withColumns({"place": F.row_number().over(of_a.orderBy(F.desc("met"), "b")),
+                         "is_home": F.row_number().over(of_a.orderBy(F.desc("close"), F.desc("lists"), "b")) == 1}))
+    best = keep(met.filter(F.col("is_home") | (F.col("place") <= CENTRES) & (F.col("a") != F.col("b"))
+                           & _may_be_similar("met", percent)).select("a", "b", "is_home"), "pairs")
+    compared = _compared(best, _whole_sets(texts, sets, best, width), percent)
+    difference = F.array_union(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    compared = keep(compared.select("a", "b", "similar", F.when(F.col("is_home"), difference).alias("difference"),
+                                    (F.size("of_a") + F.size("of_b")).alias("sizes")), "compared")
+    links = keep(light.union(compared.filter("similar AND a <> b").select("a", "b")), "links")
+    homes = (compared.filter(F.size("difference") * 3 <= F.col("sizes"))  # half alike; others are their own home
+             .select(F.col("a").alias("set_key"), F.col("b").alias("home"), "similar", "difference", "sizes"))
+
+    # Then all pairs still apart: by their differences from a common home, or else by their lists.
     groups = connected_components(links)
-    placed = (lists.join(groups, lists["set_key"] == groups["node"], "left")
-              .select("shingle", "set_key", "size",
-                      F.coalesce("component", "set_key").alias("component")))
-    mixed = (placed.groupBy("shingle", "component").count()
-             .groupBy("shingle").agg(F.max_by("component", F.struct("count", "component"))
-                                     .alias("main"), F.count("*").alias("components"))
-             .filter("components > 1").select("shingle", "main"))
-    split = placed.join(mixed, "shingle")
-    left = split.filter("component <> main").select(
-        "shingle", F.col("set_key").alias("a"), F.col("size").alias("size_a"),
-        F.col("component").alias("component_a"))
-    right = split.select("shingle", F.col("set_key").alias("b"), F.col("size").alias("size_b"),
-                         F.col("component").alias("component_b"),
-                         (F.col("component") == F.col("main")).alias("in_main"))
-    apart = (F.col("component_a") != F.col("component_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
-    pairs = keep(left.join(right, "shingle").filter(apart)
-                 .filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                         F.least("size_a", "size_b").alias("size_a"), F.greatest("size_a", "size_b").alias("size_b"))
-                 .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("met"))
-                 .filter(_may_be_similar("met", percent)).select("a", "b"), "pairs")
+    placed = (lists.join(groups, lists["set_key"] == groups["node"], "left").drop("node")
+              .join(homes.select("set_key", "home"), "set_key", "left")
+              .select("shingle", "set_key", "size", F.coalesce("component", "set_key").alias("component"),
+                      F.coalesce("home", "set_key").alias("home")))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = keep(placed.join(mixed.filter("low < high").select("shingle"), "shingle"), "apart")
+    pairs = keep(_pairs_by_difference(placed, homes, percent).union(_pairs_by_list(placed, percent)).distinct(), "pairs")
     more = _similar(pairs, _whole_sets(texts, sets, pairs, width), percent)
     groups = connected_components(links.union(more))
 

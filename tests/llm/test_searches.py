@@ -51,6 +51,24 @@ def test_groups_equal_brute_force(spark):
     assert got == groups_by_brute_force(rows)
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_large_group_of_near_copies(spark, monkeypatch, with_original):
+    """Copies about as far from each other as similar texts may be; few are paired to find the links."""
+    rng, compared = random.Random(8), []
+    original = [f"w{rng.randrange(10 ** 6)}" for _ in range(150)]
+    rows = [(0, " ".join(original))] if with_original else []
+    for i in range(1, 300):
+        words = list(original)
+        for at in rng.sample(range(150), rng.randint(1, 5)):
+            words[at] = f"x{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    similar = jaccard_join._similar
+    monkeypatch.setattr(jaccard_join, "_similar", lambda pairs, *more: compared.append(pairs.count()) or similar(pairs, *more))
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_by_brute_force(rows)
+    assert sum(compared) < 3 * len(rows)  # of 44,850 pairs
+
+
 def test_groups_of_repeated_and_unnamed_rows(spark):
     docs = spark.createDataFrame([(5, "a b c"), (5, "a b c"), (None, "A b  c"), (9, "a b c"), (None, "d")],
                                  "doc_id long, text string")
@@ -59,9 +77,9 @@ def test_groups_of_repeated_and_unnamed_rows(spark):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("sizes", [{5: 100}, {3: 10, 20: 1000}, {}])
-def test_boundary_costs_least_within_its_range(sizes):
-    assert 0 <= jaccard_join.boundary(sizes) <= jaccard_join.LARGEST_SMALL
+@pytest.mark.parametrize("sizes, expected", [({5: 100}, 6), ({}, 0), ({24: 10 ** 6}, 0), ({3: 10, 4: 10}, 5)])
+def test_boundary_enumerates_where_subsets_cost_less(sizes, expected):
+    assert jaccard_join.boundary(sizes) == expected
 
 
 def test_best_products_equal_brute_force(spark, monkeypatch):
