@@ -34,7 +34,7 @@ PERCENT = 80
 
 LARGEST_SMALL = 24  # sizes above are never enumerated
 LIST_COST = 8  # cost of a list entry, which is also paired and compared, in enumerated subsets
-CENTRES = 3  # sets of each list, and of all lists of a set, compared first
+CENTRES = 3  # sets of each list that others may be compared with first
 COUNTED = 1_000_000  # shingles counted at a time
 FREQUENT = 20  # occurrences that make a shingle frequent
 MOST_FREQUENT = 500_000  # frequent shingles told to every task (4 MB); the rest count as rare
@@ -337,18 +337,23 @@ def grouped_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                .filter(F.col("place") <= CENTRES)
                .select("shingle", F.col("set_key").alias("b"), F.col("size").alias("size_b"), "lists"))
     of_a = Window.partitionBy("a")
+    # A home shares a good part of a set's lists; texts with only a passage in common are no homes.
+    near = ((4 * F.col("met") >= F.col("size_a") * (100 - percent) / 100)
+            & (2 * F.least("size_a", "size_b") >= F.greatest("size_a", "size_b")) & (2 * F.col("met") >= F.max("met").over(of_a)))
     met = (lists.select("shingle", F.col("set_key").alias("a"), F.col("size").alias("size_a")).join(centres, "shingle")
            .groupBy("a", "b", "size_a", "size_b", "lists").agg(F.count("*").alias("met"))
-           .withColumn("close", 2 * F.col("met") >= F.max("met").over(of_a))
-           .withColumns({"place": F.row_number().over(of_a.orderBy(F.desc("met"), "b")),
-                         "is_home": F.row_number().over(of_a.orderBy(F.desc("close"), F.desc("lists"), "b")) == 1}))
-    best = keep(met.filter(F.col("is_home") | (F.col("place") <= CENTRES) & (F.col("a") != F.col("b"))
-                           & _may_be_similar("met", percent)).select("a", "b", "is_home"), "pairs")
+           .withColumn("near", near)
+           .withColumns({"is_closest": F.row_number().over(of_a.orderBy(F.col("a") == F.col("b"), F.desc("met"), "b")) == 1,
+                         "is_home": F.col("near") & (F.row_number().over(
+                             of_a.orderBy(F.desc("near"), F.desc("lists"), "b")) == 1)}))
+    best = keep(met.filter((F.col("a") != F.col("b")) & (F.col("is_home") | F.col("is_closest")
+                                                         & _may_be_similar("met", percent)))
+                .select("a", "b", "is_home"), "pairs")
     compared = _compared(best, _whole_sets(texts, sets, best, width), percent)
     difference = F.array_union(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
     compared = keep(compared.select("a", "b", "similar", F.when(F.col("is_home"), difference).alias("difference"),
                                     (F.size("of_a") + F.size("of_b")).alias("sizes")), "compared")
-    links = keep(light.union(compared.filter("similar AND a <> b").select("a", "b")), "links")
+    links = keep(light.union(compared.filter("similar").select("a", "b")), "links")
     homes = (compared.filter(F.size("difference") * 3 <= F.col("sizes"))  # half alike; others are their own home
              .select(F.col("a").alias("set_key"), F.col("b").alias("home"), "similar", "difference", "sizes"))
 
