@@ -337,9 +337,9 @@ def grouped_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                .filter(F.col("place") <= CENTRES)
                .select("shingle", F.col("set_key").alias("b"), F.col("size").alias("size_b"), "lists"))
     of_a = Window.partitionBy("a")
-    # A home shares a good part of a set's lists; texts with only a passage in common are no homes.
-    near = ((4 * F.col("met") >= F.col("size_a") * (100 - percent) / 100)
-            & (2 * F.least("size_a", "size_b") >= F.greatest("size_a", "size_b")) & (2 * F.col("met") >= F.max("met").over(of_a)))
+    # A home is as long as similar sets are and shares some lists; most texts with only a passage in common are none.
+    near = ((30 * F.col("met") >= F.col("size_a") * (100 - percent) / 100) & (2 * F.col("met") >= F.max("met").over(of_a))
+            & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
     met = (lists.select("shingle", F.col("set_key").alias("a"), F.col("size").alias("size_a")).join(centres, "shingle")
            .groupBy("a", "b", "size_a", "size_b", "lists").agg(F.count("*").alias("met"))
            .withColumn("near", near)
