@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.storage import schema_with, small
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+UNFINISHED = re.compile(r"<[!?]")
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -44,6 +45,7 @@ LONG = 80  # characters; other texts of this length read like a paragraph
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = set("ul ol dl table select article section div body main".split())
+ENDED = CONTAINERS.union({"p"}, *CLOSES.values())  # elements that an opening tag ends or stays within
 
 
 @dataclass(eq=False)
@@ -57,6 +59,16 @@ class Node:
     points: float = 0.0
     size: int = 0
     linked: int = 0
+    reads: bool = False  # is or has a paragraph, heading, list or table, and not just a short label
+    depth: int = field(init=False)
+    block: Node = field(init=False)  # the nearest block, from the element itself upwards
+    ended: Node = field(init=False)  # the nearest element of ENDED, likewise
+
+    def __post_init__(self):
+        above = self.parent
+        self.depth = above.depth + 1 if above else 0
+        self.block = self if not above or self.name in BLOCKS else above.block
+        self.ended = self if not above or self.name in ENDED else above.ended
 
     def density(self) -> float:
         """The share of text in links."""
@@ -112,42 +124,57 @@ def keep_wrappers(root: Node, threads: bool = True) -> None:
 
 
 def parse(html: str) -> Node:
-    """A tree of elements and texts; forgiving, so every input has one."""
-    root = Node("html")
-    node, at = root, 0
-    while found := MARKUP.search(html, at):
+    """A tree of elements and texts; forgiving, so every input has one. Takes time in proportion to the page."""
+    root = node = Node("html")
+    opened: dict[str, list[Node]] = {}  # open elements by name, the innermost last
+    endless: set[str] = set()  # names of raw elements without an end tag in the rest of the page
+    at, last = 0, html.rfind(">") + 1
+
+    def leave(element: Node) -> Node:
+        """End ``element`` and all within it."""
+        inner = node
+        while inner is not element.parent:
+            opened[inner.name].pop()
+            inner = inner.parent
+        return inner
+
+    while found := MARKUP.search(html, at, last):
         if found.start() > at:
             node.children.append(html[at : found.start()])
         at = found.end()
         closing, name, attributes = found.groups()
         if name is None:
+            if html.startswith("<!--", found.start()) and (at < found.start() + 7 or not html.endswith("-->", 0, at)):
+                at = len(html)  # a comment without an end
             continue
         name = name.lower()
         if closing:
-            open_node = node
-            while open_node is not root and open_node.name != name:
-                # A closing inline tag ends nothing beyond its block.
-                open_node = root if name not in BLOCKS and open_node.name in BLOCKS else open_node.parent
-            if open_node is not root:
-                node = open_node.parent
+            same = opened.get(name)
+            # A closing inline tag ends nothing beyond its block.
+            if same and (name in BLOCKS or same[-1].depth > node.block.depth):
+                node = leave(same[-1])
             continue
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            end = None if name in endless else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            if not end:
+                endless.add(name)
             at = end.end() if end else len(html) if name in ("script", "style") else at
             continue
         if name in BLOCKS:
-            ends, above = CLOSES.get(name, {"p"}), node
-            while above is not root and above.name not in CONTAINERS and above.name not in ends | {"p"}:
-                above = above.parent
-            if above.name in ends | {"p"}:
-                node = above.parent
+            ends, above = CLOSES.get(name, {"p"}) | {"p"}, node.ended
+            while above is not root and above.name not in CONTAINERS and above.name not in ends:
+                above = above.parent.ended
+            if above.name in ends:
+                node = leave(above)
         new = Node(name, node, _surrounds(name, attributes, node), node.link or name == "a")
         if new.around and (name in WRAPPERS or name not in ASIDE and name != "header"):
             new.names = NAMES.findall(attributes)
         node.children.append(new)
         if name not in EMPTY and not attributes.endswith("/"):
             node = new
-    node.children.append(html[at:])
+            opened.setdefault(name, []).append(new)
+    unfinished = UNFINISHED.search(html, max(at, last))
+    node.children.append(html[at : unfinished.start() if unfinished else len(html)])
     return root
 
 
@@ -173,31 +200,27 @@ def _walk(root: Node):
 
 def blocks(root: Node) -> list[tuple[Node, str, int]]:
     """Each block's nearest block element, its text, and how much of that is in links."""
-    found, parts, owner = [], [], root
+    found, parts, owner, blank = [], [], root, True
     for node, text in _walk(root):
         if text is not None:
-            if not parts or not "".join(p for p, _ in parts).strip():
-                owner = node
+            if blank:
+                owner, blank = node, not text.strip()
             parts.append((text, node.link))
             continue
         whole = SPACE.sub(" ", unescape("".join(p for p, _ in parts))).strip()
         if whole:
-            while owner.name not in BLOCKS and owner.parent:
-                owner = owner.parent
             linked = sum(len(unescape(p).strip()) for p, link in parts if link)
-            found.append((owner, whole, min(linked, len(whole))))
-        parts = []
+            found.append((owner.block, whole, min(linked, len(whole))))
+        parts, blank = [], True
     return found
 
 
-def _reads(root: Node) -> bool:
-    """Whether an element is or has a paragraph, heading, list or table, and not just a short label."""
+def _elements(root: Node) -> list[Node]:
+    """All elements, each after its parent."""
     nodes = [root]
     for node in nodes:  # grows on the way
-        if node.name in PARTS:
-            return True
-        nodes += [child for child in node.children if isinstance(child, Node) and not child.around]
-    return False
+        nodes += [child for child in node.children if isinstance(child, Node)]
+    return nodes
 
 
 def main_text(html: str | None) -> str:
@@ -208,18 +231,21 @@ def main_text(html: str | None) -> str:
     found = blocks(root)
     scored: dict[Node, None] = {}
     for node, text, linked in found:
-        above = node
-        while above:
-            above.size += len(text)
-            above.linked += linked
-            above = above.parent
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        node.size += len(text)
+        node.linked += linked
         above = node.parent or node
-        while above:
-            above.points += points
+        above.points += 1 + text.count(",") + min(len(text) / 100, 3)
+        while above and above not in scored:
             scored[above] = None
-            points /= 2
             above = above.parent
+    nodes = _elements(root)
+    for node in reversed(nodes):
+        node.reads |= node.name in PARTS
+        if above := node.parent:
+            above.size += node.size
+            above.linked += node.linked
+            above.points += node.points / 2
+            above.reads |= node.reads and not node.around
     if not scored:
         return ""
     value = {node: node.points * (1 - node.density()) for node in scored}
@@ -240,16 +266,14 @@ def main_text(html: str | None) -> str:
             break
         beside.add(above)
         kept.update(other for other in above.children if isinstance(other, Node) and not other.around
-                    and other.size and other.density() < MOST_LINKS and (other.size >= LONG or _reads(other)))
+                    and other.size and other.density() < MOST_LINKS and (other.size >= LONG or other.reads))
         node = above
 
-    def inside(node: Node | None) -> bool:
-        while node and node not in kept:
-            node = node.parent
-        return node is not None
-
+    for node in nodes:
+        if node.parent in kept:
+            kept.add(node)
     return "\n".join(text for node, text, linked in found
-                     if inside(node) or node in beside and len(text) >= LONG and linked < MOST_LINKS * len(text))
+                     if node in kept or node in beside and len(text) >= LONG and linked < MOST_LINKS * len(text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -145,6 +146,23 @@ def test_main_text_inside_wrappers_named_like_surroundings(wrapper, inner):
     assert main_text.main_text(page.replace("<footer>", thread + "<footer>")) == wanted
 
 
+@pytest.mark.parametrize("page", [
+    "<p>" + "<b>word</b> " * 160_000, "<div>text " * 40_000, "<a " * 160_000, "<div>" * 20_000 + "</section>x" * 20_000,
+    "<b>" * 20_000 + "<h1>x</h1>" * 20_000, "<svg>x" * 40_000], ids=["bold", "open", "unfinished", "ends", "inline", "raw"])
+def test_long_odd_pages_take_time_in_proportion(page):
+    start = time.process_time()
+    main_text.main_text(page)
+    assert time.process_time() - start < 30  # a quadratic walk takes many minutes
+
+
+def test_comments_and_tags_without_an_end():
+    text = "A paragraph, of some length, that reads like an article and not like a label of the page."
+    page = f"<article><p>{text}</p>"
+    assert main_text.main_text(page + "<!-- hidden <p>no</p>") == text
+    assert main_text.main_text(page + "</article><!hidden") == text
+    assert main_text.main_text(f"<article><p>{text} 1 <2") == text + " 1 <2"
+
+
 @pytest.mark.parametrize("start, end", [("<div><div>", "</div></div>"), ("<section>", "</section>"),
                                         ("<div><div><div>", "</div></div></div>")])
 def test_main_text_of_nested_sections_without_an_article_element(start, end):
