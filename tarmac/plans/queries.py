@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import bookings as B
+from tarmac.operators import cancellations as CA
 from tarmac.operators import flights as FL
 from tarmac.operators import occupancy as O
 from tarmac.operators import profiling as PR
@@ -102,6 +103,12 @@ def booking_pickup_curve(spark: SparkSession, folder: str) -> DataFrame:
     return O.pickup_curve(clean_bookings(spark, folder))
 
 
+def booking_cancellation_forecast(spark: SparkSession, folder: str, cutoff: str = "2017-01-01") -> DataFrame:
+    """Expected and real cancellations per hotel and arrival month, by a model of the arrivals before ``cutoff``."""
+    stays = B.keep_known_channels(B.keep_real_stays(B.derive_stay_measures(tables.bookings(spark, folder))))
+    return CA.cancellation_forecast(stays, cutoff)
+
+
 # ------------------------------------------------------------------- flights
 
 def clean_flights_lenient(spark: SparkSession, folder: str) -> DataFrame:
