@@ -21,8 +21,26 @@ GNU = ("This {} is free software: you can redistribute it and/or modify it under
        "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
        "any later version.")
 
+# The Creative Commons licences: short terms, and their names in versions 4.0 and 3.0.
+CREATIVE_COMMONS = [
+    ("BY", "Attribution", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    ("BY-NC", "Attribution-NonCommercial", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+]
+# Words that make another licence of a similar notice.
+TELLING = "affero lesser sharealike noderivatives noderivs noncommercial sa nd nc".split()
+
 # Public licence notices: identifier and text. A licence may have several.
 NOTICES = [
+    *((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}.")
+      for terms, *_ in CREATIVE_COMMONS for version in ("4.0", "3.0")),
+    *((f"CC-{terms}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+      for terms, name, _ in CREATIVE_COMMONS),
+    *((f"CC-{terms}-3.0", f"This work is licensed under a Creative Commons {name} 3.0 Unported License.")
+      for terms, _, name in CREATIVE_COMMONS),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at "
@@ -33,16 +51,10 @@ NOTICES = [
     ("BSD-2-Clause", BSD_2),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", BSD_3),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-                     "International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                     "International License."),
+    ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-1.0", GNU.format("program", "", "1")),
     ("GPL-2.0", GNU.format("program", "", "2")),
     ("GPL-3.0", GNU.format("program", "", "3")),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -78,6 +90,21 @@ def split_words(text: Column) -> Column:
     return F.split(F.trim(F.translate(text, "\n", " ")), " +")
 
 
+def same_licence(found: Column, notice: Column) -> Column:
+    """Whether two similar texts, as single-spaced words, agree in the words and numbers that tell licences apart.
+
+    They must have the same TELLING words. A number after a word, such as a version, must be the same where
+    the other text has a number after that word too; a last zero does not count.
+    """
+    telling = lambda text: F.array_sort(F.array_distinct(F.regexp_extract_all(
+        text, F.lit(rf"(?<![^ ])({'|'.join(TELLING)})(?![^ ])"), 1)))
+    numbers = lambda text: F.regexp_extract_all(text, F.lit(r"(?<![^ ])([^ 0-9]+ [0-9](?: [1-9])?)(?![^ ])"), 1)
+    word = lambda number: F.split_part(number, F.lit(" "), F.lit(1))
+    other = F.exists(F.array_except(numbers(notice), numbers(found)), lambda known: F.exists(
+        numbers(found), lambda number: word(number) == word(known)))
+    return (telling(found) == telling(notice)) & ~other
+
+
 def rare_pairs(known: list[str], least: float) -> list[str]:
     """Pairs of a notice of which every text of that similarity has one: the longest, as long words are rare."""
     # 2 shared / (known + found) >= least and found >= shared bound the pairs that a text can lack.
@@ -96,7 +123,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
 
     Returns ``doc_id``, ``licence`` and ``similarity``: for each document and licence found the
     best-matching part's coefficient; a part counts only for the licence that shares most pairs with it (of
-    several the most similar, then the first by name). Null and empty texts have none. Rows that repeat a doc_id
+    several the most similar, then the first by name). A part whose words or version make another licence of
+    the notice does not count for it. Null and empty texts have none. Rows that repeat a doc_id
     count as one document.
     """
     spark = docs.sparkSession
@@ -110,12 +138,14 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     for r in known:
         size = len(r["known"])
         low, high = math.ceil(size * least / (2 - least) - 1e-9), math.floor(size * (2 - least) / least + 1e-9)
-        ways += [(str(n), 1, None, r["licence"], r["known"]) for n in range(low, high + 1)]
+        notice = " ".join(r["words"])
+        ways += [(str(n), 1, None, r["licence"], notice, r["known"]) for n in range(low, high + 1)]
         pairs = [" ".join(pair) for pair in zip(r["words"], r["words"][1:])]
-        ways += [(pair, longest - i, len(r["words"]), r["licence"], r["known"])
+        ways += [(pair, longest - i, len(r["words"]), r["licence"], notice, r["known"])
                  for i, pair in enumerate(pairs) if pair in rare]
     largest = max((int(key) for key, _, length, *_ in ways if length is None), default=0)
-    table = spark.createDataFrame(ways, "key string, start int, length int, licence string, known array<string>")
+    table = spark.createDataFrame(ways, "key string, start int, length int, licence string, notice string, "
+                                        "known array<string>")
 
     has_rare = "(?<![^ \n])(?:" + "|".join(pair.replace(" ", "[ \n]+") for pair in rare) + ")(?![^ \n])"
     text = F.col("normal")
@@ -132,12 +162,12 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     parts = (docs.select("doc_id", normalised(F.col("text")).alias("normal")).filter(text.rlike(has_rare))
              .withColumn("words", split_words(text)).withColumn("padded", F.concat(margin, "words", margin))
              .select("doc_id", F.inline(F.concat(whole, around))))
-    found = parts.join(F.broadcast(table), "key").withColumn("found", word_pairs(
-        F.slice("part", F.col("start"), F.coalesce("length", F.size("part")))))
+    here = F.slice("part", F.col("start"), F.coalesce("length", F.size("part")))
+    found = parts.join(F.broadcast(table), "key").withColumn("found", word_pairs(here))
     shared = F.size(F.array_intersect("found", "known"))
     best = (found.withColumn("shared", shared)
             .withColumn("similarity", 2 * F.col("shared") / (F.size("found") + F.size("known")))
-            .filter(F.col("similarity") >= least)
+            .filter(F.col("similarity") >= least).filter(same_licence(F.concat_ws(" ", here), F.col("notice")))
             .groupBy("doc_id", "key", "part")
             .agg(F.min(F.struct((-F.col("shared")).alias("fewer"), (-F.col("similarity")).alias("less"), "licence"))
                  .alias("best")))
