@@ -8,6 +8,7 @@ block and the same beginning are compared directly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -15,12 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import schema_with, small
+from tarmac.llm.storage import keep, schema_with, small
 
 WINDOW = 10
 BLOCK = 8  # bytes looked up at once; strings of under 14 bytes use shorter blocks
 PART_CHARS = 1_000_000  # test text searched for in one pass
-MOST_CHARS = 100_000_000  # test text that every task can hold
+PASS_CHARS = 100_000_000  # test text that every task can hold; more takes several passes over the documents
 
 # Words are runs of digits, ASCII letters (A-Z in lower case) and non-ASCII characters.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127
@@ -93,16 +94,21 @@ class TestSet:
         return items, ranges
 
 
-def passages(text: bytes, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ranges that share words as one, each as (first word, word after the last)."""
+def joined(ranges: list[tuple[int, int]]) -> list[list[int]]:
+    """Ranges that overlap as one, in order."""
     merged: list[list[int]] = []
     for start, end in sorted(ranges):
         if merged and start < merged[-1][1]:
             merged[-1][1] = max(end, merged[-1][1])
         else:
             merged.append([start, end])
+    return merged
+
+
+def passages(text: bytes, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges that share words as one, each as (first word, word after the last)."""
     found, at, word = [], 0, 0
-    for start, end in merged:
+    for start, end in joined(ranges):
         word += text.count(b" ", at, start)
         after = word + text.count(b" ", start, end) - 1
         found.append((word, after))
@@ -116,18 +122,20 @@ def _loaded(part: Broadcast, window: int) -> TestSet:
 
 
 def _search(parts: list[Broadcast], window: int, at: int):
+    """Search the last column, and add to the items and passages in the two before it, which start at ``at``."""
     def run(batches):
         for batch in small(batches, 2_000 if len(parts) == 1 else 100_000):
-            texts = [spaced(t) for t in batch.column(at).to_pylist()]
-            items, ranges = [set() for _ in texts], [[] for _ in texts]
+            texts = [spaced(t) for t in batch.column(at + 2).to_pylist()]
+            items, ranges = [set(i) for i in batch.column(at).to_pylist()], [[] for _ in texts]
+            earlier = [[(p["start"], p["end"]) for p in found] for found in batch.column(at + 1).to_pylist()]
             for part in parts:
                 loaded = _loaded(part, window)
                 for i, text in enumerate(texts):
                     more, places = loaded.search(text)
                     items[i] |= more
                     ranges[i] += places
-            spans = [[{"start": a, "end": b} for a, b in passages(t, r)]
-                     for t, r in zip(texts, ranges)]
+            spans = [[{"start": a, "end": b} for a, b in joined(e + passages(t, r))]
+                     for t, r, e in zip(texts, ranges, earlier)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:at], pa.array([max(0, t.count(b" ") - 1) for t in texts], pa.int64()),
                  pa.array([sorted(i) for i in items], pa.list_(pa.string())),
@@ -137,22 +145,21 @@ def _search(parts: list[Broadcast], window: int, at: int):
     return run
 
 
-def _parts(benchmark: DataFrame) -> list[Broadcast]:
-    """The test items in lists of about PART_CHARS characters, each sent to every task."""
+def _parts(benchmark: DataFrame) -> Iterator[list[Broadcast]]:
+    """For each pass, its test items in lists of about PART_CHARS characters, each sent to every task."""
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")
                             .alias("text")).filter("item_id IS NOT NULL AND text IS NOT NULL")
-    size = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    if size > MOST_CHARS:
-        raise ValueError(f"the test sets hold {size} bytes of text, more than the {MOST_CHARS} that "
-                         "fit in one search; search for them in several calls")
-    send, parts, held = benchmark.sparkSession.sparkContext.broadcast, [[]], 0
+    send, sent, part, held, total = benchmark.sparkSession.sparkContext.broadcast, [], [], 0, 0
     for item, text in rows.toLocalIterator():
-        if held > PART_CHARS:
-            parts.append([])
-            held = 0
-        parts[-1].append((item, bytes(text)))
+        if held > PART_CHARS or total + held > PASS_CHARS:
+            sent.append(send(part))
+            part, held, total = [], 0, total + held
+        if total > PASS_CHARS:
+            yield sent
+            sent, total = [], 0
+        part.append((item, bytes(text)))
         held += len(text)
-    return [send(part) for part in parts]
+    yield [*sent, send(part)]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -167,9 +174,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     count as one.
     """
     docs = docs.drop("n_words", "items", "passages")
-    return docs.withColumn("text to search", F.col("text").cast("binary")).mapInArrow(
-        _search(_parts(benchmark), window, len(docs.columns)),
-        schema_with(docs, "n_words long, items array<string>, passages array<struct<start: long, end: long>>"))
+    places = "array<struct<start: long, end: long>>"
+    schema = schema_with(docs, f"n_words long, items array<string>, passages {places}")
+    source = docs.withColumns({"items": F.array().cast("array<string>"), "passages": F.array().cast(places)})
+    found, sent = None, []
+    for parts in _parts(benchmark):
+        if found:  # one pass at a time holds its test items
+            source = keep(found, "passages").drop("n_words")
+            for part in sent:
+                part.destroy()
+        found, sent = source.withColumn("text to search", F.col("text").cast("binary")).mapInArrow(
+            _search(parts, window, len(docs.columns)), schema), parts
+    return found
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
