@@ -54,6 +54,18 @@ def test_passages_equal_a_plain_search(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_several_passes_find_the_same(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[5:18])), (3, None)], "doc_id long, text string")
+    tests = spark.createDataFrame([(f"i{i}", " ".join(words[i : i + 12])) for i in range(0, 48, 7)],
+                                  "item_id string, text string")
+    once = decontamination.find_passages(docs, tests).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "PASS_CHARS", 100)
+    assert len(list(decontamination._parts(tests))) > 2
+    assert decontamination.find_passages(docs, tests).orderBy("doc_id").collect() == once
+    assert once[0]["items"] and once[1]["passages"]
+
+
 def test_passages_of_odd_and_empty_tables(spark, odd):
     none = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.find_passages(odd, none)
@@ -185,6 +197,24 @@ def test_licences_by_similarity(spark, odd):
     assert licences.find_notices(odd).count() == 0
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+     "CC-BY-NC-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+     "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under the GNU General Public License, version 1.", "GPL-1.0"),
+    ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+    ("This work is licensed under the GNU General Public License, version 7.", None),
+    ("Licensed under the Apache License, Version 1.1.", None),
+    ("Licensed under the Apache License, Version 2.", "Apache-2.0")])
+def test_words_and_versions_tell_licences_apart(spark, text, licence):
+    docs = spark.createDataFrame([(1, f"Some prose. {text} More prose."), (2, f"Some prose.\n{text}\nMore prose.")],
+                                 "doc_id long, text string")
+    got = {(r["doc_id"], r["licence"]) for r in licences.find_notices(docs).collect()}
+    assert got == ({(1, licence), (2, licence)} if licence else set())
+
+
 def test_licences_within_other_text(spark):
     prose = "Words of a text that goes on for a while, about nothing in particular. " * 30
     rows = [(1, "Some prose. Released under the MIT License. More prose."), (2, prose + licences.BSD_3 + prose),
@@ -226,6 +256,18 @@ def test_languages_of_unseen_texts(spark, data_dir, odd):
     assert all(0 <= r["lang_score"] <= 1 for r in got.values())
 
 
+def test_every_labelled_language_is_learnt(spark):
+    # Made-up languages, each with words of its own few letters.
+    rng = random.Random(5)
+    alphabets = {f"l{i:03}": rng.sample("abcdefghijklmnopqrstuvwxyz", 6) for i in range(230)}
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(80))
+    rows = [(name, text(letters)) for name, letters in alphabets.items() for _ in range(4)]
+    model = languages.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == sorted(alphabets)
+    asked = spark.createDataFrame([(name, text(letters)) for name, letters in alphabets.items()], "lang string, text string")
+    assert languages.identify_languages(asked, model).filter("lang = lang_pred").count() > 0.9 * len(alphabets)
+
+
 # Made-up sentences in languages that the test documents have no labels for, and encoded bytes.
 FOREIGN = ["Сегодня утром мы вышли из дома рано и долго шли вдоль реки.", "今天早上我们很早就出门了,沿着河边走了很久。", "Привет", "я",
            "Σήμερα το πρωί φύγαμε νωρίς από το σπίτι.", "خرجنا هذا الصباح مبكرا من البيت ومشينا طويلا.",
