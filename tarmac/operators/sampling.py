@@ -17,12 +17,18 @@ SPLIT_NAMES = ("train", "compare", "test")
 
 
 DRAW = "__draw"
+BLOCK = 100_000  # equal rows expanded at a time; larger groups are spread over tasks in blocks
 
 
 def with_draw(df: DataFrame, seed: int) -> DataFrame:
     """``df`` with a uniform draw from [0, 1) per row in the column DRAW."""
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))
-    each = counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("__rows"))).alias("__row"))
+    few = counted.filter(F.col("__rows") <= BLOCK).withColumn("__first", F.lit(1).cast("long"))
+    many = (counted.filter(F.col("__rows") > BLOCK)
+            .withColumn("__first", F.explode(F.sequence(F.lit(1).cast("long"), "__rows", F.lit(BLOCK).cast("long"))))
+            .repartition("__first", *df.columns))
+    last = F.least(F.col("__rows"), F.col("__first") + BLOCK - 1)
+    each = few.union(many).select(*df.columns, F.explode(F.sequence("__first", last)).alias("__row"))
     bits = F.pmod(F.xxhash64(F.lit(seed), "__row", *df.columns), F.lit(1 << 53))
     return each.select(*df.columns, (bits / F.lit(float(1 << 53))).alias(DRAW))
 
