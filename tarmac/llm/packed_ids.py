@@ -13,24 +13,35 @@ behind, and a reader finds a document's block by the ranges of doc_id in the fil
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress, islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from tarmac.llm.storage import keep, small
-from tarmac.llm.tokenizers import WordEncoder, vocabulary_file
+from tarmac.llm.tokenizers import PATTERN, split_at_spaces, vocabulary_file
 
 VOCABULARY = "byte_bpe_50k.json"
 END = 2  # id after each document
-WORDS_AT_ONCE = 5000
+LINES = 100  # matches encoded as one text, and such texts at a time
+KNOWN = 4_000_000  # ids whose matches are kept for later texts (about 150 MB)
 BLOCK_IDS = 1 << 18  # a block is closed once it holds so many ids
 PART_CHARS = 1 << 26  # text for one part
+GROUP_BYTES = 1 << 24  # text whose distinct words are encoded together
+
+# A space next to other white space or at either end of a text.
+UNUSUAL_SPACE = r"^ | $| [\s\v\x1c-\x1f\x{85}\p{Z}]|[\s\v\x1c-\x1f\x{85}\p{Z}] "
+LAST_ALIKE = "\u0557"  # up to here, the regex and tokenizers libraries class all characters alike
 
 BLOCKS = ("part int, start long, first_doc long, doc_ids array<long>, offsets array<long>, "
           "bits int, ids binary")
@@ -55,54 +66,146 @@ def unpack(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
         axis=1, dtype=np.uint32)
 
 
+def _rows(values: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` rows, joined, of a table whose row i is ``values[starts[i]:starts[i + 1]]``."""
+    sizes = starts[wanted + 1] - starts[wanted]
+    ends = np.cumsum(sizes)
+    return values[np.arange(sizes.sum()) + np.repeat(starts[wanted] - ends + sizes, sizes)]
+
+
+def _alike(text: str) -> bool:
+    return text.isascii() or max(text) <= LAST_ALIKE
+
+
+class TextEncoder:
+    """Encodes texts as the tokenizer of ``content`` does, but each distinct match of its pattern once.
+
+    Matches stay known for later texts, until they have KNOWN ids together.
+    """
+
+    def __init__(self, content: bytes):
+        self.tokenizer = Tokenizer.from_buffer(content)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.of_lines = Tokenizer.from_buffer(content)  # for matches, one a line
+        self.of_lines.encode_special_tokens = True
+        self.of_lines.pre_tokenizer = Sequence([Split("\n", "isolated"), ByteLevel(False, use_regex=False)])
+        (self.line_end,) = self.of_lines.encode("\n", add_special_tokens=False).ids
+        self.split = regex.compile(PATTERN).findall
+        self.bits = max(self.tokenizer.get_vocab_size() - 1, END).bit_length()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = {}  # the row of each known piece in the table of ids
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add the ids of new pieces, which are matches or words in rarer scripts, to the table."""
+        plain = np.array([_alike(p) and not p.isspace() for p in pieces], bool)
+        found, sizes = [self.ids[:0]], np.zeros(len(pieces), np.int64)
+        lines = list(compress(pieces, plain))
+        lines = ["\n".join(lines[i : i + LINES]) + "\n" for i in range(0, len(lines), LINES)]
+        for at in range(0, len(lines), LINES):
+            found += [np.array(e.ids, np.uint32) for e in
+                      self.of_lines.encode_batch_fast(lines[at : at + LINES], add_special_tokens=False)]
+        ids = np.concatenate(found)
+        stops = np.flatnonzero(ids == self.line_end)
+        sizes[plain] = np.diff(stops, prepend=-1) - 1
+        others = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in compress(pieces, ~plain)]
+        sizes[~plain] = [len(o) for o in others]
+        others = np.fromiter(chain.from_iterable(others), np.uint32)
+        is_plain = np.repeat(plain, sizes)
+        new = np.empty(len(is_plain), np.uint32)
+        new[is_plain], new[~is_plain] = ids[ids != self.line_end], others
+        self.ids = np.concatenate([self.ids, new])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, joined, and where each word's begin, with the end of the last."""
+        if len(self.ids) > KNOWN:
+            self._forget()
+        numbers, rows, stops = self.numbers, [], [0]
+        before = len(numbers)
+        for word in words:
+            if not _alike(word) or word[:1] == " " and word[1:].isalpha():
+                rows.append(numbers.setdefault(word, len(numbers)))
+            else:
+                rows += [numbers.setdefault(m, len(numbers)) for m in self.split(word)]
+            stops.append(len(rows))
+        self._learn(list(islice(numbers, before, None)))
+        rows = np.array(rows, np.int64)
+        ends = np.cumsum(np.append(0, self.starts[rows + 1] - self.starts[rows]))
+        return _rows(self.ids, self.starts, rows), ends[stops]
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null text is empty."""
+        texts = texts.fill_null("")
+        parts = pc.split_pattern(texts, " ")
+        unusual = pc.match_substring_regex(texts, UNUSUAL_SPACE).to_numpy(zero_copy_only=False)
+        if unusual.any():
+            split = pa.array([split_at_spaces(t) for t in texts.filter(pa.array(unusual)).to_pylist()], parts.type)
+            place = np.where(unusual, len(texts) + np.cumsum(unusual) - 1, np.arange(len(texts)))
+            parts = pa.concat_arrays([parts, split]).take(pa.array(place))
+        stops = np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy()))
+        words = parts.flatten().dictionary_encode()
+        # All words but a text's first follow a space, which belongs to their first match.
+        keys = words.indices.to_numpy().astype(np.int64) * 2 + 1
+        keys[stops[:-1]] -= 1
+        seen = np.zeros(2 * len(words.dictionary), bool)
+        seen[keys] = True
+        known = words.dictionary.to_pylist()
+        ids, starts = self._encode_words([" " + known[k >> 1] if k & 1 else known[k >> 1]
+                                          for k in np.flatnonzero(seen).tolist()])
+        keys = (np.cumsum(seen) - 1)[keys]
+        for start, stop in zip(stops, stops[1:]):
+            yield _rows(ids, starts, keys[start:stop])
+
+
 @lru_cache(maxsize=1)
-def _encoder(content: Broadcast) -> tuple[WordEncoder, int]:
-    tokenizer = Tokenizer.from_buffer(content.value)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+def _encoder(content: Broadcast) -> TextEncoder:
+    return TextEncoder(content.value)
 
-    def ids(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    (line_end,) = ids("\n").tolist()
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.Array]]:
+    """The doc_ids and texts of the batches, in groups of about GROUP_BYTES."""
+    group, held = [], 0
+    for batch in small(batches):
+        group.append(batch)
+        held += pc.sum(pc.binary_length(batch.column(1))).as_py() or 0
+        if held >= GROUP_BYTES:
+            yield _joined(group)
+            group, held = [], 0
+    if group:
+        yield _joined(group)
 
-    def encode(words: list[str]) -> list[bytes]:
-        """Many words at once, one a line; the line ends are tokens of their own."""
-        found = {}
-        lines = [w for w in words if not w.isspace()]
-        for at in range(0, len(lines), WORDS_AT_ONCE):
-            part = lines[at : at + WORDS_AT_ONCE]
-            tokens = ids("\n".join(part) + "\n")
-            stops = np.flatnonzero(tokens == line_end).tolist()
-            data = tokens.tobytes()
-            found.update(zip(part, (data[4 * a : 4 * b] for a, b in
-                                    zip([0, *(i + 1 for i in stops)], stops))))
-        return [found[w] if w in found else ids(w).tobytes() for w in words]
 
-    return WordEncoder(encode), max(tokenizer.get_vocab_size() - 1, END).bit_length()
+def _joined(group: list[pa.RecordBatch]) -> tuple[list, pa.Array]:
+    return (pa.concat_arrays([b.column(0) for b in group]).to_pylist(),
+            pa.concat_arrays([b.column(1) for b in group]))
 
 
 def _blocks(content: Broadcast):
     def run(batches):
-        encoder, bits = _encoder(content)
-        end, part = END.to_bytes(4, "little"), TaskContext.get().partitionId()
+        encoder = _encoder(content)
+        end, part = np.array([END], np.uint32), TaskContext.get().partitionId()
         docs, texts, held, start = [], [], 0, 0
 
         def block():
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            offsets = np.cumsum([0, *(len(t) // 4 for t in texts)])
+            offsets = np.cumsum([0, *map(len, texts)])
+            ends = np.arange(1, len(texts) + 1)
+            ids = np.insert(np.concatenate(texts), offsets[1:], end)
+            offsets[1:] += ends
             return pa.RecordBatch.from_pylist([{
                 "part": part, "start": start, "first_doc": docs[0], "doc_ids": docs,
-                "offsets": offsets.tolist(), "bits": bits, "ids": pack(ids, bits)}], schema)
+                "offsets": offsets.tolist(), "bits": encoder.bits, "ids": pack(ids, encoder.bits)}], schema)
 
         schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("first_doc", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())),
                             ("bits", pa.int32()), ("ids", pa.binary())])
-        for batch in small(batches, 2_000):
-            ids = encoder(batch.column(1).to_pylist())
-            for doc_id, found in zip(batch.column(0).to_pylist(), ids):
+        for doc_ids, found in _groups(batches):
+            for doc_id, ids in zip(doc_ids, encoder(found)):
                 docs.append(doc_id)
-                texts.append(found + end)
-                held += len(found) // 4 + 1
+                texts.append(ids)
+                held += len(ids) + 1
                 if held >= BLOCK_IDS:
                     yield block()
                     docs, texts, held, start = [], [], 0, start + held
