@@ -13,6 +13,7 @@ behind, and a reader finds a document's block by the ranges of doc_id in the fil
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, compress, islice
@@ -34,10 +35,10 @@ from tarmac.llm.tokenizers import PATTERN, split_at_spaces, vocabulary_file
 VOCABULARY = "byte_bpe_50k.json"
 END = 2  # id after each document
 LINES = 100  # matches encoded as one text, and such texts at a time
-KNOWN = 4_000_000  # ids whose matches are kept for later texts (about 150 MB)
+KNOWN = 3_000_000  # ids whose matches are kept for later texts (about 100 MB)
 BLOCK_IDS = 1 << 18  # a block is closed once it holds so many ids
 PART_CHARS = 1 << 26  # text for one part
-GROUP_BYTES = 1 << 24  # text whose distinct words are encoded together
+GROUP_BYTES = 1 << 23  # text whose distinct words are encoded together
 
 # A space next to other white space or at either end of a text.
 UNUSUAL_SPACE = r"^ | $| [\s\v\x1c-\x1f\x{85}\p{Z}]|[\s\v\x1c-\x1f\x{85}\p{Z}] "
@@ -119,7 +120,7 @@ class TextEncoder:
         self.ids = np.concatenate([self.ids, new])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words``, joined, and where each word's begin, with the end of the last."""
         if len(self.ids) > KNOWN:
             self._forget()
@@ -153,8 +154,9 @@ class TextEncoder:
         seen = np.zeros(2 * len(words.dictionary), bool)
         seen[keys] = True
         known = words.dictionary.to_pylist()
-        ids, starts = self._encode_words([" " + known[k >> 1] if k & 1 else known[k >> 1]
-                                          for k in np.flatnonzero(seen).tolist()])
+        ids, starts = self._encode_words(" " + known[k >> 1] if k & 1 else known[k >> 1]
+                                         for k in np.flatnonzero(seen).tolist())
+        del words, parts, known
         keys = (np.cumsum(seen) - 1)[keys]
         for start, stop in zip(stops, stops[1:]):
             yield _rows(ids, starts, keys[start:stop])
@@ -162,6 +164,7 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(content: Broadcast) -> TextEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; each thread would hold memory of its own
     return TextEncoder(content.value)
 
 
