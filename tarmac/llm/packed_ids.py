@@ -214,6 +214,7 @@ def _blocks(content: Broadcast):
                     docs, texts, held, start = [], [], 0, start + held
         if docs:
             yield block()
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -235,16 +236,16 @@ def write_packed(docs: DataFrame, folder: str | None = None, vocabulary: str = V
 def _documents(read):
     """A row per document of each block: doc_id, part, start in the part, and ``read(ids)``."""
     def run(batches):
-        for batch in batches:
-            for block in batch.to_pylist():
-                stops = block["offsets"]
-                ids = [unpack(block["ids"], block["bits"], a, b) for a, b in zip(stops, stops[1:])]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                    "part": pa.array([block["part"]] * len(ids), pa.int32()),
-                    "start": pa.array([block["start"] + a for a in stops[:-1]], pa.int64()),
-                    "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
-                    "value": read(ids)})
+        for batch in small(batches, 1):
+            (block,) = batch.to_pylist()
+            stops = block["offsets"]
+            ids = [unpack(block["ids"], block["bits"], a, b) for a, b in zip(stops, stops[1:])]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(block["doc_ids"], pa.int64()),
+                "part": pa.array([block["part"]] * len(ids), pa.int32()),
+                "start": pa.array([block["start"] + a for a in stops[:-1]], pa.int64()),
+                "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
+                "value": read(ids)})
 
     return run
 
