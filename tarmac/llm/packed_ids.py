@@ -37,7 +37,7 @@ END = 2  # id after each document
 LINES = 100  # matches encoded as one text, and such texts at a time
 KNOWN = 3_000_000  # ids whose matches are kept for later texts (about 100 MB)
 BLOCK_IDS = 1 << 18  # a block is closed once it holds so many ids
-PART_CHARS = 1 << 26  # text for one part
+PART_CHARS = 1 << 24  # text for one part, whose packed ids a reader may hold at once
 GROUP_BYTES = 1 << 23  # text whose distinct words are encoded together
 
 # A space next to other white space or at either end of a text.
