@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -95,6 +96,17 @@ def test_packing_round_trip(bits):
     assert (packed_ids.unpack(data, bits, 37, 500) == ids[37:500]).all()
 
 
+def test_ids_equal_the_tokenizer_s_whatever_is_known_already(monkeypatch):
+    monkeypatch.setattr(packed_ids, "KNOWN", 20)  # forgets between groups
+    encoder = packed_ids.TextEncoder(vocabulary_file(packed_ids.VOCABULARY))
+    # Made-up texts: rare scripts, unassigned characters and white space of every kind beside spaces.
+    texts = [*ODD[:9], "a\u0558b 1\u0558 \u058b x", "\u00a0 no\u00a0break \u3000 wide", "a\x1c b \x85 c", " \n x\n y ",
+             "end.\nNext end. don't DON'T 12a a12", "привет, мир! привет"]
+    for group in texts, texts[::-1], [None]:
+        for text, ids in zip(group, encoder(pa.array(group, pa.string())), strict=True):
+            assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packed_documents_are_in_order(odd):
     tokenizer = Tokenizer.from_buffer(vocabulary_file(packed_ids.VOCABULARY))
     tokenizer.encode_special_tokens = True
