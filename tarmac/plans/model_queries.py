@@ -82,19 +82,17 @@ def feature_slot_map(spark: SparkSession, folder: str, profile: str = "lenient")
 def _fit(spark: SparkSession, folder: str, profile: str, family: str, report=None, **params):
     """Fit one family on the encoded rows of a profile; with ``report``, return its rows.
 
-    Feature and encoded rows are persisted for the fit and released before returning;
-    a report is collected first, since it reads the training rows.
+    Feature rows are persisted for the fit and released before returning; a report is
+    collected first, since it reads the training rows. Their vectors, which are some twenty
+    times larger, are made anew in each of the few scans.
     """
     features, encoder = _encoded(spark, folder, profile)
     try:
-        encoded = encoder.transform(with_label(features)).select("label", "features").persist()
-        try:
-            model = fit_on_encoded(encoded, encoder, family, **params)
-            if report is None:
-                return model
-            return spark.createDataFrame(report(spark, model).collect(), "item string, value double")
-        finally:
-            encoded.unpersist()
+        encoded = encoder.transform(with_label(features)).select("label", "features")
+        model = fit_on_encoded(encoded, encoder, family, **params)
+        if report is None:
+            return model
+        return spark.createDataFrame(report(spark, model).collect(), "item string, value double")
     finally:
         features.unpersist()
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tarmac.plans import model_queries as M
+from tests.flight_rows import flight, flights_df
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +117,18 @@ def test_saved_scorer_predicts_linear_combination(spark, odd):
                                rtol=1e-9, atol=1e-9)
     scored = M.score_flights_with_saved_model(spark, odd)
     assert scored.count() == features.count()
+
+
+@pytest.mark.parametrize("query", ["fit_elastic_net_delay"])
+def test_fits_hold_no_vectors(spark, tmp_path, monkeypatch, query):
+    rows = [flight(DepDelay=str(i % 5), TaxiOut=str(i % 3), ArrDelay=str(i % 7)) for i in range(20)]
+    flights_df(spark, rows).write.parquet(str(tmp_path / "flights.parquet"))
+    held, fit = [], M.fit_on_encoded
+
+    def watched(encoded, *args, **params):
+        held.append(encoded.storageLevel.useMemory)
+        return fit(encoded, *args, **params)
+
+    monkeypatch.setattr(M, "fit_on_encoded", watched)
+    getattr(M, query)(spark, str(tmp_path)).collect()
+    assert held == [False]
