@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import flights as FL
+from tarmac.plans import saved_model
 from tarmac.plans.saved_model import load_scorer, score_flights, train_and_save
 from tests.flight_rows import flight, flights_df
 
@@ -42,3 +43,16 @@ def test_unseen_values(spark, trained):
     assert skipped.predictions.count() == 1
     assert skipped.skipped.first()[0] == 2
     assert skipped.predictions.filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_training_holds_no_vectors(spark, tmp_path, monkeypatch):
+    held, fit = [], saved_model.fit_on_encoded
+
+    def watched(encoded, *args, **params):
+        held.append(encoded.storageLevel.useMemory)
+        return fit(encoded, *args, **params)
+
+    monkeypatch.setattr(saved_model, "fit_on_encoded", watched)
+    rows = [flight(DepDelay=str(i % 5), TaxiOut=str(i % 3), ArrDelay=str(i % 7)) for i in range(20)]
+    train_and_save(FL.clean_flights_lenient(flights_df(spark, rows)), str(tmp_path / "model"))
+    assert held == [False]
