@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import booking_date
-from tarmac.operators.partitioning import held
+from tarmac.operators.partitioning import held, spread_over_slots
 from tarmac.operators.quantile_buckets import bucket, learn_edges
 
 CATEGORIES = ["hotel", "arrival_date_month", "meal", "country", "market_segment", "distribution_channel",
@@ -44,7 +44,8 @@ def cancellation_probability(learned: DataFrame, asked: DataFrame) -> DataFrame:
     terms = F.array_compact(F.array(F.lit("booking"), *(F.concat(F.lit(f"{c}="), v.cast("string"))
                                                         for c, v in values.items())))
 
-    with held(learned.select(terms.alias("terms"), F.col("is_canceled").cast("double").alias("label"))) as rows:
+    labelled = learned.select(terms.alias("terms"), F.col("is_canceled").cast("double").alias("label"))
+    with held(spread_over_slots(labelled)) as rows:
         total, cancelled = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
         if cancelled in (0, total):
             return asked.withColumn("probability", F.lit((cancelled + 1) / (total + 2)))

@@ -15,7 +15,9 @@ def spread_over_slots(df: DataFrame) -> DataFrame:
     input has fewer partitions than there are task slots (a few large files), every
     such pass would run on only a few cores; one round-robin shuffle of the narrow
     feature rows before persisting lets all of them use every slot. Use it only on
-    rows that are persisted: otherwise each pass would repeat the shuffle. Inputs
+    rows that are persisted: otherwise each pass would repeat the shuffle. Rows that
+    come out of a shuffle are spread already, and counting their partitions here would
+    run that shuffle an extra time. Inputs
     already split finer are left as they are, so on a cluster reading many files
     this adds nothing.
     """
@@ -27,8 +29,8 @@ def spread_over_slots(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def held(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` spread over the task slots and persisted, for several scans; released at the end."""
-    rows = spread_over_slots(df).persist()
+    """``df`` persisted for several scans; released at the end."""
+    rows = df.persist()
     try:
         yield rows
     finally:

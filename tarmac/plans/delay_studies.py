@@ -10,7 +10,7 @@ from tarmac.operators import aircraft as A
 from tarmac.operators import flights as FL
 from tarmac.operators.encoding import BLOCK_ORDER, CATEGORY_COLUMNS, NUMERIC_INPUTS
 from tarmac.operators.joins import join_dimension
-from tarmac.operators.partitioning import held
+from tarmac.operators.partitioning import held, spread_over_slots
 from tarmac.operators.products import feature_products, fit_linear
 from tarmac.operators.quantile_buckets import bucket, learn_edges
 from tarmac.operators.relevance import feature_relevance as relevance
@@ -43,7 +43,7 @@ def previous_flight_delay(spark: SparkSession, folder: str) -> DataFrame:
 def tree_delay_models(spark: SparkSession, folder: str, trees: int = 20, depth: int = 5) -> DataFrame:
     """Held-out error of a regression tree and a random forest on the lenient features."""
     clean = FL.clean_flights_lenient(tables.flights(spark, folder))
-    with held(split_nested(FL.flight_features_lenient(clean))) as split:
+    with held(spread_over_slots(split_nested(FL.flight_features_lenient(clean)))) as split:
         found = tree_errors(split.filter("split = 'train'"), split.filter("split = 'test'"), trees, depth)
     return spark.createDataFrame(found, "family string, test_rows long, rmse double, r2 double")
 
@@ -57,7 +57,7 @@ def walk_forward_delay_error(spark: SparkSession, folder: str) -> DataFrame:
     year, month = lenient_int("Year"), lenient_int("Month")
     features = (FL.flight_features_lenient(clean, also=["Year"])
                 .filter(year.between(1, 9999) & month.between(1, 12)).withColumn("at", 12 * year + month - 1))
-    with held(features) as rows:
+    with held(spread_over_slots(features)) as rows:
         parts = feature_products(rows, "at", NUMERIC_INPUTS, CATEGORY_COLUMNS)
     months = {int(at): products for at, products in parts.items()}
     found, earlier = [], None
@@ -72,15 +72,18 @@ def walk_forward_delay_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
     """How far the aircraft's previous delay and its type lower the held-out error of the delay model."""
+    of_flight = ["Year", "DayofMonth", "CRSDepTime", "TailNum"]
     clean = FL.clean_flights_lenient(tables.flights(spark, folder), ["Year", "DayofMonth", "TailNum"])
+    classes = FL.origin_size_classes(FL.clean_flights_lenient(tables.flights(spark, folder)))
+    # Features come first: they are smaller than the columns behind them, and the joins move every flight.
+    base_features = FL.flight_features_lenient(clean, classes=classes, also=of_flight)
     types = A.latest_types(tables.aircraft(spark, folder))
-    known = join_dimension(A.with_previous_delay(clean), types, "TailNum", "left")
-    added = known.withColumns({"no_previous": F.col("prev_arr_delay").isNull().cast("int"),
-                               "prev_arr_delay": F.coalesce("prev_arr_delay", F.lit(0)),
-                               "aircraft_type": F.coalesce("aircraft_type", F.lit(""))})
+    known = join_dimension(A.with_previous_delay(base_features), types, "TailNum", "left")
     previous, kind = ["prev_arr_delay", "no_previous"], ["aircraft_type"]
-    classes = FL.origin_size_classes(FL.clean_flights_lenient(tables.flights(spark, folder)))
-    features = FL.flight_features_lenient(added, classes=classes, also=previous + kind)
+    features = known.withColumns({"no_previous": F.col("prev_arr_delay").isNull().cast("int"),
+                                  "prev_arr_delay": F.coalesce("prev_arr_delay", F.lit(0)),
+                                  "aircraft_type": F.coalesce("aircraft_type", F.lit(""))}).select(
+        *FL.LENIENT_FEATURE_COLUMNS, *previous, *kind)
     with held(split_nested(features)) as split:
         parts = feature_products(split, "split", NUMERIC_INPUTS + previous, CATEGORY_COLUMNS + kind)
     found, base = [], None

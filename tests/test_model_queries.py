@@ -119,7 +119,8 @@ def test_saved_scorer_predicts_linear_combination(spark, odd):
     assert scored.count() == features.count()
 
 
-@pytest.mark.parametrize("query", ["fit_elastic_net_delay", "fit_gaussian_glm_delay", "fit_ridge_delay", "glm_model_report", "linear_model_report"])
+@pytest.mark.parametrize("query", ["fit_elastic_net_delay", "fit_gaussian_glm_delay", "fit_ridge_delay",
+                                   "glm_model_report", "linear_model_report"])
 def test_fits_hold_no_vectors(spark, tmp_path, monkeypatch, query):
     rows = [flight(DepDelay=str(i % 5), TaxiOut=str(i % 3), ArrDelay=str(i % 7)) for i in range(20)]
     flights_df(spark, rows).write.parquet(str(tmp_path / "flights.parquet"))
