@@ -14,6 +14,7 @@ from tarmac.functions.numbers import lenient_int
 
 NO_AIRCRAFT = ["0", "NA"]  # tail numbers that name no aircraft
 DATE_COLUMNS = ["Year", "Month", "DayofMonth"]
+UNDATED = -(1 << 62)  # stands for the time of flights without one, before all others
 
 
 def latest_types(aircraft: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def flight_date() -> Column:
     return F.when(year.between(1, 9999) & month.between(1, 12) & day.between(1, 31), calendar_date(year, month, day))
 
 
-def with_previous_delay(flights: DataFrame) -> DataFrame:
+def with_previous_delay(flights: DataFrame, of_aircraft: DataFrame | None = None) -> DataFrame:
     """Add ``flight_date``, ``prev_arr_delay`` and ``days_between`` to each flight.
 
     ``flights`` has DATE_COLUMNS, CRSDepTime (int), TailNum and ArrDelay. The previous flight is the
@@ -46,17 +47,23 @@ def with_previous_delay(flights: DataFrame) -> DataFrame:
     several at that time, the greatest delay counts. Flights without an aircraft, a date or an earlier
     flight have nulls.
 
-    Rows are first reduced to one per aircraft and time. Their number is bounded by the minutes of the
+    ``of_aircraft`` holds at most one row per TailNum. Its other columns are added too, to flights of every
+    tail number and date, in the same join, so that the flights are moved once.
+
+    Rows are first reduced to one per tail number and time. Their number is bounded by the minutes of the
     calendar, so even a tail number with a third of all flights can be put in order by one task.
     """
-    aircraft = F.when(~F.col("TailNum").isin(NO_AIRCRAFT), F.col("TailNum"))
-    dated = flights.withColumn("flight_date", flight_date()).withColumns({
-        "__tail": aircraft,
-        # One number in the order of date and time: a day takes 2^32 steps, one for each possible time.
-        "__at": F.unix_date("flight_date") * F.lit(1 << 32) + F.col("CRSDepTime")})
-    times = (dated.filter("__tail IS NOT NULL AND __at IS NOT NULL").groupBy("__tail", "__at")
-             .agg(F.max("ArrDelay").alias("delay"), F.first("flight_date").alias("day")))
-    order = Window.partitionBy("__tail").orderBy("__at")
-    previous = times.select("__tail", "__at", F.lag("delay").over(order).alias("prev_arr_delay"),
-                            F.date_diff("day", F.lag("day").over(order)).alias("days_between"))
-    return dated.join(previous, ["__tail", "__at"], "left").drop("__tail", "__at")
+    # One number in the order of date and time: a day takes 2^32 steps, one for each possible time.
+    at = F.unix_date("flight_date") * F.lit(1 << 32) + F.col("CRSDepTime")
+    dated = flights.withColumn("flight_date", flight_date()).withColumn("__at", F.coalesce(at, F.lit(UNDATED)))
+    known = ~F.col("TailNum").isin(NO_AIRCRAFT) & (F.col("__at") != UNDATED)
+    times = (dated.filter("TailNum IS NOT NULL").groupBy("TailNum", "__at")
+             .agg(F.max(F.when(known, F.col("ArrDelay"))).alias("delay"),
+                  F.first(F.when(known, F.col("flight_date"))).alias("day")))
+    order = Window.partitionBy("TailNum").orderBy("__at")
+    found = times.select("TailNum", "__at", F.lag("delay").over(order).alias("prev_arr_delay"),
+                         F.date_diff("day", F.lag("day").over(order)).alias("days_between"))
+    if of_aircraft is not None:
+        found = found.join(of_aircraft, "TailNum", "left")
+    added = [c for c in found.columns if c not in ("TailNum", "__at")]
+    return dated.join(found, ["TailNum", "__at"], "left").select(*flights.columns, "flight_date", *added)

@@ -9,7 +9,6 @@ from tarmac.functions.numbers import lenient_int
 from tarmac.operators import aircraft as A
 from tarmac.operators import flights as FL
 from tarmac.operators.encoding import BLOCK_ORDER, CATEGORY_COLUMNS, NUMERIC_INPUTS
-from tarmac.operators.joins import join_dimension
 from tarmac.operators.partitioning import held, spread_over_slots
 from tarmac.operators.products import feature_products, fit_linear
 from tarmac.operators.quantile_buckets import bucket, learn_edges
@@ -75,10 +74,9 @@ def delay_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
     of_flight = ["Year", "DayofMonth", "CRSDepTime", "TailNum"]
     clean = FL.clean_flights_lenient(tables.flights(spark, folder), ["Year", "DayofMonth", "TailNum"])
     classes = FL.origin_size_classes(FL.clean_flights_lenient(tables.flights(spark, folder)))
-    # Features come first: they are smaller than the columns behind them, and the joins move every flight.
+    # Features come first: they are smaller than the columns behind them, and the join moves every flight.
     base_features = FL.flight_features_lenient(clean, classes=classes, also=of_flight)
-    types = A.latest_types(tables.aircraft(spark, folder))
-    known = join_dimension(A.with_previous_delay(base_features), types, "TailNum", "left")
+    known = A.with_previous_delay(base_features, A.latest_types(tables.aircraft(spark, folder)))
     previous, kind = ["prev_arr_delay", "no_previous"], ["aircraft_type"]
     features = known.withColumns({"no_previous": F.col("prev_arr_delay").isNull().cast("int"),
                                   "prev_arr_delay": F.coalesce("prev_arr_delay", F.lit(0)),

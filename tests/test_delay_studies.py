@@ -76,6 +76,29 @@ def test_previous_delay_equals_a_plain_loop(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_aircraft_columns_come_with_the_previous_delay(spark):
+    rows = [("2007", "3", 0, "N1", 7), ("2007", "4", 0, "N1", 8), ("NA", "4", 0, "N1", 9), ("2007", "3", 0, "0", 1),
+            ("2007", "4", 0, "0", 2), ("2007", "4", 0, "N2", 3), ("2007", "4", 0, None, 4)]
+    flights = spark.createDataFrame(rows, "Year string, DayofMonth string, CRSDepTime int, TailNum string, ArrDelay int"
+                                    ).selectExpr("*", "'1' AS Month")
+    types = spark.createDataFrame([("N1", "jet"), ("0", "none"), ("N3", "kite")], "TailNum string, kind string")
+    found = with_previous_delay(flights, types)
+    assert {r["ArrDelay"]: (r["kind"], r["prev_arr_delay"]) for r in found.collect()} == {
+        7: ("jet", None), 8: ("jet", 7), 9: ("jet", None), 1: ("none", None), 2: ("none", None), 3: (None, None),
+        4: (None, None)}
+
+
+def test_flights_are_joined_once_to_all_about_their_aircraft(spark, odd, monkeypatch):
+    found, split = [], D.split_nested
+    monkeypatch.setattr(D, "split_nested", lambda rows: found.append(rows) or split(rows))
+    D.delay_feature_gain(spark, odd)
+    plan, joins = found[0]._jdf.queryExecution().optimizedPlan(), 0
+    while plan.children().nonEmpty():  # down to the flights, which stand first in each join
+        joins += plan.nodeName() == "Join"
+        plan = plan.children().apply(0)
+    assert joins == 2  # the other one is with the classes of the origins
+
+
 def test_aircraft_types_by_latest_record(spark):
     day = dt.date(2008, 1, 1)
     records = [(1, "N1", day, "old"), (3, "N1", day, "new"), (2, "N1", day, "older"), (9, "N1", day, None),
