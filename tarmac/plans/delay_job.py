@@ -33,6 +33,8 @@ from tarmac.operators.models import (GRID_SCHEMA, TunedFamily, cross_validate, g
 from tarmac.operators.partitioning import held
 from tarmac.operators.products import LABEL, Products, feature_products, total
 from tarmac.operators.sampling import sample_rows, split_nested, split_three_way
+from tarmac.session import fresh_dir
+from tarmac.sources.sinks import write_table
 
 LENIENT_SPLIT_SEED = 132
 FOLDS = 5  # of the training rows; tuning validates on the last one, a fifth
@@ -178,16 +180,12 @@ def job_table(spark, result: DelayJobResult) -> DataFrame:
 def delay_model_job(raw: DataFrame, profile: str, seed: int, fraction: float = 1.0) -> DelayJobResult:
     """The whole job from raw flight rows, with the training reports of both families.
 
-    The cleaned rows are persisted until the job is done, so raw files (CSV parsing is the
-    costliest step) are read once, for both the origin counts and the features.
+    The cleaned rows are written as a table in the shared folder, so raw files (CSV parsing is the costliest
+    step) are read once, for both the origin counts and the features. Rows held in memory would not do:
+    Spark repeats the shuffle that numbers equal rows for the split when it starts from a cached table.
     """
-    if profile_of(profile).name == "lenient":
-        clean = sample_rows(FL.clean_flights_lenient(raw), fraction, seed).persist()
-        features = FL.flight_features_lenient(clean)
-    else:
-        clean = FL.clean_flights_strict(raw).persist()
-        features = FL.flight_features_strict(clean)
-    try:
-        return run_delay_job(split_rows(features, profile, seed), profile, with_reports=True)
-    finally:
-        clean.unpersist()
+    lenient = profile_of(profile).name == "lenient"
+    clean = sample_rows(FL.clean_flights_lenient(raw), fraction, seed) if lenient else FL.clean_flights_strict(raw)
+    clean = write_table(clean, fresh_dir(raw.sparkSession, "clean_flights"))
+    features = FL.flight_features_lenient(clean) if lenient else FL.flight_features_strict(clean)
+    return run_delay_job(split_rows(features, profile, seed), profile, with_reports=True)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import cluster_queries, model_queries, queries
+from tarmac.operators import sampling
+from tarmac.plans import cluster_queries, delay_job, model_queries, queries
+from tests.flight_rows import flight, flights_df
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
                 "FlatMapGroupsInPandas")
@@ -35,6 +37,21 @@ def test_origin_classes_are_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("profile", ["lenient", "strict"])
+def test_whole_delay_job_shuffles_the_rows_to_be_split_once(spark, monkeypatch, profile):
+    plans = []
+
+    def keep_plan(split, *_, **__):
+        assert split.count() == len(split.collect()) == 60
+        plans.append(_plan(split).split("== Initial Plan ==")[0])
+
+    monkeypatch.setattr(sampling, "BLOCK", 2)  # so that some groups of equal rows are large and some are not
+    monkeypatch.setattr(delay_job, "run_delay_job", keep_plan)
+    rows = [flight(ArrDelay=str(i)) for i in range(10) for _ in range(1 if i % 2 else 11)]
+    delay_job.delay_model_job(flights_df(spark, rows), profile, seed=1)
+    assert plans[0].count("partial_count") == 1 and "ReusedExchange" in plans[0]
+
+
 def test_booking_filters_reach_the_scan(spark, data_dir, capsys):
     df = queries.hotel_demand_heatmap(spark, str(data_dir / "sf0.01"))
     capsys.readouterr()
