previous_flight_delay: move flights once, by tail number and period

Symptom: The query shuffled 329 MB for 0.09 GB of flights: all flights, and three times a row for each aircraft and time, of which there are nearly as many.
Evidence: Two stages shuffled 132 and 69 MB from 4 million flights each; two more shuffled the nearly unreduced 3.9 million times again.
Fix: Flights are put in order within a tail number and 32 days, after one shuffle that the join uses too. Only the last flight of each such period is kept apart and carried over to later periods.
Effect: at 1 GB of input CPU 750 -> 654 s, shuffle 3.53 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 3440 -> 2712 s, shuffle 20.24 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.93 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 702 -> 604 s, shuffle 3.53 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -1,7 +1,7 @@
 """What an aircraft's records and earlier flights tell about a flight.
 
 A few tail numbers, mostly placeholders, can hold a large share of all flights. So flights are reduced to a
-row per tail number, or per tail number and time, before anything is sorted or looked up by tail number.
+row per tail number before anything is looked up by it, and put in order by tail number and period.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tarmac.functions.numbers import lenient_int
 
 NO_AIRCRAFT = ["0", "NA"]  # tail numbers that name no aircraft
 DATE_COLUMNS = ["Year", "Month", "DayofMonth"]
-UNDATED = -(1 << 62)  # stands for the time of flights without one, before all others
+PERIOD = 32 + 5  # flights of an aircraft are put in order by 2^5 days; a day takes 2^32 steps
 
 
 def latest_types(aircraft: DataFrame) -> DataFrame:
@@ -50,20 +50,35 @@ def with_previous_delay(flights: DataFrame, of_aircraft: DataFrame | None = None
     ``of_aircraft`` holds at most one row per TailNum. Its other columns are added too, to flights of every
     tail number and date, in the same join, so that the flights are moved once.
 
-    Rows are first reduced to one per tail number and time. Their number is bounded by the minutes of the
-    calendar, so even a tail number with a third of all flights can be put in order by one task.
+    Flights are put in order within a tail number and period, so those of a frequent tail number go to many
+    tasks. The first ones of a period follow the last one of the periods before, which the join adds.
     """
     # One number in the order of date and time: a day takes 2^32 steps, one for each possible time.
     at = F.unix_date("flight_date") * F.lit(1 << 32) + F.col("CRSDepTime")
-    dated = flights.withColumn("flight_date", flight_date()).withColumn("__at", F.coalesce(at, F.lit(UNDATED)))
-    known = ~F.col("TailNum").isin(NO_AIRCRAFT) & (F.col("__at") != UNDATED)
-    times = (dated.filter("TailNum IS NOT NULL").groupBy("TailNum", "__at")
-             .agg(F.max(F.when(known, F.col("ArrDelay"))).alias("delay"),
-                  F.first(F.when(known, F.col("flight_date"))).alias("day")))
-    order = Window.partitionBy("TailNum").orderBy("__at")
-    found = times.select("TailNum", "__at", F.lag("delay").over(order).alias("prev_arr_delay"),
-                         F.date_diff("day", F.lag("day").over(order)).alias("days_between"))
+    period = F.coalesce(F.shiftright("__at", PERIOD), "CRSDepTime")  # without a date, any that spreads flights will do
+    dated = flights.withColumn("flight_date", flight_date()).withColumn("__at", at).withColumn("__period", period)
+
+    earlier = Window.partitionBy("TailNum", "__period").orderBy("__at").rangeBetween(Window.unboundedPreceding, -1)
+    same_time = Window.partitionBy("TailNum", "__period", "__at")
+    # The first step moves the flights to their tail number and period; the other two find them there.
+    ordered = (dated.withColumn("__before", F.max("__at").over(earlier))
+               .withColumn("__delay", F.max("ArrDelay").over(same_time))
+               .withColumn("__delay", F.max_by("__delay", "__at").over(earlier)))
+
+    last = F.max(F.when(F.col("__at").isNotNull(), F.struct("__at", "ArrDelay")))
+    periods = dated.filter("TailNum IS NOT NULL").groupBy("TailNum", "__period").agg(last.alias("__last"))
+    before = Window.partitionBy("TailNum").orderBy("__period").rowsBetween(Window.unboundedPreceding, -1)
+    known = periods.withColumn("__last", F.max("__last").over(before))
     if of_aircraft is not None:
-        found = found.join(of_aircraft, "TailNum", "left")
-    added = [c for c in found.columns if c not in ("TailNum", "__at")]
-    return dated.join(found, ["TailNum", "__at"], "left").select(*flights.columns, "flight_date", *added)
+        known = known.join(of_aircraft, "TailNum", "left")
+    added = [c for c in known.columns if c not in ("TailNum", "__period", "__last")]
+
+    def previous(in_period: str, in_earlier: str) -> Column:
+        found = F.when(F.col("__before").isNotNull(), F.col(in_period)).otherwise(F.col(in_earlier))
+        return F.when(~F.col("TailNum").isin(NO_AIRCRAFT) & F.col("__at").isNotNull(), found)
+
+    # Times go from -2^31 to 2^31.
+    previous_day = F.shiftright(previous("__before", "__last.__at") + F.lit(1 << 31), 32).cast("int")
+    return ordered.join(known, ["TailNum", "__period"], "left").select(
+        *flights.columns, "flight_date", previous("__delay", "__last.ArrDelay").alias("prev_arr_delay"),
+        (F.unix_date("flight_date") - previous_day).alias("days_between"), *added)

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from tarmac.operators.aircraft import delay_by_aircraft_type, with_previous_delay
+from tarmac.operators.aircraft import PERIOD, delay_by_aircraft_type, with_previous_delay
 from tarmac.operators.occupancy import nightly_occupancy, pickup_curve
 from tarmac.operators.quantile_buckets import learn_edges
 from tarmac.operators.relevance import chance_sum, feature_relevance
@@ -76,6 +76,44 @@ def test_previous_delay_equals_a_plain_loop(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_previous_flight_may_be_periods_ago(spark):
+    """Also beside undated and repeated flights, and those without a delay, whatever their times."""
+    day = lambda n: (dt.date(2006, 12, 1) + dt.timedelta(n)).timetuple()[:3]
+    rows = [(*map(str, day(n)), at, "N1", delay) for n, at, delay in [
+        (0, 900, 5), (0, 900, 7), (0, 900, 7), (0, 800, 9), (100, 600, 1), (400, -5, None), (401, 600, 2)]]
+    period = (dt.date(2007, 3, 11) - dt.date(1970, 1, 1)).days << 32 >> PERIOD  # as a time, of a flight without a date
+    rows += [("2007", "2", "30", period, "N1", 50), (*map(str, day(100)), 700, "0", 60), (*map(str, day(101)), 700, "0", 61)]
+    flights = spark.createDataFrame(rows, "Year string, Month string, DayofMonth string, CRSDepTime int, TailNum string, "
+                                          "ArrDelay int")
+    found = with_previous_delay(flights).select("ArrDelay", "prev_arr_delay", "days_between").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (9, None, None), (5, 9, 0), (7, 9, 0), (7, 9, 0), (1, 7, 100), (None, 1, 300), (2, None, 1), (50, None, None),
+        (60, None, None), (61, None, None)], key=str)
+
+
+def rows_shuffled(found):
+    """How many rows the exchanges behind ``found`` write when it runs."""
+    found.collect()
+    waiting, written = [found._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        plan = waiting.pop()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            waiting.append(plan.plan())
+        elif plan.nodeName() == "Exchange":
+            written += plan.metrics().apply("shuffleRecordsWritten").value()
+        waiting += [plan.children().apply(i) for i in range(plan.children().size())]
+    return written
+
+
+def test_flights_are_moved_once_for_the_previous_delay(spark):
+    flights = spark.range(4000).selectExpr(
+        "'2007' AS Year", "string(1 + id % 4) AS Month", "string(1 + id % 28) AS DayofMonth", "int(id) AS CRSDepTime",
+        "concat('N', id % 3) AS TailNum", "int(id % 50) AS ArrDelay")  # no two at the same time
+    assert 4000 <= rows_shuffled(with_previous_delay(flights)) < 6000
+
+
 def test_aircraft_columns_come_with_the_previous_delay(spark):
     rows = [("2007", "3", 0, "N1", 7), ("2007", "4", 0, "N1", 8), ("NA", "4", 0, "N1", 9), ("2007", "3", 0, "0", 1),
             ("2007", "4", 0, "0", 2), ("2007", "4", 0, "N2", 3), ("2007", "4", 0, None, 4)]
