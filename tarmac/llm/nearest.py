op2_exact_top_k: open each page of a tree once for all queries

Symptom: The search used 942 CPU seconds per GB of vectors, 640 of them in Python.
Evidence: The stage that searches the trees took 11 s of task time, the next one 3 s. Each query opened nearly every page by itself, with several small NumPy calls for each page.
Fix: All queries that need a page are now compared with it in one matrix product. Each query still starts with its nearest leaf and skips pages that can hold nothing better.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 159 -> 136 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2622 -> 421 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 108 -> 8 s, peak JVM execution memory of a task 240 -> 240 MB; with hot keys, at 0.6 GB of input CPU 135 -> 132 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,13 +3,13 @@
 An extra coordinate gives all indexed vectors the same length, which makes the largest inner product
 the smallest distance. Vectors are held in trees of pages. A page's entry for the page below keeps that
 page's pivot, the radius that covers everything under it and the distance to the entry's own page's
-pivot. A search opens the pages in the order of the smallest distance they could hold and stops when
-that exceeds the k-th best found; the kept distances rule out most entries before any is computed.
+pivot. A search first opens the leaf that could hold the smallest distance, then those that could hold
+one below that of the k-th best found; the kept distances rule out entries before any is computed.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush, heapreplace
+from heapq import heappush, heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -76,42 +76,55 @@ class Tree:
                 self.pivot = vectors[0]
         self.square = float((self.pivot ** 2).sum())  # the same for all vectors in the tree
 
-    def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """The k best (score, -vec_id), without the id ``own``; fewer if there are not as many."""
-        target = np.append(query.astype(float), 0)
-        square = float((target ** 2).sum())
-        slack = 1e-9 * (1 + square + self.square)
-        best: list[tuple[int, int]] = []
-        limit = np.inf  # distance of the k-th best
-        queue = [(0.0, 0, float(np.linalg.norm(target - self.pivot)))]
-        while queue:
-            least, page, to_pivot = heappop(queue)
-            if least > limit:
-                break
+    def search(self, queries: np.ndarray, own: list[int], k: int) -> list[list[tuple[int, int]]]:
+        """For each row of ``queries`` the k best (score, -vec_id), without its id in ``own``; fewer if the tree has fewer.
+
+        A page is opened for all queries that need it at once: first for those to which it is the nearest leaf,
+        then for those that may still find better ones in it.
+        """
+        targets = np.column_stack([queries.astype(float), np.zeros(len(queries))]).T
+        squares = (targets ** 2).sum(axis=0)
+        slack = 1e-9 * (1 + squares + self.square)
+        best: list[list[tuple[int, int]]] = [[] for _ in own]
+        least_score = np.full(len(own), np.iinfo(np.int64).min)  # of the k best
+        limit = np.full(len(own), np.inf)  # distance of the k-th best
+
+        leaves = []
+        waiting = [(0, np.linalg.norm(targets - self.pivot[:, None], axis=0), np.zeros(len(own)))]
+        while waiting:
+            page, to_pivot, least = waiting.pop()
             leaf, below, radius, known, vectors, ids = self.pages[page]
-            bound = np.abs(to_pivot - known) - (0 if leaf else radius)
-            near = np.flatnonzero(bound <= limit)
-            products = vectors[near] @ target
             if leaf:
-                for i, score in zip(near.tolist(), np.rint(products).astype(np.int64).tolist()):
-                    if len(best) == k and score < best[0][0]:
+                leaves.append((known, vectors, ids, to_pivot, least))
+            else:
+                far = np.sqrt(np.maximum(squares + self.square - 2 * vectors @ targets, 0))
+                waiting += zip(below, far, np.maximum(far - radius[:, None] - 1e-6, least))
+
+        nearest = np.argmin([least for *_, least in leaves], axis=0)
+        for is_first in (True, False):
+            for i, (known, vectors, ids, to_pivot, least) in enumerate(leaves):
+                asking = np.flatnonzero(nearest == i if is_first else (nearest != i) & (least <= limit))
+                bound = np.abs(to_pivot[asking] - known[:, None])
+                near = np.flatnonzero((bound <= limit[asking]).any(axis=1))
+                scores = np.rint(vectors[near] @ targets[:, asking]).astype(np.int64)
+                rows, columns = np.nonzero(scores >= least_score[asking])
+                for vector, query, score in zip(near[rows].tolist(), asking[columns].tolist(),
+                                                scores[rows, columns].tolist()):
+                    found = best[query]
+                    if len(found) == k and score < found[0][0]:
                         continue
-                    for vec_id in ids[i]:
+                    for vec_id in ids[vector]:
                         entry = (score, -vec_id)
-                        if vec_id == own:
+                        if vec_id == own[query]:
                             continue
-                        if len(best) < k:
-                            heappush(best, entry)
-                        elif entry > best[0]:
-                            heapreplace(best, entry)
-                if len(best) == k:
-                    limit = np.sqrt(max(square + self.square - 2 * best[0][0] + slack, 0)) + 1e-6
-            else:
-                far = np.sqrt(np.maximum(square + self.square - 2 * products, 0))
-                for i, distance in zip(near.tolist(), far.tolist()):
-                    closest = max(distance - radius[i] - 1e-6, least)
-                    if closest <= limit:
-                        heappush(queue, (closest, below[i], distance))
+                        if len(found) < k:
+                            heappush(found, entry)
+                        elif entry > found[0]:
+                            heapreplace(found, entry)
+                full = np.array([q for q in np.unique(asking[columns]).tolist() if len(best[q]) == k], dtype=int)
+                least_score[full] = [best[q][0][0] for q in full]
+                distance = squares[full] + self.square - 2 * least_score[full] + slack[full]
+                limit[full] = np.sqrt(np.maximum(distance, 0)) + 1e-6
         return best
 
 
@@ -174,9 +187,10 @@ def top_products(embeddings: DataFrame, is_query, k: int = 10, scale: int = 1024
         found = []
         if len(pages) and len(asked):
             tree = Tree(pages.to_pylist(), size)
-            for query_id, vector in zip(*(asked.column(c).to_pylist() for c in ("vec_id", "vector"))):
-                vector = np.array(vector + [0] * (size - len(vector)), dtype=np.int64)
-                found += [(query_id, -i, s) for s, i in tree.search(vector, query_id, k)]
+            own = asked.column("vec_id").to_pylist()
+            vectors = np.array([v + [0] * (size - len(v)) for v in asked.column("vector").to_pylist()])
+            for query_id, best in zip(own, tree.search(vectors, own, k)):
+                found += [(query_id, -i, s) for s, i in best]
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
 

@@ -100,6 +100,30 @@ def test_best_products_equal_brute_force(spark, monkeypatch):
     assert nearest.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_page_is_opened_once_for_all_queries(monkeypatch):
+    class Pages(dict):
+        def __getitem__(self, page):
+            opened.append(page)
+            return super().__getitem__(page)
+
+    monkeypatch.setattr(nearest, "PAGE", 8)
+    opened, vectors = [], np.random.default_rng(1).integers(-9, 10, (500, 4))
+    tree = nearest.Tree(nearest.build_pages(vectors, [[i] for i in range(500)]), 4)
+    tree.pages = Pages(tree.pages)
+    found = tree.search(vectors[:50], list(range(50)), 3)
+    for query, best in enumerate(found):
+        scores = [(int(vectors[query] @ v), -i) for i, v in enumerate(vectors) if i != query]
+        assert sorted(best) == sorted(scores)[-3:]
+    assert len(opened) == len(set(opened)) > 1
+
+
+def test_repeated_and_empty_vectors_are_found(spark):
+    rows = [(1, [1.0]), (1, [1.0]), (2, [1.0, 0.0]), (3, []), (4, [2.0, 5.0]), (None, [9.0]), (5, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.top_products(table, F.col("vec_id").isin(1, 3), k=2, scale=1)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 4, 2), (1, 2, 2, 1), (3, 1, 1, 0), (3, 2, 2, 0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir, folder):
     source = spark.read.parquet(str(data_dir / folder / "documents.parquet"))
