op2_exact_top_k: read vectors without making Python numbers

Symptom: Building the trees took more task time than searching them: 3 s, before 2 s.
Evidence: For 13,000 vectors, turning the Arrow column into lists of Python numbers took 1.0 s, and building the pages 0.1 s.
Fix: The values of the column are copied into the matrix at once; shorter vectors are still filled up with 0.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 159 -> 136 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2622 -> 421 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 108 -> 8 s, peak JVM execution memory of a task 240 -> 240 MB; with hot keys, at 0.6 GB of input CPU 135 -> 132 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -128,6 +128,14 @@ class Tree:
         return best
 
 
+def matrix(vectors: pa.ChunkedArray, size: int) -> np.ndarray:
+    """A row for each list of whole numbers, filled up with 0 to ``size``."""
+    lists = vectors.combine_chunks()
+    rows = np.zeros((len(lists), size), dtype=np.int64)
+    rows[np.arange(size) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    return rows
+
+
 def whole_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``vector``: floor(scale * x) of each component, for complete finite vectors."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -144,9 +152,7 @@ def build_index(vectors: DataFrame, k: int, size: int) -> DataFrame:
     trees = 1 + distinct.count() // TREE
 
     def build(key, table):
-        rows = np.zeros((len(table), size), dtype=np.int64)
-        for row, vector in zip(rows, table.column("vector").to_pylist()):
-            row[: len(vector)] = vector
+        rows = matrix(table.column("vector"), size)
         order = np.lexsort(rows.T)
         ids = table.column("ids").to_pylist()
         pages = build_pages(rows[order], [ids[i] for i in order])
@@ -188,8 +194,7 @@ def top_products(embeddings: DataFrame, is_query, k: int = 10, scale: int = 1024
         if len(pages) and len(asked):
             tree = Tree(pages.to_pylist(), size)
             own = asked.column("vec_id").to_pylist()
-            vectors = np.array([v + [0] * (size - len(v)) for v in asked.column("vector").to_pylist()])
-            for query_id, best in zip(own, tree.search(vectors, own, k)):
+            for query_id, best in zip(own, tree.search(matrix(asked.column("vector"), size), own, k)):
                 found += [(query_id, -i, s) for s, i in best]
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})

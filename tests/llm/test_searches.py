@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,13 @@ def test_a_page_is_opened_once_for_all_queries(monkeypatch):
     assert len(opened) == len(set(opened)) > 1
 
 
+def test_short_vectors_are_filled_up():
+    column = pa.chunked_array([[[7], [1, 2, 3]], [], [[], [4, 5]]], pa.list_(pa.int64()))
+    assert nearest.matrix(column, 3).tolist() == [[7, 0, 0], [1, 2, 3], [0, 0, 0], [4, 5, 0]]
+    assert nearest.matrix(column.slice(1, 2), 4).tolist() == [[1, 2, 3, 0], [0, 0, 0, 0]]
+    assert nearest.matrix(column.slice(4), 2).shape == (0, 2)
+
+
 def test_repeated_and_empty_vectors_are_found(spark):
     rows = [(1, [1.0]), (1, [1.0]), (2, [1.0, 0.0]), (3, []), (4, [2.0, 5.0]), (None, [9.0]), (5, None)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
